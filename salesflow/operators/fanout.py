@@ -19,8 +19,12 @@ from salesflow.operators.windows import with_stream_clock
 def branch_flags(msgs: DataFrame) -> DataFrame:
     """One row per distinct message with each branch's verdict and the
     product sale fields."""
-    parsed = branches.with_product_sale(with_parsed_value(msgs))
-    rows = parsed.select(
+    return distinct_messages(flags_from_parsed(branches.with_product_sale(with_parsed_value(msgs))))
+
+
+def flags_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Branch verdicts of already parsed messages (``with_product_sale``)."""
+    return parsed.select(
         "partition",
         "offset",
         "record_ms",
@@ -33,7 +37,6 @@ def branch_flags(msgs: DataFrame) -> DataFrame:
         "product_name",
         "quantity",
     )
-    return distinct_messages(rows)
 
 
 def branch_counts(msgs: DataFrame) -> DataFrame:

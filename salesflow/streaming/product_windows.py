@@ -58,12 +58,18 @@ def saved_state(spark: SparkSession, root: str, before: int) -> DataFrame | None
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, size_ms: int = WINDOW_MS) -> None:
-    """Apply one micro-batch of sale messages to the saved window state."""
+def process_batch(
+    batch: DataFrame, batch_id: int, root: str, size_ms: int = WINDOW_MS, parsed: DataFrame | None = None
+) -> None:
+    """Apply one micro-batch of sale messages to the saved window state.
+
+    ``parsed`` may pass the batch already parsed (``with_product_sale``) by a
+    caller that shares one parse between several outputs."""
     spark = batch.sparkSession
     configure(spark)
     state = saved_state(spark, root, batch_id)
-    parsed = branches.with_product_sale(with_parsed_value(batch))
+    if parsed is None:
+        parsed = branches.with_product_sale(with_parsed_value(batch))
     if state is not None:
         parsed = parsed.join(state.select("partition", "last_offset"), "partition", "left").where(
             F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
@@ -82,6 +88,9 @@ def _apply(
     sales = parsed.where("sale_valid").drop("sale_valid")
     initial = state.select("partition", "stream_time") if state is not None else None
     clocked = with_stream_clock(sales, size_ms, initial_clock=initial)
+    clocked = clocked.persist()
+    late = clocked.where(F.col("late")).select(F.count(F.lit(1)).alias("late_sales"))
+    _write(late, root, "late", batch_id)
     deltas = (
         clocked.where(~F.col("late"))
         .groupBy("window_start", "product_name")
@@ -111,6 +120,7 @@ def _apply(
             "partition", F.col("batch_offset").alias("last_offset"), F.col("batch_time").alias("stream_time")
         )
     _write(new_state, root, "state", batch_id)
+    clocked.unpersist()
 
 
 def _write(df: DataFrame, root: str, kind: str, batch_id: int) -> None:
@@ -144,6 +154,11 @@ def window_totals(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
+def late_total(spark: SparkSession, state_root: str):
+    """Number of valid sales dropped as late so far (a scalar Column)."""
+    return spark.read.parquet(f"{state_root}/late").select(F.coalesce(F.sum("late_sales"), F.lit(0))).scalar()
+
+
 def changelog(spark: SparkSession, state_root: str) -> DataFrame:
     """Every published update: key, value and the batch that emitted it."""
     return spark.read.parquet(f"{state_root}/changelog")
