@@ -67,15 +67,19 @@ def decode_sales(msgs: DataFrame) -> DataFrame:
     """Every distinct sale message as typed sale columns.
 
     Bad messages keep their row with null sale columns and ``is_object``
-    false; nothing fails."""
-    parsed = with_parsed_value(distinct_messages(msgs))
-    return parsed.select(
-        "partition",
-        "offset",
-        "key",
-        "record_ts",
-        F.coalesce(F.col("is_object"), F.lit(False)).alias("is_object"),
-        *decoded_sale_columns("v"),
+    false; nothing fails.  Values are parsed where the scan put them and
+    copies are removed from the decoded rows, so parsing never waits for a
+    shuffle."""
+    parsed = with_parsed_value(msgs)
+    return distinct_messages(
+        parsed.select(
+            "partition",
+            "offset",
+            "key",
+            "record_ts",
+            F.coalesce(F.col("is_object"), F.lit(False)).alias("is_object"),
+            *decoded_sale_columns("v"),
+        )
     )
 
 

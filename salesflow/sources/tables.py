@@ -40,9 +40,22 @@ def as_messages(df: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Message values are parsed right after the scan, and parsing is the
+    costliest step, so a topic landed as a few large files would otherwise be
+    parsed by a few tasks.  Large inputs already scan as many splits and are
+    left alone (no extra shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """A landed topic as a batch DataFrame with the message schema."""
-    return as_messages(read_table(spark, data_dir, topic))
+    return spread(as_messages(read_table(spark, data_dir, topic)))
 
 
 def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
