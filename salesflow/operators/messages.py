@@ -101,3 +101,11 @@ def window_total_messages(totals: DataFrame) -> DataFrame:
         F.col("window_start").cast("string").alias("key"),
         F.to_json(F.struct(F.col("product_name"), F.col("quantity").cast("bigint").alias("quantity"))).alias("value"),
     )
+
+
+def country_count_messages(counts: DataFrame) -> DataFrame:
+    """Country counts as count-topic messages: key the country text, value
+    the count as decimal text."""
+    return counts.select(
+        F.col("country").alias("key"), F.col("customer_count").cast("bigint").cast("string").alias("value")
+    )

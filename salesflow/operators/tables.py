@@ -43,6 +43,39 @@ def merge_into(stored: DataFrame, updates: DataFrame, key_cols: list[str], value
     )
 
 
+# --- field mapping -----------------------------------------------------------
+
+def from_key() -> Column:
+    """The message key."""
+    return F.col("key")
+
+
+def from_value() -> Column:
+    """The whole message value."""
+    return F.col("value")
+
+
+def from_field(name: str) -> Column:
+    """A field of the parsed value (as text of a scalar; containers null)."""
+    return jf.scalar_text("v", name)
+
+
+def generated_id(namespace: str) -> Column:
+    """A new id per message, stable across retries."""
+    return branches.message_uuid(namespace, "partition", "offset")
+
+
+def map_fields(msgs: DataFrame, mapping: dict[str, Column], schema) -> DataFrame:
+    """Fill a table's typed columns from messages, as a sink mapping does:
+    each column takes a Column built from the key, the whole value, a value
+    field or a generated id, cast leniently (a value that does not fit the
+    column's type becomes null instead of failing the write)."""
+    parsed = with_parsed_value(msgs)
+    return parsed.select(
+        *[mapping[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in mapping]
+    )
+
+
 # --- sales_raw -------------------------------------------------------------
 
 SALES_RAW_COLUMNS = sorted(n for n, _ in SALE_FIELDS if n != "order_id")

@@ -139,8 +139,13 @@ def _metrics(bflags: DataFrame, root: str, batch_id: int) -> None:
 
 
 def start(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the processor; the same ``root`` and ``checkpoint`` resume it."""
-    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root)).option(
+    """Start the processor; the same ``root`` and ``checkpoint`` resume it.
+
+    Records read are counted on the way in (``observedMetrics["sales_in"]``
+    in the query progress)."""
+    from salesflow.streaming.native import tap
+
+    writer = tap(messages, "sales_in").writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

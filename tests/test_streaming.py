@@ -72,3 +72,51 @@ def test_product_window_replay_is_idempotent(spark, odd_dir, tmp_path):
     assert sorted(product_windows.window_totals(spark, root).collect()) == first
     direct = {(r[0], r[1]): r[2] for r in sq.product_window_stream(spark, odd_dir).collect()}
     assert {(r[0], r[1]): r[2] for r in first} == direct
+
+
+def test_native_country_history_resumes(spark, odd_dir, tmp_path):
+    from salesflow.streaming import native
+
+    src, hist, ckpt = str(tmp_path / "in"), str(tmp_path / "hist"), str(tmp_path / "ckpt")
+    chunks = _chunks(spark, odd_dir, 2)
+    chunks[0].write.parquet(f"{src}/c0")
+    q = native.start_country_history(stream_messages(spark, f"{src}/*/*.parquet"), hist, ckpt)
+    q.awaitTermination()
+    assert q.lastProgress["observedMetrics"]["counted"]["records"] > 0
+    q.stop()
+    chunks[1].write.parquet(f"{src}/c1")
+    q = native.start_country_history(stream_messages(spark, f"{src}/*/*.parquet"), hist, ckpt)
+    q.awaitTermination()
+    q.stop()
+    history = spark.read.parquet(hist)
+    assert history.select("id").distinct().count() == history.count()
+    latest = {r[0]: r[1] for r in history.groupBy("country").agg(F.max("customer_count")).collect()}
+    # the state store counts landed rows as they come (copies included), so
+    # compare with counts over the landed rows
+    from salesflow.operators import branches
+    from salesflow.operators.messages import with_parsed_value
+
+    raw = with_parsed_value(read_messages(spark, odd_dir, SALES_TOPIC)).withColumn("country", branches.country_text())
+    want = {r[0]: r[1] for r in raw.where(F.col("country").isNotNull()).groupBy("country").count().collect()}
+    assert latest == want
+
+
+def test_watermarked_windows_match_exact_rule_without_late_data(spark, tmp_path):
+    from salesflow.streaming import native
+
+    # made-up sale messages: one product, no late arrivals
+    rows = [
+        ("c1", '{"product_name":"p","quantity":2}', 0, 1, "2026-03-02 00:00:01"),
+        ("c1", '{"product_name":"p","quantity":3}', 0, 2, "2026-03-02 00:00:30"),
+        ("c1", '{"product_name":"p","quantity":4}', 0, 3, "2026-03-02 00:01:05"),
+    ]
+    df = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, ts string").select(
+        "key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp")
+    )
+    src = str(tmp_path / "src")
+    df.write.parquet(src)
+    q = native.start_windows(stream_messages(spark, src), "native_windows_test", str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = {(r[0], r[1]): r[2] for r in spark.table("native_windows_test").collect()}
+    q.stop()
+    assert got == {(1772409600000, "p"): 5, (1772409660000, "p"): 4}
