@@ -112,3 +112,24 @@ def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFram
     ).where(F.col("node").isNotNull() & F.col("link").isNotNull())
     comps = graph.connected_components(edges)
     return comps.select(F.col("node").alias("customer_id"), "component_id", "component_size")
+
+
+def sink_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages each table sink cannot use, per topic, with the raw value and
+    the reason: the quarantine a data team reviews before replaying."""
+    from pyspark.sql import functions as F
+
+    parts = [
+        (SALES_TOPIC, tables.sales_raw_rejects),
+        (PROFILE_TOPIC, tables.profile_rejects),
+        (LOCATION_TOPIC, tables.geo_rejects),
+        (COUNT_TOPIC, tables.count_rejects),
+        (WINDOW_TOPIC, tables.window_rejects),
+    ]
+    out = None
+    for topic, rejects in parts:
+        df = rejects(_topic(spark, data_dir, topic)).select(
+            F.lit(topic).alias("topic"), "partition", "offset", "value", "reason"
+        )
+        out = df if out is None else out.unionByName(df)
+    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 import math
 import re
 
@@ -156,3 +157,16 @@ def test_sales_publish_round_trip(spark, data_dir):
         assert set(json.loads(r["value"])) == set(names)
     want = sorted(((rec["customer_id"], json.dumps([rec[n] for n in names])) for rec in records), key=repr)
     assert got == want
+
+
+def test_sink_quarantine(spark, data_dir):
+    got = Counter(r["topic"] for r in q.sink_quarantine(spark, data_dir).collect())
+    sales = sum(1 for m in _msgs(data_dir, "sale_messages") if m["obj"] is None or not isinstance(m["obj"].get("order_id"), str))
+    counts = len(_msgs(data_dir, "country_count_messages")) - len(_usable_counts(data_dir))
+    profiles = sum(
+        1 for m in _msgs(data_dir, "profile_messages")
+        if m["value"] is not None and (m["obj"] is None or not isinstance(m["obj"].get("customer_id"), str))
+    )
+    assert got["sale_messages"] == sales
+    assert got["country_count_messages"] == counts
+    assert got["profile_messages"] == profiles
