@@ -85,7 +85,7 @@ def lateness(msgs: DataFrame) -> DataFrame:
     """Per partition, messages whose time is earlier than a message at a lower
     offset, and the largest such lag in ms."""
     rows = msgs.select("partition", "offset", epoch_ms("timestamp").alias("t"))
-    clocked = running_max_before(rows, ["partition"], "offset", "t", "prior", dedup=True)
+    clocked = running_max_before(rows, ["partition"], "offset", "t", "prior")
     lag = F.when(F.col("t") < F.col("prior"), F.col("prior") - F.col("t"))
     return clocked.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -5,8 +5,9 @@ seen so far in a Kafka partition, in offset order) are normally a window over
 the whole key.  A hot key would then be sorted by one task.  Here rows are cut
 into buckets of the order column; each bucket is summarised, the summaries are
 scanned per key (a small table: one row per bucket), and each bucket finishes
-its own rows with the carried-in summary.  A task therefore holds at most one
-bucket, whatever the key's size.
+its own rows with the carried-in summary.  A window group therefore holds at
+most one bucket, whatever the key's size, and a key's buckets spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+from salesflow.session import checkpoint_root
 
+# Buckets of 2^20 consecutive offsets: at most about a million rows per task.
+DEFAULT_BUCKET_BITS = 20
 
-def bucket_of(order_col: str, width: int) -> F.Column:
-    c = F.col(order_col).cast("bigint")
-    return ((c - F.pmod(c, F.lit(width).cast("bigint"))) / F.lit(width)).cast("bigint")
+
+def bucket_of(order_col: str, bits: int) -> F.Column:
+    """Bucket of an order value: its top bits (exact for any bigint)."""
+    return F.shiftright(F.col(order_col).cast("bigint"), bits)
 
 
 def running_max_before(
@@ -28,25 +32,32 @@ def running_max_before(
     order_col: str,
     value_col: str,
     out_col: str,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
     initial: DataFrame | None = None,
-    dedup: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows of the same key with
     a smaller ``order_col`` (null when there is none).
 
-    ``order_col`` must be unique within a key; with ``dedup`` identical rows
-    (copies of one (key, order) row) are collapsed first, sharing the scan's single shuffle (rows
-    are hash-partitioned by key and bucket, which already clusters every
-    (key, order) pair).  The optional ``initial`` frame (``key_cols`` +
+    Identical rows (copies of one message) are collapsed first; ``order_col``
+    must then be unique within a key.  Rows are hash-partitioned once by
+    (key, bucket); deduplication, the bucket summaries and the in-bucket
+    scan all use that partitioning.
+
+    The rows are read twice (bucket summaries, then the scan).  With
+    ``materialize`` they are written once as a reliable checkpoint under
+    ``spark.checkpoint.dir`` so the upstream work (typically parsing) is not
+    repeated and lineage is cut; pass ``materialize=False`` when ``df`` is
+    already persisted.  The optional ``initial`` frame (``key_cols`` +
     ``out_col``) seeds each key with a value carried from earlier data, as a
     resumed stream does.
     """
     b = "__bucket"
     keys = key_cols + [b]
-    d = df.withColumn(b, bucket_of(order_col, bucket_width)).repartition(*keys)
-    if dedup:
-        d = d.distinct()
+    d = df.withColumn(b, bucket_of(order_col, bucket_bits)).repartition(*keys).distinct()
+    if materialize:
+        checkpoint_root(d.sparkSession)
+        d = d.checkpoint(eager=True)
     bucket_max = d.groupBy(*keys).agg(F.max(value_col).alias("__bmax"))
     before = Window.partitionBy(*key_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_max.select(*keys, F.max("__bmax").over(before).alias("__carry"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import floor_to, wrapping_sum
 from salesflow.operators import branches
 from salesflow.operators.messages import distinct_messages, with_parsed_value
-from salesflow.operators.ordered import DEFAULT_BUCKET_WIDTH, running_max_before
+from salesflow.operators.ordered import DEFAULT_BUCKET_BITS, running_max_before
 
 WINDOW_MS = 60_000
 HOUR_MS = 3_600_000
@@ -50,8 +50,9 @@ def product_window_sum(msgs: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 def with_stream_clock(
     sales: DataFrame,
     size_ms: int = WINDOW_MS,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
     initial_clock: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Deduplicate valid sales and add ``stream_time`` (largest message time of
     earlier valid sales in the partition, in offset order), ``window_start``
@@ -61,7 +62,7 @@ def with_stream_clock(
     processed before, for a resumed stream."""
     clocked = running_max_before(
         sales, ["partition"], "offset", "record_ms", "stream_time",
-        bucket_width=bucket_width, initial=initial_clock, dedup=True,
+        bucket_bits=bucket_bits, initial=initial_clock, materialize=materialize,
     )
     window_start = floor_to(F.col("record_ms"), size_ms)
     return clocked.withColumn("window_start", window_start).withColumn(
