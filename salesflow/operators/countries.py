@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import floor_to
 from salesflow.operators import branches
 from salesflow.operators.messages import distinct_messages, with_parsed_value
+from salesflow.session import materialize
 
 HOUR_MS = 3_600_000
 
@@ -95,7 +96,9 @@ def sample_per_country(counted: DataFrame, k: int = 5, seed: int = 17, oversampl
     replacement.  To avoid ranking a whole hot country, only keys below a
     per-country threshold (expected ``k * oversample`` survivors) are ranked;
     countries that would come up short (vanishingly rare) are ranked in full.
+    The counted rows are read several times, so they are written once first.
     """
+    counted = materialize(counted)
     keyed = counted.withColumn(
         "__u", (F.pmod(F.xxhash64(F.lit(seed), "partition", "offset"), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     )

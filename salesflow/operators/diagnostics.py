@@ -14,6 +14,7 @@ from salesflow.operators import branches
 from salesflow.operators.messages import distinct_messages, with_parsed_value
 from salesflow.operators.ordered import running_max_before
 from salesflow.operators.windows import top_k
+from salesflow.session import materialize
 
 MINUTE_MS = 60_000
 
@@ -113,8 +114,10 @@ def hot_keys(msgs: DataFrame, k: int = 10) -> DataFrame:
     """The k keys with most distinct messages and their share of all
     distinct messages (null keys in the divisor)."""
     distinct = distinct_messages(msgs.select("partition", "offset", "key"))
-    total = distinct.select(F.count(F.lit(1))).scalar()
-    per_key = distinct.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
+    # per-key counts (null key included) are written once and read twice
+    counts = materialize(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("messages")))
+    total = counts.select(F.sum("messages")).scalar()
+    per_key = counts.where(F.col("key").isNotNull())
     ranked = top_k(per_key, [], [F.col("messages").desc(), F.col("key")], k, salt_col="key")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "key", "messages", (F.col("messages") / total).alias("share")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesflow.operators import branches
 from salesflow.operators.messages import distinct_messages, with_parsed_value
 from salesflow.operators.windows import with_stream_clock
+from salesflow.session import materialize
 
 
 def branch_flags(msgs: DataFrame) -> DataFrame:
@@ -42,8 +43,10 @@ def flags_from_parsed(parsed: DataFrame) -> DataFrame:
 def branch_counts(msgs: DataFrame) -> DataFrame:
     """Per branch: distinct messages in, accepted, rejected and (product only)
     dropped as late; accepted + rejected + late_dropped = messages_in."""
-    flags = branch_flags(msgs).drop("value")
-    late = with_stream_clock(flags.where("product_ok")).where("late").select(F.count(F.lit(1))).scalar()
+    # read twice below (clock and totals): written once so values are parsed once
+    flags = materialize(branch_flags(msgs).drop("value"))
+    clocked = with_stream_clock(flags.where("product_ok"), materialize_rows=False)
+    late = clocked.where("late").select(F.count(F.lit(1))).scalar()
     totals = flags.agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("profile_ok"), 1)).alias("profile"),

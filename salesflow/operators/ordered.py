@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.session import checkpoint_root
+from salesflow.session import materialize
 
 # Buckets of 2^20 consecutive offsets: at most about a million rows per task.
 DEFAULT_BUCKET_BITS = 20
@@ -34,7 +34,7 @@ def running_max_before(
     out_col: str,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     initial: DataFrame | None = None,
-    materialize: bool = True,
+    materialize_rows: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows of the same key with
     a smaller ``order_col`` (null when there is none).
@@ -45,9 +45,9 @@ def running_max_before(
     scan all use that partitioning.
 
     The rows are read twice (bucket summaries, then the scan).  With
-    ``materialize`` they are written once as a reliable checkpoint under
+    ``materialize_rows`` they are written once as a reliable checkpoint under
     ``spark.checkpoint.dir`` so the upstream work (typically parsing) is not
-    repeated and lineage is cut; pass ``materialize=False`` when ``df`` is
+    repeated and lineage is cut; pass ``materialize_rows=False`` when ``df`` is
     already persisted.  The optional ``initial`` frame (``key_cols`` +
     ``out_col``) seeds each key with a value carried from earlier data, as a
     resumed stream does.
@@ -55,9 +55,8 @@ def running_max_before(
     b = "__bucket"
     keys = key_cols + [b]
     d = df.withColumn(b, bucket_of(order_col, bucket_bits)).repartition(*keys).distinct()
-    if materialize:
-        checkpoint_root(d.sparkSession)
-        d = d.checkpoint(eager=True)
+    if materialize_rows:
+        d = materialize(d)
     bucket_max = d.groupBy(*keys).agg(F.max(value_col).alias("__bmax"))
     before = Window.partitionBy(*key_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_max.select(*keys, F.max("__bmax").over(before).alias("__carry"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.numeric import floor_to
 from salesflow.operators.windows import HOUR_MS
+from salesflow.session import materialize
 
 # HLL precision 14 (lg_k) gives about 0.8% standard error.
 HLL_LG_K = 14
@@ -49,16 +50,24 @@ def misra_gries_summarizer(item: str, weight: str, capacity: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
+        total = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
+            total += float(pdf[weight].sum())
             grouped = pdf.groupby(item, sort=False, dropna=True)[weight].sum()
             for name, w in grouped.items():
                 counters[name] = counters.get(name, 0.0) + float(w)
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v - cut > 0}
-        yield pd.DataFrame({item: list(counters.keys()), "estimate": list(counters.values())})
+        yield pd.DataFrame(
+            {
+                item: list(counters.keys()) + [None],
+                "estimate": list(counters.values()) + [total],
+                "is_total": [False] * len(counters) + [True],
+            }
+        )
 
     return summarize
 
@@ -73,11 +82,13 @@ def heavy_hitters(
     item at the threshold is reported and none below ``threshold - error``
     (nor within it, when the estimate error is below ``error``).  Returns
     item, estimate and the exact total weight ``N``."""
-    schema = f"{item} string, estimate double"
+    schema = f"{item} string, estimate double, is_total boolean"
     weighted = df.select(F.col(item).cast("string").alias(item), F.col(weight).cast("double").alias(weight))
-    summaries = weighted.mapInPandas(misra_gries_summarizer(item, weight, capacity), schema=schema)
-    total = df.select(F.sum(F.col(weight).cast("double"))).scalar()
-    merged = summaries.groupBy(item).agg(F.sum("estimate").alias("estimate"))
+    # one pass: every task emits its summary plus its total weight (item null,
+    # is_total true); the small result is written once and read twice
+    summaries = materialize(weighted.mapInPandas(misra_gries_summarizer(item, weight, capacity), schema=schema))
+    total = summaries.where("is_total").select(F.sum("estimate")).scalar()
+    merged = summaries.where(~F.col("is_total")).groupBy(item).agg(F.sum("estimate").alias("estimate"))
     return merged.where(F.col("estimate") >= F.lit(threshold - error) * total).withColumn("N", total)
 
 

@@ -52,7 +52,7 @@ def with_stream_clock(
     size_ms: int = WINDOW_MS,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     initial_clock: DataFrame | None = None,
-    materialize: bool = True,
+    materialize_rows: bool = True,
 ) -> DataFrame:
     """Deduplicate valid sales and add ``stream_time`` (largest message time of
     earlier valid sales in the partition, in offset order), ``window_start``
@@ -62,7 +62,7 @@ def with_stream_clock(
     processed before, for a resumed stream."""
     clocked = running_max_before(
         sales, ["partition"], "offset", "record_ms", "stream_time",
-        bucket_bits=bucket_bits, initial=initial_clock, materialize=materialize,
+        bucket_bits=bucket_bits, initial=initial_clock, materialize_rows=materialize_rows,
     )
     window_start = floor_to(F.col("record_ms"), size_ms)
     return clocked.withColumn("window_start", window_start).withColumn(

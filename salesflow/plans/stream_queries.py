@@ -95,8 +95,11 @@ def country_sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five random counted messages per country text."""
     from salesflow.operators import countries
 
-    counted = countries.counted_messages(_sales(spark, data_dir), F.col("value"))
-    return countries.sample_per_country(counted).select("country", "partition", "offset", "value")
+    msgs = _sales(spark, data_dir)
+    sample = countries.sample_per_country(countries.counted_messages(msgs))
+    # raw values are fetched for the sampled ids only, without parsing again
+    values = msgs.select("partition", "offset", "value")
+    return sample.join(values, ["partition", "offset"]).select("country", "partition", "offset", "value").distinct()
 
 
 def sales_processor_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint under ``spark.checkpoint.dir``
+    and return a frame reading it back.
+
+    Used where a plan reads the same (narrow) rows more than once, so the
+    expensive upstream work - parsing message values - runs once; it also
+    cuts lineage, so a lost executor does not replay the parse."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -88,7 +88,7 @@ def _apply(
     sales = parsed.where("sale_valid").drop("sale_valid")
     initial = state.select("partition", "stream_time") if state is not None else None
     # the batch is persisted by the caller, so the clock needs no checkpoint
-    clocked = with_stream_clock(sales, size_ms, initial_clock=initial, materialize=False)
+    clocked = with_stream_clock(sales, size_ms, initial_clock=initial, materialize_rows=False)
     clocked = clocked.persist()
     late = clocked.where(F.col("late")).select(F.count(F.lit(1)).alias("late_sales"))
     _write(late, root, "late", batch_id)
