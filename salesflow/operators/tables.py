@@ -177,6 +177,15 @@ def geo_documents(location_msgs: DataFrame) -> DataFrame:
 
 # --- country count history ----------------------------------------------------
 
+# Oracle SQL (DuckDB, tables registered as views under their names) for the
+# reads of the stored history.
+COUNT_HISTORY_SCAN_SQL = "SELECT id, country, customer_count FROM count_history"
+COUNT_HISTORY_IN_SQL = """
+SELECT id, country, customer_count FROM count_history
+WHERE country IN ('Kenya', 'Madagascar', 'Cameroon', 'United States of America')
+"""
+CURRENT_COUNTS_SQL = "SELECT country, max(customer_count) AS customer_count FROM count_history GROUP BY country"
+
 def count_updates(count_msgs: DataFrame) -> DataFrame:
     """Usable count messages: value a decimal integer text in the bigint range."""
     return with_count(count_msgs).where(F.col("customer_count").isNotNull())

@@ -170,3 +170,19 @@ def test_sink_quarantine(spark, data_dir):
     assert got["sale_messages"] == sales
     assert got["country_count_messages"] == counts
     assert got["profile_messages"] == profiles
+
+
+def test_history_reads_match_sql(spark, data_dir):
+    import duckdb
+
+    from salesflow.operators import tables
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW count_history AS SELECT * FROM read_parquet('{data_dir}/count_history.parquet')")
+    for fn, sql in [
+        (q.country_counts_scan, tables.COUNT_HISTORY_SCAN_SQL),
+        (q.country_counts_in, tables.COUNT_HISTORY_IN_SQL),
+        (q.current_country_counts, tables.CURRENT_COUNTS_SQL),
+    ]:
+        got = sorted(tuple(r) for r in fn(spark, data_dir).collect())
+        assert got == sorted(con.execute(sql).fetchall())
