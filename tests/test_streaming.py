@@ -120,3 +120,45 @@ def test_watermarked_windows_match_exact_rule_without_late_data(spark, tmp_path)
     got = {(r[0], r[1]): r[2] for r in spark.table("native_windows_test").collect()}
     q.stop()
     assert got == {(1772409600000, "p"): 5, (1772409660000, "p"): 4}
+
+
+def test_profile_upsert_stream_resumes(spark, odd_dir, tmp_path):
+    from salesflow.plans import table_queries as tq
+    from salesflow.sources.tables import PROFILE_TOPIC, read_table
+    from salesflow.streaming import upserts
+
+    msgs = read_messages(spark, odd_dir, PROFILE_TOPIC)
+    bounds = msgs.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("mid"))
+    marked = msgs.join(bounds, "partition")
+    src, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    marked.where("offset <= mid").drop("mid").write.parquet(f"{src}/a")
+    q = upserts.start(stream_messages(spark, f"{src}/*/*.parquet"), upserts.CUSTOMER_PROFILE, root, ckpt)
+    q.awaitTermination()
+    q.stop()
+    marked.where("offset > mid").drop("mid").write.parquet(f"{src}/b")
+    q = upserts.start(stream_messages(spark, f"{src}/*/*.parquet"), upserts.CUSTOMER_PROFILE, root, ckpt)
+    q.awaitTermination()
+    q.stop()
+    stored = read_table(spark, odd_dir, "profile_store")
+    got = sorted(tuple(r) for r in upserts.current(spark, upserts.CUSTOMER_PROFILE, root, stored).collect())
+    want = sorted(tuple(r) for r in tq.customer_profile_sink(spark, odd_dir).collect())
+    assert got == want
+    # replaying the second batch leaves the table unchanged
+    upserts.process_batch(marked.where("offset > mid").drop("mid"), 1, upserts.CUSTOMER_PROFILE, root)
+    again = sorted(tuple(r) for r in upserts.current(spark, upserts.CUSTOMER_PROFILE, root, stored).collect())
+    assert again == want
+    assert upserts.quarantine(spark, root).count() == tq.sink_quarantine(spark, odd_dir).where(
+        "topic = 'profile_messages'"
+    ).count()
+
+
+def test_sales_raw_stream_equals_batch(spark, odd_dir, tmp_path):
+    from salesflow.plans import table_queries as tq
+    from salesflow.streaming import upserts
+
+    root = str(tmp_path / "raw")
+    for i, chunk in enumerate(_chunks(spark, odd_dir, 3)):
+        upserts.process_batch(chunk, i, upserts.SALES_RAW, root)
+    got = upserts.current(spark, upserts.SALES_RAW, root).select("order_id", *upserts.SALES_RAW.value_cols)
+    want = tq.sales_raw_ingest(spark, odd_dir)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
