@@ -3,7 +3,9 @@
 Connected components of the bipartite customer-email graph by min-label
 propagation: every customer starts with its own id as label, an email takes
 the smallest label of its customers, a customer the smallest label of its
-emails, until nothing changes.  Each round is two aggregates and two joins;
+emails, then takes its label's own label (pointer jumping, so long chains
+need about log(n) rounds instead of n), until nothing changes.  Each round is
+a few aggregates and joins;
 lineage is cut every round with a reliable checkpoint in the session's
 checkpoint folder, so a lost executor never replays earlier rounds.
 """
@@ -38,9 +40,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
         proposed = edges.join(link_label, "link").groupBy("node").agg(F.min("link_label").alias("proposed"))
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", "label", F.least("label", "proposed").alias("stepped")
+        )
+        # pointer jumping: the label is itself a node; take that node's label
+        hop = stepped.select(F.col("node").alias("stepped"), F.col("stepped").alias("hop"))
         updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", "label", F.least("label", "proposed").alias("new_label"))
+            stepped.join(hop, "stepped", "left")
+            .select("node", "label", F.least("stepped", "hop").alias("new_label"))
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()

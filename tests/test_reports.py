@@ -286,3 +286,16 @@ def test_identity_components(spark, data_dir):
             want[node] = (ms[0], len(ms))
     got = {x[0]: (x[1], x[2]) for x in tq.customer_identity_components(spark, data_dir).collect()}
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    from salesflow.operators.graph import connected_components
+
+    # made-up chain c000 - e0 - c001 - e1 - ... - c119, ids out of order
+    n = 120
+    edges = [(f"c{i:03d}", f"e{i}") for i in range(n - 1)] + [(f"c{i + 1:03d}", f"e{i}") for i in range(n - 1)]
+    edges.append(("z_alone", "e_private"))
+    df = spark.createDataFrame(edges, "node string, link string")
+    got = {r[0]: (r[1], r[2]) for r in connected_components(df).collect()}
+    assert got["z_alone"] == ("z_alone", 1)
+    assert all(got[f"c{i:03d}"] == ("c000", n) for i in range(n))
