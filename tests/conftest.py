@@ -41,7 +41,12 @@ def spark(tmp_path_factory):
     yield session
 
 
-@pytest.fixture(scope="session", params=["odd", "sf0.001"])
+# Table sets the comparisons run on; TEST_SCALES (comma-separated folder
+# names) widens them, for example to "odd,sf0.001,sf0.01".
+SCALES = os.environ.get("TEST_SCALES", "odd,sf0.001").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def data_dir(request):
     return os.path.join(data_root(), request.param)
 
