@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.session import configure
 from salesflow.sources.tables import SALES_TOPIC, read_messages
