@@ -28,14 +28,13 @@ from salesflow.operators import branches, fanout
 from salesflow.operators.messages import distinct_messages, with_parsed_value
 from salesflow.session import configure
 from salesflow.streaming import product_windows
+from salesflow.streaming import state as batch_state
 
 BRANCH_NAMES = ["profile", "location", "country", "product"]
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+    return batch_state.exists(spark, path)
 
 
 def _mark(spark: SparkSession, root: str, branch: str, batch_id: int) -> None:
@@ -49,11 +48,8 @@ def _done(spark: SparkSession, root: str, branch: str, batch_id: int) -> bool:
 
 
 def _progress(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    path = f"{root}/progress"
-    if not _fs_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).where(F.col("batch_id") < before)
-    return rows.groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
+    """Highest processed offset per partition (a full snapshot) before a batch."""
+    return batch_state.latest_before(spark, f"{root}/progress", before)
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -92,30 +88,37 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             fanout.rejects_from_flags(bflags).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
             _metrics(bflags, root, batch_id)
             _mark(spark, root, "metrics", batch_id)
-        fresh.groupBy("partition").agg(F.max("offset").alias("last_offset")).write.mode("overwrite").parquet(
-            f"{root}/progress/batch_id={batch_id}"
-        )
+        progress = fresh.groupBy("partition").agg(F.max("offset").alias("batch_offset"))
+        if seen is not None:
+            progress = progress.join(seen, "partition", "full_outer").select(
+                "partition", F.greatest("last_offset", "batch_offset").alias("last_offset")
+            )
+        else:
+            progress = progress.select("partition", F.col("batch_offset").alias("last_offset"))
+        batch_state.write_snapshot(progress, f"{root}/progress", batch_id)
     finally:
         parsed.unpersist()
 
 
 def _country_changelog(spark: SparkSession, flags: DataFrame, root: str, batch_id: int) -> None:
+    """Publish the new total of every country the batch changed, and keep a
+    snapshot of all totals (one row per country) for the next batch."""
     counts = flags.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
-    path = f"{root}/country"
-    if _fs_exists(spark, path):
-        prior = (
-            spark.read.parquet(path)
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("country")
-            .agg(F.max("customer_count").alias("before"))
-        )
-        counts = counts.join(prior, "country", "left")
-    else:
-        counts = counts.withColumn("before", F.lit(None).cast("bigint"))
-    total = F.coalesce(F.col("before"), F.lit(0)) + F.col("n")
-    counts.select(
-        F.col("country").alias("key"), total.cast("string").alias("value"), "country", total.alias("customer_count")
-    ).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    prior = batch_state.latest_before(spark, f"{root}/country_totals", batch_id)
+    if prior is None:
+        prior = spark.createDataFrame([], "country string, customer_count bigint")
+    merged = counts.join(prior.withColumnRenamed("customer_count", "before"), "country", "full_outer").select(
+        "country", "n", (F.coalesce(F.col("before"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("customer_count")
+    )
+    merged = merged.persist()
+    try:
+        changed = merged.where(F.col("n").isNotNull())
+        changed.select(
+            F.col("country").alias("key"), F.col("customer_count").cast("string").alias("value"), "country", "customer_count"
+        ).write.mode("overwrite").parquet(f"{root}/country/batch_id={batch_id}")
+        batch_state.write_snapshot(merged.drop("n"), f"{root}/country_totals", batch_id)
+    finally:
+        merged.unpersist()
 
 
 def _metrics(bflags: DataFrame, root: str, batch_id: int) -> None:

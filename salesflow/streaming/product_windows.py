@@ -33,29 +33,13 @@ from salesflow.operators.messages import window_total_messages, with_parsed_valu
 from salesflow.operators.windows import WINDOW_MS, with_stream_clock
 from salesflow.session import configure, new_run_folder
 from salesflow.sources.tables import SALES_TOPIC, read_messages, stream_messages
-
-
-def _read_batches(spark: SparkSession, root: str, kind: str, before: int | None = None) -> DataFrame | None:
-    path = f"{root}/{kind}"
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+from salesflow.streaming import state as batch_state
 
 
 def saved_state(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """Per-partition state as of the last batch before ``before``."""
-    rows = _read_batches(spark, root, "state", before)
-    if rows is None:
-        return None
-    return rows.groupBy("partition").agg(
-        F.max("last_offset").alias("last_offset"), F.max("stream_time").alias("stream_time")
-    )
+    """Per-partition state (a full snapshot) as of the last batch before
+    ``before``; one small folder is read however long the stream has run."""
+    return batch_state.latest_before(spark, f"{root}/state", before)
 
 
 def process_batch(
@@ -111,7 +95,8 @@ def _apply(
         F.max(F.when(F.col("sale_valid"), F.col("record_ms"))).alias("batch_time"),
     )
     if state is not None:
-        new_state = new_state.join(state, "partition", "left").select(
+        # full snapshot: partitions not in this batch keep their state
+        new_state = new_state.join(state, "partition", "full_outer").select(
             "partition",
             F.greatest("last_offset", "batch_offset").alias("last_offset"),
             F.greatest("stream_time", "batch_time").alias("stream_time"),

@@ -1,0 +1,49 @@
+"""Per-batch folders of small streaming state.
+
+State is written as ``<root>/<kind>/batch_id=N`` with overwrite, one full
+snapshot per batch, so a batch reads exactly one earlier folder (the latest
+before it) however long the stream has run, and a retried batch rewrites
+only its own folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids with a complete folder (``_SUCCESS`` written) below ``folder``."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            success = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(success):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The snapshot written by the latest batch before ``batch_id``."""
+    earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{folder}/batch_id={earlier[-1]}")
+
+
+def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
