@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.functions.numeric import wrapping_sum
+from salesflow.functions.numeric import wrapping_add, wrapping_sum
 from salesflow.operators import branches
 from salesflow.operators.messages import window_total_messages, with_parsed_value
 from salesflow.operators.windows import WINDOW_MS, with_stream_clock
@@ -82,14 +82,15 @@ def _apply(
         .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
     )
     _write(deltas, root, "deltas", batch_id)
-    changed = spark.read.parquet(f"{root}/deltas/batch_id={batch_id}").select("window_start", "product_name")
-    history = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= batch_id)
-    totals = (
-        history.join(changed, ["window_start", "product_name"], "left_semi")
-        .groupBy("window_start", "product_name")
-        .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
-    )
-    _write(window_total_messages(totals), root, "changelog", batch_id)
+    new_state = _partition_state(parsed, state)
+    _publish_changes(spark, root, batch_id, size_ms, new_state)
+    _write(new_state, root, "state", batch_id)
+    clocked.unpersist()
+
+
+def _partition_state(parsed: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Full per-partition snapshot after the batch: highest offset seen and
+    the clock (largest message time of valid sales)."""
     new_state = parsed.groupBy("partition").agg(
         F.max("offset").alias("batch_offset"),
         F.max(F.when(F.col("sale_valid"), F.col("record_ms"))).alias("batch_time"),
@@ -105,8 +106,48 @@ def _apply(
         new_state = new_state.select(
             "partition", F.col("batch_offset").alias("last_offset"), F.col("batch_time").alias("stream_time")
         )
-    _write(new_state, root, "state", batch_id)
-    clocked.unpersist()
+    return new_state
+
+
+def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int, new_state: DataFrame) -> None:
+    """Write the new total of every window and name this batch changed, and
+    the totals of windows still open.
+
+    A window is closed once every known partition's clock has passed its end:
+    any later sale for it is late everywhere, so its total is final and it
+    leaves the open snapshot.  A change for a window missing from the
+    snapshot (for example from a partition seen for the first time) takes its
+    earlier total from the delta log."""
+    keys = ["window_start", "product_name"]
+    delta = spark.read.parquet(f"{root}/deltas/batch_id={batch_id}").withColumnRenamed("quantity", "delta")
+    prev = batch_state.latest_before(spark, f"{root}/open_totals", batch_id)
+    if prev is None:
+        prev = spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
+    missing = delta.select(*keys).join(prev.select(*keys), keys, "left_anti")
+    if batch_id > 0 and not missing.isEmpty():
+        history = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") < batch_id)
+        recovered = (
+            history.join(missing, keys, "left_semi")
+            .groupBy(*keys)
+            .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
+        )
+        prev = prev.unionByName(recovered)
+    merged = prev.join(delta, keys, "full_outer").select(
+        *keys, "delta", wrapping_add(F.col("quantity"), F.col("delta")).alias("quantity")
+    ).persist()
+    try:
+        changed = merged.where(F.col("delta").isNotNull()).select(*keys, "quantity")
+        _write(window_total_messages(changed), root, "changelog", batch_id)
+        # a partition without a clock yet can still add to any window
+        closed_before = new_state.select(
+            F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))
+        ).scalar()
+        still_open = merged.where(
+            closed_before.isNull() | (F.col("window_start") + F.lit(size_ms) > closed_before)
+        ).select(*keys, "quantity")
+        batch_state.write_snapshot(still_open, f"{root}/open_totals", batch_id)
+    finally:
+        merged.unpersist()
 
 
 def _write(df: DataFrame, root: str, kind: str, batch_id: int) -> None:

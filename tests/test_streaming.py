@@ -162,3 +162,24 @@ def test_sales_raw_stream_equals_batch(spark, odd_dir, tmp_path):
     got = upserts.current(spark, upserts.SALES_RAW, root).select("order_id", *upserts.SALES_RAW.value_cols)
     want = tq.sales_raw_ingest(spark, odd_dir)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_product_changelog_carries_totals(spark, odd_dir, tmp_path):
+    """The last published total of each window and name equals the final
+    table, and the open-window snapshot never holds closed windows."""
+    import json
+
+    root = str(tmp_path / "pw")
+    for i, chunk in enumerate(_chunks(spark, odd_dir, 4)):
+        product_windows.process_batch(chunk, i, root)
+    log = product_windows.changelog(spark, root).collect()
+    last = {}
+    for row in sorted(log, key=lambda r: r["batch_id"]):
+        obj = json.loads(row["value"])
+        last[(int(row["key"]), obj["product_name"])] = obj["quantity"]
+    totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, root).collect()}
+    assert last == totals
+    state = spark.read.parquet(f"{root}/state/batch_id=3")
+    clock = state.agg(F.min("stream_time")).first()[0]
+    open_windows = spark.read.parquet(f"{root}/open_totals/batch_id=3")
+    assert open_windows.where(F.col("window_start") + 60000 <= clock).count() == 0
