@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import floor_to
 from salesflow.operators import branches
 from salesflow.operators.messages import distinct_messages, with_parsed_value
+from salesflow.operators.joins import join_small
 from salesflow.session import materialize
 
 HOUR_MS = 3_600_000
@@ -106,7 +107,8 @@ def sample_per_country(counted: DataFrame, k: int = 5, seed: int = 17, oversampl
     thresholds = sizes.select(
         "country", "__n", F.least(F.lit(1.0), F.lit(k * oversample) / F.col("__n")).alias("__t")
     )
-    cut = keyed.join(thresholds, "country").where(F.col("__u") < F.col("__t"))
+    thresholds = materialize(thresholds)
+    cut = join_small(keyed, thresholds, "country").where(F.col("__u") < F.col("__t"))
     short = (
         cut.groupBy("country", "__n").agg(F.count(F.lit(1)).alias("__kept"))
         .where(F.col("__kept") < F.least(F.col("__n"), F.lit(k)))
@@ -114,7 +116,8 @@ def sample_per_country(counted: DataFrame, k: int = 5, seed: int = 17, oversampl
     )
     missing = thresholds.join(cut.select("country").distinct(), "country", "left_anti").where(F.col("__n") > 0)
     redo_countries = short.unionByName(missing.select("country")).distinct()
-    full = keyed.join(redo_countries, "country", "left_semi")
-    candidates = cut.join(redo_countries, "country", "left_anti").select(*keyed.columns).unionByName(full)
+    redo_countries = materialize(redo_countries)
+    full = join_small(keyed, redo_countries, "country", "left_semi")
+    candidates = join_small(cut, redo_countries, "country", "left_anti").select(*keyed.columns).unionByName(full)
     w = Window.partitionBy("country").orderBy("__u", "partition", "offset")
     return candidates.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r", "__u")

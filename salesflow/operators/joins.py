@@ -1,0 +1,23 @@
+"""Joins against a side expected to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast at most this many rows of the small side (a few tens of MB for
+# the narrow tables joined here).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only after counting it.
+
+    Under ``max_rows`` rows the small side is broadcast, so the big side is
+    never shuffled and a hot key on it costs nothing.  Beyond that the join is
+    a shuffle join, and AQE's skew handling splits hot keys.  ``small`` should
+    be cheap to recompute (an aggregate of materialized rows), since counting
+    it runs it once more."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
