@@ -78,24 +78,27 @@ def test_demand_forecast(spark, data_dir):
 def test_rate_anomalies(spark, data_dir):
     msgs = bf.messages(data_dir)
     per = defaultdict(int)
-    times = []
     for m in msgs:
         c = bf.country(m["obj"])
         if c is not None:
             per[(c, m["record_ms"] // 60000)] += 1
-            times.append(m["record_ms"] // 60000)
-    span = max(times) - min(times) + 1
-    by_country = defaultdict(list)
-    for (c, minute), n in per.items():
-        by_country[c].append((minute, n))
+    minutes = [mi for _, mi in per]
+    first, last = min(minutes), max(minutes)
+    daily = last - first + 1 >= 2 * 1440
+    slot_of = (lambda mi: (mi // 60) % 24) if daily else (lambda mi: 0)
+    span = defaultdict(int)
+    for mi in range(first, last + 1):
+        span[slot_of(mi)] += 1
+    by_key = defaultdict(list)
+    for (c, mi), n in per.items():
+        by_key[(c, slot_of(mi))].append((mi, n))
     want = set()
-    for c, items in by_country.items():
+    for (c, slot), items in by_key.items():
         counts = [n for _, n in items]
-        mean = sum(counts) / span
-        var = sum(n * n for n in counts) / span - mean * mean
-        std = math.sqrt(max(var, 0.0))
-        for minute, n in items:
+        mean = sum(counts) / span[slot]
+        std = math.sqrt(max(sum(n * n for n in counts) / span[slot] - mean * mean, 0.0))
+        for mi, n in items:
             if std > 0 and abs((n - mean) / std) >= 4.0 and n >= 3:
-                want.add((c, minute * 60000))
+                want.add((c, mi * 60000))
     got = {(x["country"], bf.ms(x["minute_start"])) for x in r.sales_rate_anomalies(spark, data_dir).collect()}
     assert got == want
