@@ -45,9 +45,14 @@ def parse_json_value(value: Column | str) -> Column:
 
 
 def is_json_object(value: Column | str, parsed: Column | str) -> Column:
-    """True when the text parsed and its top-level value is an object."""
-    head = F.substring(F.ltrim(_col(value), F.lit(" \t\r\n")), 1, 1)
-    return _col(parsed).isNotNull() & (head == F.lit("{"))
+    """True when the text parsed and its top-level value is an object.
+
+    The common case (text starting with ``{``) is a prefix test; only text
+    with leading JSON white space reaches the anchored regex, and neither
+    copies the value."""
+    text = _col(value)
+    starts_object = text.startswith("{") | text.rlike(r"^[ \t\r\n]+\{")
+    return _col(parsed).isNotNull() & starts_object
 
 
 def field(v: Column | str, name: str) -> Column:

@@ -120,13 +120,20 @@ def product_sale_valid(name: Column | str = "product_name", quantity: Column | s
     return F.coalesce(n.isNotNull() & ~jf.is_blank(n) & (q > 0), F.lit(False))
 
 
-def with_product_sale(parsed: DataFrame) -> DataFrame:
-    """Add product_name, quantity and sale_valid (per the product rule)."""
-    return (
-        parsed.withColumn("product_name", F.when(F.col("is_object"), product_name()))
-        .withColumn("quantity", F.when(F.col("is_object"), product_quantity()).otherwise(F.lit(0).cast("bigint")))
-        .withColumn("sale_valid", product_sale_valid())
+def with_product_sale(parsed: DataFrame, **extra: Column) -> DataFrame:
+    """Add product_name, quantity, sale_valid (per the product rule) and any
+    ``extra`` columns of the parsed value, each evaluated once per message."""
+    from salesflow.operators.messages import derive_once
+
+    derived = derive_once(
+        parsed,
+        {
+            "product_name": F.when(F.col("is_object"), product_name()),
+            "quantity": F.when(F.col("is_object"), product_quantity()).otherwise(F.lit(0).cast("bigint")),
+            **extra,
+        },
     )
+    return derived.withColumn("sale_valid", product_sale_valid())
 
 
 def category_text(v: Column | str = "v") -> Column:

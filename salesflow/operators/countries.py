@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.numeric import floor_to
 from salesflow.operators import branches
-from salesflow.operators.messages import distinct_messages, with_parsed_value
+from salesflow.operators.messages import derive_once, distinct_messages, with_parsed_value
 from salesflow.operators.joins import join_small
 from salesflow.session import materialize
 
 HOUR_MS = 3_600_000
 
 
-def counted_messages(msgs: DataFrame, *extra: Column) -> DataFrame:
+def counted_messages(msgs: DataFrame, **extra: Column) -> DataFrame:
     """Distinct counted messages: partition, offset, record_ms, record_ts,
-    country and any ``extra`` columns computed from the parsed value ``v``."""
-    parsed = with_parsed_value(msgs).withColumn("country", branches.country_text())
+    country and any ``extra`` columns (name = expression of the parsed value
+    ``v``), each evaluated once per message."""
+    parsed = derive_once(with_parsed_value(msgs), {"country": branches.country_text(), **extra})
     return distinct_messages(
         parsed.where(F.col("country").isNotNull()).select(
             "partition", "offset", "record_ms", "record_ts", "country", *extra

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesflow.functions import json_fields as jf
 from salesflow.functions.numeric import epoch_ms, floor_to
 from salesflow.operators import branches
-from salesflow.operators.messages import distinct_messages, with_parsed_value
+from salesflow.operators.messages import derive_once, distinct_messages, with_parsed_value
 from salesflow.operators.ordered import running_max_before
 from salesflow.operators.windows import top_k
 from salesflow.session import materialize
@@ -97,10 +97,8 @@ def lateness(msgs: DataFrame) -> DataFrame:
 
 def clock_skew(msgs: DataFrame) -> DataFrame:
     """Per partition: message time minus the payload's whole-number timestamp."""
-    parsed = with_parsed_value(msgs)
-    rows = parsed.select(
-        "partition", "offset", "record_ms", jf.json_whole_number("v", "timestamp", "bigint").alias("payload_ms")
-    ).where(F.col("payload_ms").isNotNull())
+    parsed = derive_once(with_parsed_value(msgs), {"payload_ms": jf.json_whole_number("v", "timestamp", "bigint")})
+    rows = parsed.where(F.col("payload_ms").isNotNull()).select("partition", "offset", "record_ms", "payload_ms")
     skew = F.col("record_ms") - F.col("payload_ms")
     return distinct_messages(rows).groupBy("partition").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -126,8 +124,8 @@ def hot_keys(msgs: DataFrame, k: int = 10) -> DataFrame:
 
 def key_mismatch(msgs: DataFrame) -> DataFrame:
     """Object-valued messages whose key differs from the payload customer_id."""
-    parsed = with_parsed_value(msgs).where(F.col("is_object"))
-    rows = parsed.select("partition", "offset", "key", branches.customer_id_text().alias("customer_id"))
+    parsed = derive_once(with_parsed_value(msgs).where(F.col("is_object")), {"customer_id": branches.customer_id_text()})
+    rows = parsed.select("partition", "offset", "key", "customer_id")
     return distinct_messages(rows.where(~F.col("key").eqNullSafe(F.col("customer_id")) | F.col("key").isNull()))
 
 

@@ -46,6 +46,19 @@ def with_parsed_value(msgs: DataFrame) -> DataFrame:
     )
 
 
+def derive_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add derived columns that are evaluated exactly once per row.
+
+    Filters on a plain derived column get the column's expression copied into
+    them by the optimizer, so a field read from the variant would be read
+    twice (in the filter and in the projection).  Computing the columns
+    behind a one-element ``explode`` makes them attributes, which filters can
+    only reference."""
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    out = df.select("*", F.explode(F.array(packed)).alias("__derived"))
+    return out.select(*[c for c in df.columns if c not in columns], *[F.col(f"__derived.{n}").alias(n) for n in columns])
+
+
 def decoded_sale_columns(v: Column | str = "v") -> list[Column]:
     """The fifteen sale fields under the decode rules: string columns take the
     text of a string, number or boolean; int/bigint columns a whole number;

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import json_fields as jf
 from salesflow.operators import branches
-from salesflow.operators.messages import decoded_sale_columns, distinct_messages, with_parsed_value
+from salesflow.operators.messages import decoded_sale_columns, derive_once, distinct_messages, with_parsed_value
 from salesflow.schemas import PROFILE_VALUE_FIELDS, SALE_FIELDS
 
 WRITE_ORDER = ["record_ts", "partition", "offset"]
@@ -83,11 +83,11 @@ SALES_RAW_COLUMNS = sorted(n for n, _ in SALE_FIELDS if n != "order_id")
 
 def sales_raw_rows(msgs: DataFrame) -> DataFrame:
     """Decoded sale columns with the write order; rows with a usable order id."""
-    parsed = with_parsed_value(msgs)
-    decoded = parsed.select(
-        *WRITE_ORDER, jf.string_only("v", "order_id").alias("__order_id"), *decoded_sale_columns("v")
+    parsed = derive_once(with_parsed_value(msgs), {"__order_id": jf.string_only("v", "order_id")})
+    decoded = parsed.where(F.col("__order_id").isNotNull()).select(
+        *WRITE_ORDER, "__order_id", *decoded_sale_columns("v")
     )
-    return decoded.where(F.col("__order_id").isNotNull()).drop("order_id").withColumnRenamed("__order_id", "order_id")
+    return decoded.drop("order_id").withColumnRenamed("__order_id", "order_id")
 
 
 def sales_raw_upsert(msgs: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def sales_raw_upsert(msgs: DataFrame) -> DataFrame:
 
 def sales_raw_rejects(msgs: DataFrame) -> DataFrame:
     """Sale messages without a usable order id (to quarantine)."""
-    parsed = with_parsed_value(msgs)
-    bad = parsed.where(jf.string_only("v", "order_id").isNull())
+    parsed = derive_once(with_parsed_value(msgs), {"__order_id": jf.string_only("v", "order_id")})
+    bad = parsed.where(F.col("__order_id").isNull())
     return distinct_messages(
         bad.select("partition", "offset", "value", F.lit("no usable order_id").alias("reason"))
     )
@@ -113,16 +113,15 @@ def profile_updates(profile_msgs: DataFrame) -> DataFrame:
     """Usable profile messages: value an object whose customer_id is a string;
     each field as text of a string, number or boolean (else null)."""
     parsed = with_parsed_value(profile_msgs.where(F.col("value").isNotNull()))
-    return parsed.select(
-        *WRITE_ORDER,
-        jf.string_only("v", "customer_id").alias("customer_id"),
-        *[jf.scalar_text("v", c).alias(c) for c in PROFILE_VALUE_FIELDS],
-    ).where(F.col("customer_id").isNotNull())
+    parsed = derive_once(parsed, {"customer_id": jf.string_only("v", "customer_id")})
+    return parsed.where(F.col("customer_id").isNotNull()).select(
+        *WRITE_ORDER, "customer_id", *[jf.scalar_text("v", c).alias(c) for c in PROFILE_VALUE_FIELDS]
+    )
 
 
 def profile_rejects(profile_msgs: DataFrame) -> DataFrame:
     parsed = with_parsed_value(profile_msgs.where(F.col("value").isNotNull()))
-    bad = parsed.where(jf.string_only("v", "customer_id").isNull())
+    bad = derive_once(parsed, {"__cid": jf.string_only("v", "customer_id")}).where(F.col("__cid").isNull())
     return distinct_messages(bad.select("partition", "offset", "value", F.lit("no usable customer_id").alias("reason")))
 
 
@@ -138,35 +137,34 @@ def customer_profile_upsert(profile_msgs: DataFrame, stored: DataFrame) -> DataF
 def geo_upsert(location_msgs: DataFrame, received_at: Column | None = None) -> DataFrame:
     """The geo table: one row per point id with its latest usable coordinates
     and the time the row was written."""
+    latest = latest_per_key(location_rows(location_msgs), ["id"], ["latitude", "longitude"])
+    stamp = received_at if received_at is not None else F.current_timestamp()
+    return latest.withColumn("received_at", stamp)
+
+
+def location_rows(location_msgs: DataFrame) -> DataFrame:
+    """Usable location messages: value an object whose id is a string, with
+    the write order and the coordinates (numbers or numeric strings)."""
     parsed = with_parsed_value(location_msgs.where(F.col("value").isNotNull()))
-    rows = parsed.select(
+    parsed = derive_once(parsed, {"id": jf.string_only("v", "id")})
+    return parsed.where(F.col("id").isNotNull()).select(
         *WRITE_ORDER,
-        jf.string_only("v", "id").alias("id"),
+        "id",
         jf.number("v", "latitude").alias("latitude"),
         jf.number("v", "longitude").alias("longitude"),
-    ).where(F.col("id").isNotNull())
-    latest = latest_per_key(rows, ["id"], ["latitude", "longitude"])
-    stamp = received_at if received_at is not None else F.current_timestamp()
-    return latest.withColumn("received_at", stamp)
+    )
 
 
 def geo_rejects(location_msgs: DataFrame) -> DataFrame:
     parsed = with_parsed_value(location_msgs.where(F.col("value").isNotNull()))
-    bad = parsed.where(jf.string_only("v", "id").isNull())
+    bad = derive_once(parsed, {"__id": jf.string_only("v", "id")}).where(F.col("__id").isNull())
     return distinct_messages(bad.select("partition", "offset", "value", F.lit("no usable id").alias("reason")))
 
 
 def geo_documents(location_msgs: DataFrame) -> DataFrame:
     """Map documents: one per distinct location message whose id is a string,
     with a point that is null when a coordinate is missing or out of range."""
-    parsed = with_parsed_value(location_msgs.where(F.col("value").isNotNull()))
-    rows = parsed.select(
-        "partition",
-        "offset",
-        jf.string_only("v", "id").alias("id"),
-        jf.number("v", "latitude").alias("latitude"),
-        jf.number("v", "longitude").alias("longitude"),
-    ).where(F.col("id").isNotNull())
+    rows = location_rows(location_msgs).select("partition", "offset", "id", "latitude", "longitude")
     in_range = F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
     point = F.when(
         F.coalesce(in_range, F.lit(False)),
@@ -192,10 +190,8 @@ def count_updates(count_msgs: DataFrame) -> DataFrame:
 
 
 def with_count(count_msgs: DataFrame) -> DataFrame:
-    return count_msgs.select(
-        "key", "value", "partition", "offset", F.col("timestamp").alias("record_ts"),
-        jf.decimal_integer(F.col("value")).alias("customer_count"),
-    )
+    rows = count_msgs.select("key", "value", "partition", "offset", F.col("timestamp").alias("record_ts"))
+    return derive_once(rows, {"customer_count": jf.decimal_integer(F.col("value"))})
 
 
 def count_history_append(count_msgs: DataFrame) -> DataFrame:
@@ -236,13 +232,15 @@ def window_updates(window_msgs: DataFrame) -> DataFrame:
     """Usable window messages: key a decimal integer, value an object with a
     string product_name and a whole-number quantity."""
     parsed = with_parsed_value(window_msgs)
-    return parsed.select(
-        *WRITE_ORDER,
-        "value",
-        jf.decimal_integer(F.col("key")).alias("window_start"),
-        jf.string_only("v", "product_name").alias("product_name"),
-        jf.json_whole_number("v", "quantity", "bigint").alias("quantity"),
+    rows = derive_once(
+        parsed,
+        {
+            "window_start": jf.decimal_integer(F.col("key")),
+            "product_name": jf.string_only("v", "product_name"),
+            "quantity": jf.json_whole_number("v", "quantity", "bigint"),
+        },
     )
+    return rows.select(*WRITE_ORDER, "value", "window_start", "product_name", "quantity")
 
 
 def top_product_upsert(window_msgs: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ WINDOW_MS = 60_000
 HOUR_MS = 3_600_000
 
 
-def valid_sales(msgs: DataFrame, *extra: Column) -> DataFrame:
+def valid_sales(msgs: DataFrame, **extra: Column) -> DataFrame:
     """Valid product sales (not yet deduplicated): partition, offset,
     record_ms, record_ts, product_name, quantity and any ``extra`` columns
-    computed from the parsed value ``v``."""
-    parsed = branches.with_product_sale(with_parsed_value(msgs))
+    (name = expression of the parsed value ``v``)."""
+    parsed = branches.with_product_sale(with_parsed_value(msgs), **extra)
     return parsed.where("sale_valid").select(
         "partition", "offset", "record_ms", "record_ts", "product_name", "quantity", *extra
     )

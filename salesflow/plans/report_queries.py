@@ -58,7 +58,7 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per country text (HLL)."""
-    counted = countries.counted_messages(_sales(spark, data_dir), branches.customer_id_text().alias("customer_id"))
+    counted = countries.counted_messages(_sales(spark, data_dir), customer_id=branches.customer_id_text())
     return sketches.approx_distinct(counted, ["country"], "customer_id", "approx_customers")
 
 
@@ -87,7 +87,7 @@ def approx_price_quantiles_by_country(spark: SparkSession, data_dir: str) -> Dat
     """Median, 90th and 99th percentile price per country text (KLL)."""
     from salesflow.functions import json_fields as jf
 
-    counted = countries.counted_messages(_sales(spark, data_dir), jf.json_number("v", "price").alias("price"))
+    counted = countries.counted_messages(_sales(spark, data_dir), price=jf.json_number("v", "price"))
     priced = counted.where(F.col("price").isNotNull())
     return sketches.approx_quantiles(priced, "country", "price", [0.5, 0.9, 0.99])
 

@@ -79,7 +79,7 @@ def distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFra
     """Distinct payload customer ids per country text."""
     from salesflow.operators import branches, countries
 
-    counted = countries.counted_messages(_sales(spark, data_dir), branches.customer_id_text().alias("customer_id"))
+    counted = countries.counted_messages(_sales(spark, data_dir), customer_id=branches.customer_id_text())
     return countries.distinct_customers_by_country(counted)
 
 

@@ -41,16 +41,7 @@ def _profile_rows(msgs: DataFrame) -> DataFrame:
 
 
 def _geo_rows(msgs: DataFrame) -> DataFrame:
-    from salesflow.functions import json_fields as jf
-    from salesflow.operators.messages import with_parsed_value
-
-    parsed = with_parsed_value(msgs.where(F.col("value").isNotNull()))
-    return parsed.select(
-        *tables.WRITE_ORDER,
-        jf.string_only("v", "id").alias("id"),
-        jf.number("v", "latitude").alias("latitude"),
-        jf.number("v", "longitude").alias("longitude"),
-    ).where(F.col("id").isNotNull())
+    return tables.location_rows(msgs).select(*tables.WRITE_ORDER, "id", "latitude", "longitude")
 
 
 def _window_rows(msgs: DataFrame) -> DataFrame:
