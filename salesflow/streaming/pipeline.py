@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators import branches, fanout
-from salesflow.operators.joins import join_small
 from salesflow.operators.messages import distinct_messages, with_parsed_value
 from salesflow.session import configure
 from salesflow.streaming import product_windows
@@ -60,7 +59,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     seen = _progress(spark, root, batch_id)
     fresh = batch
     if seen is not None:
-        fresh = join_small(batch, seen, "partition", "left").where(
+        # one row per topic partition: bounded by the topic's partition count
+        fresh = batch.join(F.broadcast(seen), "partition", "left").where(
             F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
         ).drop("last_offset")
     # parsed once per batch; every branch below reads this frame

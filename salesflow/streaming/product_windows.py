@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.numeric import wrapping_add, wrapping_sum
 from salesflow.operators import branches
-from salesflow.operators.joins import join_small
 from salesflow.operators.messages import window_total_messages, with_parsed_value
 from salesflow.operators.windows import WINDOW_MS, with_stream_clock
 from salesflow.session import configure, new_run_folder
@@ -56,8 +55,8 @@ def process_batch(
     if parsed is None:
         parsed = branches.with_product_sale(with_parsed_value(batch))
     if state is not None:
-        # one row per topic partition, counted before it is broadcast
-        parsed = join_small(parsed, state.select("partition", "last_offset"), "partition", "left").where(
+        # one row per topic partition: bounded by the topic's partition count
+        parsed = parsed.join(F.broadcast(state.select("partition", "last_offset")), "partition", "left").where(
             F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
         )
     # read twice below (window deltas and partition state); scoped to the batch
