@@ -19,18 +19,18 @@ from salesflow.session import materialize
 
 def branch_flags(msgs: DataFrame) -> DataFrame:
     """One row per distinct message with each branch's verdict and the
-    product sale fields."""
+    product sale fields (no raw value, so deduplication shuffles narrow rows)."""
     return distinct_messages(flags_from_parsed(branches.with_product_sale(with_parsed_value(msgs))))
 
 
-def flags_from_parsed(parsed: DataFrame) -> DataFrame:
+def flags_from_parsed(parsed: DataFrame, with_value: bool = False) -> DataFrame:
     """Branch verdicts of already parsed messages (``with_product_sale``)."""
     return parsed.select(
         "partition",
         "offset",
         "record_ms",
         "record_ts",
-        "value",
+        *(["value"] if with_value else []),
         branches.profile_valid().alias("profile_ok"),
         branches.location_valid().alias("location_ok"),
         branches.country_text().isNotNull().alias("country_ok"),
@@ -44,7 +44,7 @@ def branch_counts(msgs: DataFrame) -> DataFrame:
     """Per branch: distinct messages in, accepted, rejected and (product only)
     dropped as late; accepted + rejected + late_dropped = messages_in."""
     # read twice below (clock and totals): written once so values are parsed once
-    flags = materialize(branch_flags(msgs).drop("value"))
+    flags = materialize(branch_flags(msgs))
     clocked = with_stream_clock(flags.where("product_ok"), materialize_rows=False)
     late = clocked.where("late").select(F.count(F.lit(1))).scalar()
     totals = flags.agg(
@@ -93,4 +93,9 @@ def rejects_from_flags(flags: DataFrame) -> DataFrame:
 
 
 def rejected_records(msgs: DataFrame) -> DataFrame:
-    return rejects_from_flags(branch_flags(msgs))
+    """Per branch, the distinct messages it rejects with their raw value.
+
+    Rejections are found before deduplication, so only rejected messages
+    (with their value) are shuffled."""
+    parsed = branches.with_product_sale(with_parsed_value(msgs))
+    return distinct_messages(rejects_from_flags(flags_from_parsed(parsed, with_value=True)))

@@ -85,7 +85,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             product_windows.process_batch(fresh, batch_id, f"{root}/product", parsed=parsed)
             _mark(spark, root, "product", batch_id)
         if not _done(spark, root, "metrics", batch_id):
-            bflags = fanout.flags_from_parsed(parsed)
+            bflags = fanout.flags_from_parsed(parsed, with_value=True)
             fanout.rejects_from_flags(bflags).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
             _metrics(bflags, root, batch_id)
             _mark(spark, root, "metrics", batch_id)
