@@ -262,3 +262,15 @@ def window_rejects(window_msgs: DataFrame) -> DataFrame:
     return distinct_messages(
         rows.select("partition", "offset", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
     )
+
+
+def count_reconciliation(history: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored current counts beside counts recomputed from the sales topic.
+
+    One row per country text found on either side; ``difference`` is
+    recomputed minus stored (null where a side has no count)."""
+    stored = current_counts(history).withColumnRenamed("customer_count", "stored_count")
+    fresh = recomputed.withColumnRenamed("customer_count", "recomputed_count")
+    return stored.join(fresh, "country", "full_outer").withColumn(
+        "difference", F.col("recomputed_count") - F.col("stored_count")
+    )

@@ -123,3 +123,18 @@ def top_product_per_window(totals: DataFrame) -> DataFrame:
         F.bitwise_not(F.col("b.nq")).alias("quantity"),
         F.lit(1).alias("rank"),
     )
+
+
+def late_sales_by_partition(msgs: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per topic partition: valid sales, those dropped as late, the units
+    they carried, and how far behind the partition's clock the latest-arriving
+    late sale was (stream time minus its message time, in ms)."""
+    clocked = with_stream_clock(valid_sales(msgs), size_ms)
+    late = F.col("late")
+    behind = F.when(late, F.col("stream_time") - F.col("record_ms"))
+    return clocked.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("valid_sales"),
+        F.count(F.when(late, 1)).alias("late_sales"),
+        wrapping_sum(F.when(late, F.col("quantity")).otherwise(F.lit(0))).alias("late_units"),
+        F.coalesce(F.max(behind), F.lit(0)).cast("bigint").alias("max_behind_ms"),
+    )

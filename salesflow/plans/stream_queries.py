@@ -117,3 +117,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesflow.operators import fanout
 
     return fanout.rejected_records(_sales(spark, data_dir))
+
+
+def late_sales_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, valid sales dropped as late and how far behind they were."""
+    return windows.late_sales_by_partition(_sales(spark, data_dir))

@@ -133,3 +133,12 @@ def sink_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def country_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored current country counts beside counts recomputed from the sales topic."""
+    from salesflow.operators import countries
+
+    history = country_counts_scan(spark, data_dir)
+    recomputed = countries.count_by_country(countries.counted_messages(_topic(spark, data_dir, SALES_TOPIC)))
+    return tables.count_reconciliation(history, recomputed)

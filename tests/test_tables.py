@@ -186,3 +186,17 @@ def test_history_reads_match_sql(spark, data_dir):
     ]:
         got = sorted(tuple(r) for r in fn(spark, data_dir).collect())
         assert got == sorted(con.execute(sql).fetchall())
+
+
+def test_country_count_reconciliation(spark, data_dir):
+    hist = bf.read_rows(data_dir, "count_history")
+    stored = {}
+    for h in hist:
+        stored[h["country"]] = max(stored.get(h["country"], h["customer_count"]), h["customer_count"])
+    fresh = bf.country_counts(bf.messages(data_dir))
+    want = {
+        c: (stored.get(c), fresh.get(c), None if c not in stored or c not in fresh else fresh[c] - stored[c])
+        for c in set(stored) | set(fresh)
+    }
+    got = {r[0]: tuple(r[1:]) for r in q.country_count_reconciliation(spark, data_dir).collect()}
+    assert got == want
