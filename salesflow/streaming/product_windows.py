@@ -13,10 +13,13 @@ batches, one row per topic partition:
 Outputs are written per batch id with overwrite, so a retried batch replaces
 its own files and never double counts:
 
-* ``deltas/batch_id=N``    - kept units per (window_start, product_name);
-* ``changelog/batch_id=N`` - the new total of every window and name the batch
-  changed, as window-topic messages (key window start, JSON value);
-* ``state/batch_id=N``     - per-partition state after the batch.
+* ``deltas/batch_id=N``      - kept units per (window_start, product_name);
+* ``changelog/batch_id=N``   - the new total of every window and name the
+  batch changed, as window-topic messages (key window start, JSON value);
+* ``open_totals/batch_id=N`` - totals of windows some partition may still add
+  to (a window leaves once every known partition's clock passed its end);
+* ``state/batch_id=N``       - per-partition state after the batch;
+* ``late/batch_id=N``        - how many valid sales the batch dropped as late.
 
 The final table is the wrapping sum of all deltas (``window_totals``).
 """
@@ -203,7 +206,8 @@ def resumed_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "product-window-resume")
     msgs = read_messages(spark, data_dir, SALES_TOPIC)
     bounds = msgs.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("__mid"))
-    marked = msgs.join(bounds, "partition").withColumn("__first", F.col("offset") <= F.col("__mid"))
+    # one row per topic partition: bounded by the topic's partition count
+    marked = msgs.join(F.broadcast(bounds), "partition").withColumn("__first", F.col("offset") <= F.col("__mid"))
     halves = [marked.where(F.col("__first")), marked.where(~F.col("__first"))]
     source = f"{run}/input"
     for i, half in enumerate(halves):
