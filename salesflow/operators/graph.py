@@ -28,16 +28,18 @@ def normalize_email(c) -> F.Column:
     return F.lower(trimmed)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph given as (node, link) edges.
 
     Returns node, component_id (smallest node id in code point order) and
-    component_size (number of nodes)."""
+    component_size (number of nodes).  Rounds repeat until a whole round
+    lowers no label: then every two nodes sharing a link hold the same label,
+    so each component carries its smallest id."""
     spark: SparkSession = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.select("node", "link").distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
         proposed = edges.join(link_label, "link").groupBy("node").agg(F.min("link_label").alias("proposed"))
         stepped = labels.join(proposed, "node", "left").select(
