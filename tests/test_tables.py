@@ -200,3 +200,36 @@ def test_country_count_reconciliation(spark, data_dir):
     }
     got = {r[0]: tuple(r[1:]) for r in q.country_count_reconciliation(spark, data_dir).collect()}
     assert got == want
+
+
+def test_map_fields_fills_typed_columns(spark):
+    from pyspark.sql import functions as F
+
+    from salesflow.operators import tables
+    from salesflow.schemas import COUNT_HISTORY_SCHEMA
+
+    # made-up count messages: a good one, one whose value is not a number
+    rows = [("Kenya", "12", 0, 5, "2026-03-02 00:00:00"), ("KENYA ", "twelve", 0, 6, "2026-03-02 00:00:01")]
+    msgs = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, ts string").select(
+        "key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp")
+    )
+    mapped = tables.map_fields(
+        msgs,
+        {"id": tables.generated_id("count"), "country": tables.from_key(), "customer_count": tables.from_value()},
+        COUNT_HISTORY_SCHEMA,
+    )
+    assert [f.simpleString() for f in [mapped.schema]] == [COUNT_HISTORY_SCHEMA.simpleString()]
+    got = sorted((r["country"], r["customer_count"]) for r in mapped.collect())
+    assert got == [("KENYA ", None), ("Kenya", 12)]
+    assert mapped.select("id").distinct().count() == 2
+
+    # a field of the value can fill a column too
+    sale = spark.createDataFrame(
+        [("c1", '{"order_id":"o1","quantity":"3"}', 0, 1, "2026-03-02 00:00:00")],
+        "key string, value string, partition int, offset bigint, ts string",
+    ).select("key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp"))
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    schema = StructType([StructField("order_id", StringType()), StructField("quantity", IntegerType())])
+    out = tables.map_fields(sale, {"order_id": tables.from_field("order_id"), "quantity": tables.from_field("quantity")}, schema)
+    assert out.collect()[0].asDict() == {"order_id": "o1", "quantity": 3}
