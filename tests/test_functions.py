@@ -89,3 +89,22 @@ def test_branch_edge_cases(spark):
 def test_wrapping_sum(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "q bigint")
     assert df.agg(wrapping_sum(F.col("q"))).first()[0] == bf.wrap(sum(values))
+
+
+def test_salted_top_k_matches_a_plain_sort(spark):
+    import random
+
+    from salesflow.operators.windows import top_k
+
+    rng = random.Random(5)
+    # made-up totals: one large group with many ties, and a small one
+    rows = [("big", f"n{i:04d}", rng.randint(1, 20)) for i in range(1500)] + [("small", "a", 1), ("small", "b", 1)]
+    df = spark.createDataFrame(rows, "g string, name string, q bigint")
+    ranked = top_k(df, ["g"], [F.col("q").desc(), F.col("name")], 3, salt_col="name", salt_buckets=16).collect()
+    got = {(r["g"], r["rank"]): (r["name"], r["q"]) for r in ranked}
+    want = {}
+    for g in ("big", "small"):
+        items = sorted(((-q, n) for gg, n, q in rows if gg == g))[:3]
+        for i, (nq, n) in enumerate(items, start=1):
+            want[(g, i)] = (n, -nq)
+    assert got == want
