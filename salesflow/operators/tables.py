@@ -120,6 +120,7 @@ def profile_updates(profile_msgs: DataFrame) -> DataFrame:
 
 
 def profile_rejects(profile_msgs: DataFrame) -> DataFrame:
+    """Profile messages with a value but no usable customer_id (to quarantine)."""
     parsed = with_parsed_value(profile_msgs.where(F.col("value").isNotNull()))
     bad = derive_once(parsed, {"__cid": jf.string_only("v", "customer_id")}).where(F.col("__cid").isNull())
     return distinct_messages(bad.select("partition", "offset", "value", F.lit("no usable customer_id").alias("reason")))
@@ -156,6 +157,7 @@ def location_rows(location_msgs: DataFrame) -> DataFrame:
 
 
 def geo_rejects(location_msgs: DataFrame) -> DataFrame:
+    """Location messages with a value but no usable id (to quarantine)."""
     parsed = with_parsed_value(location_msgs.where(F.col("value").isNotNull()))
     bad = derive_once(parsed, {"__id": jf.string_only("v", "id")}).where(F.col("__id").isNull())
     return distinct_messages(bad.select("partition", "offset", "value", F.lit("no usable id").alias("reason")))
@@ -184,12 +186,14 @@ WHERE country IN ('Kenya', 'Madagascar', 'Cameroon', 'United States of America')
 """
 CURRENT_COUNTS_SQL = "SELECT country, max(customer_count) AS customer_count FROM count_history GROUP BY country"
 
+
 def count_updates(count_msgs: DataFrame) -> DataFrame:
     """Usable count messages: value a decimal integer text in the bigint range."""
     return with_count(count_msgs).where(F.col("customer_count").isNotNull())
 
 
 def with_count(count_msgs: DataFrame) -> DataFrame:
+    """Count messages with the write order and the parsed count (null when unusable)."""
     rows = count_msgs.select("key", "value", "partition", "offset", F.col("timestamp").alias("record_ts"))
     return derive_once(rows, {"customer_count": jf.decimal_integer(F.col("value"))})
 
@@ -206,6 +210,7 @@ def count_history_append(count_msgs: DataFrame) -> DataFrame:
 
 
 def count_rejects(count_msgs: DataFrame) -> DataFrame:
+    """Count messages whose value is not a bigint decimal text (to quarantine)."""
     bad = with_count(count_msgs).where(F.col("customer_count").isNull())
     return distinct_messages(bad.select("partition", "offset", "value", F.lit("count is not a bigint").alias("reason")))
 
@@ -253,6 +258,7 @@ def top_product_upsert(window_msgs: DataFrame) -> DataFrame:
 
 
 def window_rejects(window_msgs: DataFrame) -> DataFrame:
+    """Window messages without a usable window start, name or total (to quarantine)."""
     rows = window_updates(window_msgs)
     reason = (
         F.when(F.col("window_start").isNull(), F.lit("key is not a window start"))
