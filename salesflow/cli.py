@@ -11,23 +11,10 @@ With spark-submit, pass this file as the application and the same arguments.
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 
+from salesflow.plans import query_functions
 from salesflow.session import get_session
 
-PLAN_MODULES = ["stream_queries", "table_queries", "health_queries", "report_queries"]
-
-
-def _query_functions() -> dict[str, object]:
-    found = {}
-    for mod_name in PLAN_MODULES:
-        mod = importlib.import_module(f"salesflow.plans.{mod_name}")
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_"):
-                found[f"{mod_name}.{name}"] = fn
-    return found
-
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="salesflow")
@@ -48,12 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "queries":
-        for name, fn in sorted(_query_functions().items()):
+        for name, fn in sorted(query_functions().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = get_session()
     if args.command == "run":
-        fn = _query_functions()[args.query]
+        fn = query_functions()[args.query]
         fn(spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
         return
     from salesflow.sources.tables import kafka_messages, stream_messages
