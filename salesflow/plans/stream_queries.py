@@ -122,3 +122,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, valid sales dropped as late and how far behind they were."""
     return windows.late_sales_by_partition(_sales(spark, data_dir))
+
+
+def product_window_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final window totals of the exact stream stopped half way and resumed from its saved state."""
+    from salesflow.streaming import product_windows
+
+    return product_windows.resumed_product_windows(spark, data_dir)
