@@ -8,7 +8,8 @@ batches, one row per topic partition:
 
 * ``last_offset`` - the highest offset processed; a message at or below it is
   a redelivery and is skipped;
-* ``stream_time`` - the largest message time of valid sales so far.
+* ``stream_time`` - the largest message time of valid sales so far;
+* ``late_sales``  - how many valid sales it has dropped as late so far.
 
 Outputs are written per batch id with overwrite, so a retried batch replaces
 its own files and never double counts:
@@ -18,8 +19,7 @@ its own files and never double counts:
   batch changed, as window-topic messages (key window start, JSON value);
 * ``open_totals/batch_id=N`` - totals of windows some partition may still add
   to (a window leaves once every known partition's clock passed its end);
-* ``state/batch_id=N``       - per-partition state after the batch;
-* ``late/batch_id=N``        - how many valid sales the batch dropped as late.
+* ``state/batch_id=N``       - per-partition state after the batch.
 
 The final table is the wrapping sum of all deltas (``window_totals``).
 """
@@ -78,39 +78,38 @@ def _apply(
     # the batch is persisted by the caller, so the clock needs no checkpoint
     clocked = with_stream_clock(sales, size_ms, initial_clock=initial, materialize_rows=False)
     clocked = clocked.persist()
-    late = clocked.where(F.col("late")).select(F.count(F.lit(1)).alias("late_sales"))
-    _write(late, root, "late", batch_id)
     deltas = (
         clocked.where(~F.col("late"))
         .groupBy("window_start", "product_name")
         .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
     )
     _write(deltas, root, "deltas", batch_id)
-    new_state = _partition_state(parsed, state)
+    new_state = _partition_state(parsed, clocked, state)
     _publish_changes(spark, root, batch_id, size_ms, new_state)
     _write(new_state, root, "state", batch_id)
     clocked.unpersist()
 
 
-def _partition_state(parsed: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Full per-partition snapshot after the batch: highest offset seen and
-    the clock (largest message time of valid sales)."""
-    new_state = parsed.groupBy("partition").agg(
+def _partition_state(parsed: DataFrame, clocked: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Full per-partition snapshot after the batch: highest offset seen, the
+    clock (largest message time of valid sales) and late sales so far."""
+    batch = parsed.groupBy("partition").agg(
         F.max("offset").alias("batch_offset"),
         F.max(F.when(F.col("sale_valid"), F.col("record_ms"))).alias("batch_time"),
     )
-    if state is not None:
-        # full snapshot: partitions not in this batch keep their state
-        new_state = new_state.join(state, "partition", "full_outer").select(
-            "partition",
-            F.greatest("last_offset", "batch_offset").alias("last_offset"),
-            F.greatest("stream_time", "batch_time").alias("stream_time"),
-        )
-    else:
-        new_state = new_state.select(
-            "partition", F.col("batch_offset").alias("last_offset"), F.col("batch_time").alias("stream_time")
+    late = clocked.groupBy("partition").agg(F.count(F.when(F.col("late"), 1)).alias("batch_late"))
+    batch = batch.join(late, "partition", "left")
+    if state is None:
+        state = parsed.sparkSession.createDataFrame(
+            [], "partition int, last_offset bigint, stream_time bigint, late_sales bigint"
         )
-    return new_state
+    # full snapshot: partitions not in this batch keep their state
+    return batch.join(state, "partition", "full_outer").select(
+        "partition",
+        F.greatest("last_offset", "batch_offset").alias("last_offset"),
+        F.greatest("stream_time", "batch_time").alias("stream_time"),
+        (F.coalesce(F.col("late_sales"), F.lit(0)) + F.coalesce(F.col("batch_late"), F.lit(0))).alias("late_sales"),
+    )
 
 
 def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int, new_state: DataFrame) -> None:
@@ -187,7 +186,10 @@ def window_totals(spark: SparkSession, state_root: str) -> DataFrame:
 
 def late_total(spark: SparkSession, state_root: str):
     """Number of valid sales dropped as late so far (a scalar Column)."""
-    return spark.read.parquet(f"{state_root}/late").select(F.coalesce(F.sum("late_sales"), F.lit(0))).scalar()
+    latest = batch_state.latest_before(spark, f"{state_root}/state", 1 << 62)
+    if latest is None:
+        return F.lit(0).cast("bigint")
+    return latest.select(F.coalesce(F.sum("late_sales"), F.lit(0))).scalar()
 
 
 def changelog(spark: SparkSession, state_root: str) -> DataFrame:
