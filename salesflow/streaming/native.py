@@ -85,3 +85,40 @@ def start_windows(messages: DataFrame, sink_table: str, checkpoint: str, grace:
         .trigger(availableNow=True)
         .start()
     )
+
+
+def distinct_customers(messages: DataFrame) -> DataFrame:
+    """Running distinct payload customers per country text (update mode).
+
+    Each (country, customer) pair is kept once in the deduplication state,
+    which grows with the number of customers; messages without a customer id
+    keep their country at 0."""
+    parsed = with_parsed_value(messages).select(
+        branches.country_text().alias("country"), branches.customer_id_text().alias("customer_id")
+    )
+    pairs = parsed.where(F.col("country").isNotNull()).dropDuplicates(["country", "customer_id"])
+    return pairs.groupBy("country").agg(F.count("customer_id").alias("customer_count"))
+
+
+def best_sellers(messages: DataFrame, grace: str = "0 seconds") -> DataFrame:
+    """The best-selling product of each closed one-minute window (append mode).
+
+    Two stateful aggregations are chained: window totals, then the smallest
+    (bitwise-not quantity, name) per window, so ties go to the first name in
+    code point order.  Append mode emits each window once the watermark has
+    passed it, with its final winner."""
+    parsed = branches.with_product_sale(with_parsed_value(messages)).where("sale_valid")
+    totals = (
+        parsed.withWatermark("record_ts", grace)
+        .groupBy(F.window("record_ts", "1 minute").alias("w"), "product_name")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    best = totals.groupBy("w").agg(
+        F.min(F.struct(F.bitwise_not(F.col("quantity")).alias("nq"), F.col("product_name").alias("n"))).alias("b")
+    )
+    return best.select(
+        epoch_ms(F.col("w.start")).alias("window_start"),
+        F.col("b.n").alias("product_name"),
+        F.bitwise_not(F.col("b.nq")).alias("quantity"),
+        F.lit(1).alias("rank"),
+    )

@@ -183,3 +183,47 @@ def test_product_changelog_carries_totals(spark, odd_dir, tmp_path):
     clock = state.agg(F.min("stream_time")).first()[0]
     open_windows = spark.read.parquet(f"{root}/open_totals/batch_id=3")
     assert open_windows.where(F.col("window_start") + 60000 <= clock).count() == 0
+
+
+def test_native_distinct_customers_equals_batch(spark, odd_dir, tmp_path):
+    from salesflow.streaming import native
+
+    src = str(tmp_path / "in")
+    for i, chunk in enumerate(_chunks(spark, odd_dir, 2)):
+        chunk.write.parquet(f"{src}/c{i}")
+    q = (
+        native.distinct_customers(stream_messages(spark, f"{src}/*/*.parquet", max_files_per_trigger=1))
+        .writeStream.outputMode("update").format("memory").queryName("native_distinct_test")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    q.stop()
+    got = {r[0]: r[1] for r in spark.table("native_distinct_test").groupBy("country").agg(F.max("customer_count")).collect()}
+    want = {r[0]: r[1] for r in sq.distinct_customers_by_country(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_native_best_sellers_of_closed_windows(spark, tmp_path):
+    from salesflow.streaming import native
+
+    # made-up sales: two products tie in the first minute; a later sale closes it
+    rows = [
+        ("c1", '{"product_name":"b","quantity":2}', 0, 1, "2026-03-02 00:00:01"),
+        ("c1", '{"product_name":"a","quantity":2}', 0, 2, "2026-03-02 00:00:30"),
+        ("c1", '{"product_name":"c","quantity":1}', 0, 3, "2026-03-02 00:00:40"),
+        ("c1", '{"product_name":"z","quantity":9}', 0, 4, "2026-03-02 00:05:00"),
+    ]
+    df = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, ts string").select(
+        "key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp")
+    )
+    src = str(tmp_path / "src")
+    df.write.parquet(src)
+    q = (
+        native.best_sellers(stream_messages(spark, src))
+        .writeStream.outputMode("append").format("memory").queryName("native_best_test")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    q.stop()
+    got = [tuple(r) for r in spark.table("native_best_test").collect()]
+    assert got == [(1772409600000, "a", 2, 1)]
