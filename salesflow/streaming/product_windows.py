@@ -14,14 +14,19 @@ batches, one row per topic partition:
 Outputs are written per batch id with overwrite, so a retried batch replaces
 its own files and never double counts:
 
-* ``deltas/batch_id=N``      - kept units per (window_start, product_name);
+* ``deltas/batch_id=N``      - kept units per (window_start, product_name),
+  an audit log of what each batch added;
 * ``changelog/batch_id=N``   - the new total of every window and name the
   batch changed, as window-topic messages (key window start, JSON value);
 * ``open_totals/batch_id=N`` - totals of windows some partition may still add
   to (a window leaves once every known partition's clock passed its end);
+* ``closed/batch_id=N``      - final totals of the windows that left the open
+  snapshot in this batch;
 * ``state/batch_id=N``       - per-partition state after the batch.
 
-The final table is the wrapping sum of all deltas (``window_totals``).
+The table (``window_totals``) is, per window and name, the newest of its
+closed total and its entry in the latest open snapshot; neither the delta log
+nor any other history is read to build it.
 """
 
 from __future__ import annotations
@@ -117,22 +122,22 @@ def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int
     the totals of windows still open.
 
     A window is closed once every known partition's clock has passed its end:
-    any later sale for it is late everywhere, so its total is final and it
-    leaves the open snapshot.  A change for a window missing from the
-    snapshot (for example from a partition seen for the first time) takes its
-    earlier total from the delta log."""
+    any later sale for it is late everywhere, so its total is final; it moves
+    from the open snapshot to the closed table.  A change for a window missing
+    from the snapshot (for example from a partition seen for the first time)
+    takes its earlier total from the closed table."""
     keys = ["window_start", "product_name"]
     delta = spark.read.parquet(f"{root}/deltas/batch_id={batch_id}").withColumnRenamed("quantity", "delta")
     prev = batch_state.latest_before(spark, f"{root}/open_totals", batch_id)
     if prev is None:
         prev = spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
     missing = delta.select(*keys).join(prev.select(*keys), keys, "left_anti")
-    if batch_id > 0 and not missing.isEmpty():
-        history = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") < batch_id)
+    if batch_state.exists(spark, f"{root}/closed") and not missing.isEmpty():
+        closed = spark.read.parquet(f"{root}/closed").where(F.col("batch_id") < batch_id)
         recovered = (
-            history.join(missing, keys, "left_semi")
+            closed.join(missing, keys, "left_semi")
             .groupBy(*keys)
-            .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
+            .agg(F.max_by("quantity", "batch_id").alias("quantity"))
         )
         prev = prev.unionByName(recovered)
     merged = prev.join(delta, keys, "full_outer").select(
@@ -145,10 +150,9 @@ def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int
         closed_before = new_state.select(
             F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))
         ).scalar()
-        still_open = merged.where(
-            closed_before.isNull() | (F.col("window_start") + F.lit(size_ms) > closed_before)
-        ).select(*keys, "quantity")
-        batch_state.write_snapshot(still_open, f"{root}/open_totals", batch_id)
+        is_open = closed_before.isNull() | (F.col("window_start") + F.lit(size_ms) > closed_before)
+        batch_state.write_snapshot(merged.where(is_open).select(*keys, "quantity"), f"{root}/open_totals", batch_id)
+        batch_state.write_snapshot(merged.where(~is_open).select(*keys, "quantity"), f"{root}/closed", batch_id)
     finally:
         merged.unpersist()
 
@@ -176,12 +180,24 @@ def start(
 
 
 def window_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current table: one row per window start and name with its total."""
-    return (
-        spark.read.parquet(f"{state_root}/deltas")
-        .groupBy("window_start", "product_name")
-        .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
+    """The current table: one row per window start and name with its total,
+    the newest of its closed total and its entry in the latest open
+    snapshot."""
+    keys = ["window_start", "product_name"]
+    batches = batch_state.committed_batches(spark, f"{state_root}/open_totals")
+    if not batches:
+        return spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
+    latest = batches[-1]
+    rows = spark.read.parquet(f"{state_root}/open_totals/batch_id={latest}").select(
+        *keys, "quantity", F.lit(latest).cast("bigint").alias("batch_id")
     )
+    if batch_state.exists(spark, f"{state_root}/closed"):
+        closed = spark.read.parquet(f"{state_root}/closed").where(F.col("batch_id") <= latest)
+        rows = rows.unionByName(closed.select(*keys, "quantity", F.col("batch_id").cast("bigint")))
+    # an open entry is never older than a closed one of the same key
+    order = F.struct(F.col("batch_id"), F.col("is_open"))
+    rows = rows.withColumn("is_open", F.col("batch_id") == F.lit(latest))
+    return rows.groupBy(*keys).agg(F.max_by("quantity", order).alias("quantity"))
 
 
 def late_total(spark: SparkSession, state_root: str):

@@ -227,3 +227,28 @@ def test_native_best_sellers_of_closed_windows(spark, tmp_path):
     q.stop()
     got = [tuple(r) for r in spark.table("native_best_test").collect()]
     assert got == [(1772409600000, "a", 2, 1)]
+
+
+def test_new_partition_adds_to_a_closed_window(spark, tmp_path):
+    import json
+
+    # made-up sales: partition 0 closes window 0, then partition 1 (seen for
+    # the first time, so never late) adds to that closed window
+    def batch(rows):
+        return spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, ts string").select(
+            "key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp")
+        )
+
+    root = str(tmp_path / "pw")
+    first = batch([
+        ("c", '{"product_name":"p","quantity":2}', 0, 1, "2026-03-02 00:00:01"),
+        ("c", '{"product_name":"q","quantity":7}', 0, 2, "2026-03-02 00:03:20"),
+    ])
+    second = batch([("c", '{"product_name":"p","quantity":3}', 1, 1, "2026-03-02 00:00:05")])
+    product_windows.process_batch(first, 0, root)
+    assert spark.read.parquet(f"{root}/closed/batch_id=0").count() == 1
+    product_windows.process_batch(second, 1, root)
+    totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, root).collect()}
+    assert totals == {(1772409600000, "p"): 5, (1772409780000, "q"): 7}
+    published = [json.loads(r["value"]) for r in spark.read.parquet(f"{root}/changelog/batch_id=1").collect()]
+    assert published == [{"product_name": "p", "quantity": 5}]
