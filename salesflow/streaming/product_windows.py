@@ -89,10 +89,14 @@ def _apply(
         .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
     )
     _write(deltas, root, "deltas", batch_id)
-    new_state = _partition_state(parsed, clocked, state)
-    _publish_changes(spark, root, batch_id, size_ms, new_state)
-    _write(new_state, root, "state", batch_id)
-    clocked.unpersist()
+    # one row per topic partition, read twice below
+    new_state = _partition_state(parsed, clocked, state).persist()
+    try:
+        _publish_changes(spark, root, batch_id, size_ms, new_state)
+        _write(new_state, root, "state", batch_id)
+    finally:
+        new_state.unpersist()
+        clocked.unpersist()
 
 
 def _partition_state(parsed: DataFrame, clocked: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -149,8 +153,11 @@ def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int
         # a partition without a clock yet can still add to any window
         closed_before = new_state.select(
             F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))
-        ).scalar()
-        is_open = closed_before.isNull() | (F.col("window_start") + F.lit(size_ms) > closed_before)
+        ).first()[0]
+        if closed_before is None:
+            is_open = F.lit(True)
+        else:
+            is_open = F.col("window_start") + F.lit(size_ms) > F.lit(closed_before)
         batch_state.write_snapshot(merged.where(is_open).select(*keys, "quantity"), f"{root}/open_totals", batch_id)
         batch_state.write_snapshot(merged.where(~is_open).select(*keys, "quantity"), f"{root}/closed", batch_id)
     finally:
