@@ -108,3 +108,17 @@ def test_salted_top_k_matches_a_plain_sort(spark):
         for i, (nq, n) in enumerate(items, start=1):
             want[(g, i)] = (n, -nq)
     assert got == want
+
+
+def test_wrapping_sum_independent_of_ansi_mode(spark):
+    values = [bf.LONG_MAX, bf.LONG_MAX, 5, bf.LONG_MIN, -3, bf.LONG_MAX]
+    df = spark.createDataFrame([(v,) for v in values], "q bigint")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append(df.agg(wrapping_sum(F.col("q"))).first()[0])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert results == [bf.wrap(sum(values))] * 2
