@@ -122,3 +122,38 @@ def test_wrapping_sum_independent_of_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert results == [bf.wrap(sum(values))] * 2
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(min_value=0, max_value=2),            # partition
+            st.integers(min_value=0, max_value=60),           # offset
+            st.integers(min_value=0, max_value=400_000),      # message time, ms
+            st.integers(min_value=1, max_value=4),            # quantity
+        ),
+        min_size=1,
+        max_size=60,
+        unique_by=lambda r: (r[0], r[1]),
+    ),
+    st.integers(min_value=0, max_value=4),
+)
+def test_stream_clock_matches_the_rule(spark, sales, bits):
+    from salesflow.operators.windows import with_stream_clock
+
+    # made-up valid sales in random offset order per partition
+    rows = [(p, o, t, "p", q) for p, o, t, q in sales]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, record_ms bigint, product_name string, quantity bigint")
+    got = {
+        (r["partition"], r["offset"]): (r["stream_time"], r["late"])
+        for r in with_stream_clock(df, bucket_bits=bits, materialize_rows=False).collect()
+    }
+    want = {}
+    for p in {s[0] for s in sales}:
+        clock = None
+        for _, o, t, _q in sorted((s for s in sales if s[0] == p), key=lambda s: s[1]):
+            late = clock is not None and t - t % 60000 + 60000 <= clock
+            want[(p, o)] = (clock, late)
+            clock = t if clock is None else max(clock, t)
+    assert got == want
