@@ -157,3 +157,41 @@ def test_stream_clock_matches_the_rule(spark, sales, bits):
             want[(p, o)] = (clock, late)
             clock = t if clock is None else max(clock, t)
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["k1", "k2", "k3"]),                       # key
+            st.integers(min_value=0, max_value=5),                     # message time, s
+            st.integers(min_value=0, max_value=1),                     # partition
+            st.integers(min_value=0, max_value=30),                    # offset
+            st.one_of(st.none(), st.sampled_from(["a", "b", " c"])),   # field 1
+            st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),  # field 2
+        ),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda r: (r[2], r[3]),
+    )
+)
+def test_latest_per_key_matches_the_rule(spark, writes):
+    import datetime as dt
+
+    from salesflow.operators.tables import latest_per_key
+
+    # made-up writes; the last non-null value of each field wins in write order
+    rows = [
+        (k, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=t), p, o, a, b)
+        for k, t, p, o, a, b in writes
+    ]
+    df = spark.createDataFrame(rows, "k string, record_ts timestamp, partition int, offset bigint, a string, b bigint")
+    got = {r["k"]: (r["a"], r["b"]) for r in latest_per_key(df, ["k"], ["a", "b"]).collect()}
+    want = {}
+    for k, t, p, o, a, b in sorted(writes, key=lambda w: (w[1], w[2], w[3])):
+        cur = want.setdefault(k, [None, None])
+        if a is not None:
+            cur[0] = a
+        if b is not None:
+            cur[1] = b
+    assert got == {k: tuple(v) for k, v in want.items()}
