@@ -12,17 +12,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, packing, pseudonyms, quality, simhash
+from salesflow.llm import divergence, language, nearest, packing, pieces, pseudonyms, quality, simhash, urls, warc
 from salesflow.llm.tables import held_out, read
 
 # Stands for the secret key that a deployment would pass.
 EXAMPLE_KEY = "example key"
 
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether to keep it."""
+    return divergence.judge_distribution(read(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document and whether it reaches the acceptance score."""
     docs = read(spark, data_dir, "documents")
@@ -63,3 +76,27 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.tokenise(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text that they spell."""
+    vocabulary = pieces.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return pieces.decode(pieces.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the words in it."""
+    return urls.judge_urls(read(spark, data_dir, "pages"), URL_RULES, tokenizer_file("word_bpe_49k.json"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archives written for this query."""
+    return warc.archive_pages(read(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth vector."""
+    vectors = nearest.scaled(read(spark, data_dir, "embeddings"))
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
