@@ -89,13 +89,19 @@ def _asked(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(list(words), pa.string())})
 
 
-def _texts(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    yield pa.RecordBatch.from_arrays([pa.array([block] * batch.num_rows, pa.int64()), *batch.columns], names=["block", "doc_id", "text"])
+def _packed(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch as one compressed row, which shuffles in half the space of its texts."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    yield pa.RecordBatch.from_pydict({"block": [block], "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
 
 def lattice_edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """word, stop, start, score and ids for every piece found in a word, and for
-    every character without a piece, which is spelt in bytes."""
+    """word, stop, start, score and id for every piece found in a word.
+
+    A character without a piece has an edge too; its id is the negative of its
+    code point, and ``spell`` turns it into the ids of its bytes."""
     pieces = words.sparkSession.createDataFrame(vocabulary.pieces, "piece string, id int, score double")
     size = F.length("word")
     spans = F.flatten(
@@ -108,36 +114,41 @@ def lattice_edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
     )
     found = words.select("word", F.inline(spans)).join(F.broadcast(pieces), "piece", "left")
-    source = F.when(F.col("piece") == LITERAL_MARK, SPACE).otherwise(F.col("piece"))
-    hexed = F.hex(F.encode(source, "UTF-8"))
-    spelt = F.transform(
-        F.sequence(F.lit(1), F.length(hexed), F.lit(2)),
-        lambda i: F.get(F.lit(vocabulary.byte_ids), F.conv(F.substring(hexed, i, F.lit(2)), 16, 10).cast("int")),
-    )
     return found.where(F.col("id").isNotNull() | (F.col("stop") - F.col("start") == 1)).select(
-        "word", "stop", "start", F.coalesce("score", F.lit(FALLBACK_SCORE)).alias("score"),
-        F.when(F.col("id").isNull(), spelt).otherwise(F.array("id")).alias("ids"),
+        "word",
+        "stop",
+        "start",
+        F.coalesce("score", F.lit(FALLBACK_SCORE)).cast("float").alias("score"),
+        F.coalesce("id", -F.ascii("piece")).alias("id"),
     )
 
 
+def spell(ids: list[int], vocabulary: Vocabulary) -> list[int]:
+    """ids with code points replaced by the ids of their bytes."""
+    if all(i >= 0 for i in ids):
+        return ids
+    text = lambda i: chr(-i).replace(LITERAL_MARK, SPACE).encode()
+    return [x for i in ids for x in ([i] if i >= 0 else [vocabulary.byte_ids[b] for b in text(i)])]
+
+
 def best_path(edges: Column) -> Column:
     """Ids along the best path through a word's edges, given sorted by stop and start.
 
     The fold's state has one entry for each position reached: best score, where
-    the last piece began, and its ids.  Of equal scores the longer piece wins."""
-    kind = "array<struct<score:double,start:int,ids:array<int>>>"
-    origin = F.array(F.struct(F.lit(0.0), F.lit(0), F.array().cast("array<int>"))).cast(kind)
+    the last piece began, and its id.  Of equal scores the longer piece wins."""
+    kind = "array<struct<score:double,start:int,id:int>>"
+    origin = F.array(F.struct(F.lit(0.0), F.lit(0), F.lit(0))).cast(kind)
 
     def step(best: Column, edge: Column) -> Column:
         score = F.get(best, edge.start).score + edge.score
-        entry = F.array(F.struct(score.alias("score"), edge.start.alias("start"), edge.ids.alias("ids")))
+        entry = F.array(F.struct(score.alias("score"), edge.start.alias("start"), edge.id.alias("id")))
         known = F.get(best, edge.stop).score
         return F.when(known.isNull() | (score > known), F.concat(F.slice(best, F.lit(1), edge.stop), entry)).otherwise(best)
 
     def back(best: Column) -> Column:
         start = F.struct((F.size(best) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
         walk = lambda s, _: F.when(s.at == 0, s).otherwise(
-            F.struct(F.get(best, s.at).start.alias("at"), F.concat(F.get(best, s.at).ids, s.ids).alias("ids"))
+            F.struct(F.get(best, s.at).start.alias("at"), F.concat(F.array(F.get(best, s.at).id), s.ids).alias("ids"))
         )
         return F.aggregate(best, start, walk, lambda s: s.ids)
 
@@ -147,7 +158,7 @@ def best_path(edges: Column) -> Column:
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """ids of every distinct word."""
     edges = lattice_edges(words.select("word").distinct(), vocabulary)
-    by_word = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("stop", "start", "score", "ids"))).alias("edges"))
+    by_word = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("stop", "start", "score", "id"))).alias("edges"))
     return by_word.select("word", best_path(F.col("edges")).alias("ids"))
 
 
@@ -160,18 +171,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded alike."""
     asked = _block_rows(docs, "block long, word string", _asked)
     answers = asked.join(encode_words(asked, vocabulary), "word")
-    texts = _block_rows(docs, "block long, doc_id long, text string", _texts)
+    packed = _block_rows(docs, "block long, docs binary", _packed)
 
     def assemble(block: pa.Table, known: pa.Table) -> pa.Table:
-        ids = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True))
-        found: list[pa.Array] = []
-        for batch in block.to_batches():
-            for _, part in text_slices(batch):
-                rows = [[i for w in words_of(t) for i in ids[w]] for t in part]
-                found.append(pa.array(rows, pa.list_(pa.int32())))
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.chunked_array(found, pa.list_(pa.int32()))})
-
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
+        words = zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)
+        ids = {word: spell(found, vocabulary) for word, found in words}
+        result = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})]
+        for stream in block["docs"].to_pylist():
+            for part, texts in (x for batch in pa.ipc.open_stream(stream) for x in text_slices(batch)):
+                rows = [[i for w in words_of(t) for i in ids[w]] for t in texts]
+                result.append(pa.table({"doc_id": part.column(0), "ids": pa.array(rows, pa.list_(pa.int32()))}))
+        return pa.concat_tables(result)
+
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
