@@ -27,6 +27,11 @@ JAVA_BLANK_REGEX = r"^[\t\n\x0B\f\r\x1C-\x1F\x20\u1680\u2000-\u2006\u2008-\u200A
 # Decimal integer text: optional minus sign, digits, nothing else.
 DECIMAL_INTEGER_REGEX = r"^-?[0-9]+\z"
 
+# Decimal number text as JSON writes it, also with a plus sign, leading zeros
+# or white space around it; not the hexadecimal, suffixed or named forms that
+# a cast to double takes.
+NUMBER_REGEX = r"^[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*\z"
+
 _NUMERIC_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
@@ -110,7 +115,7 @@ def is_json_number(v: Column | str, name: str) -> Column:
 def number(v: Column | str, name: str) -> Column:
     """A JSON number or a string holding a number, as double; else null."""
     t = raw_text(v, name)
-    return F.when(~t.isin("true", "false"), F.try_variant_get(_col(v), path(name), "double"))
+    return F.when(t.rlike(NUMBER_REGEX), F.try_variant_get(_col(v), path(name), "double"))
 
 
 def json_number(v: Column | str, name: str) -> Column:
@@ -123,7 +128,7 @@ def whole_number(v: Column | str, name: str, spark_type: str = "bigint") -> Colu
     t = raw_text(v, name)
     as_int = F.try_variant_get(_col(v), path(name), spark_type)
     as_double = F.try_variant_get(_col(v), path(name), "double")
-    return F.when(~t.isin("true", "false") & (as_int == as_double), as_int)
+    return F.when(t.rlike(NUMBER_REGEX) & (as_int == as_double), as_int)
 
 
 def json_whole_number(v: Column | str, name: str, spark_type: str = "bigint") -> Column:
@@ -138,7 +143,7 @@ def lenient_long(v: Column | str, name: str) -> Column:
     a number after trimming, true as 1, anything else (absent, null, false,
     containers, other text) as 0."""
     direct = F.try_variant_get(_col(v), path(name), "bigint")
-    via_double = F.try_variant_get(_col(v), path(name), "double").try_cast("bigint")
+    via_double = number(v, name).try_cast("bigint")
     return F.coalesce(direct, via_double, F.lit(0).cast("bigint"))
 
 

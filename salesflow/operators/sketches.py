@@ -27,8 +27,11 @@ KLL_K = 800
 
 
 def approx_distinct(df: DataFrame, group_cols: list, value_col: str, out_col: str) -> DataFrame:
-    """HLL estimate of distinct non-null ``value_col`` per group (0 when none)."""
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), HLL_LG_K)).cast("double")
+    """HLL estimate of distinct non-null ``value_col`` per group (0 when none).
+
+    The sketch ignores empty strings, so it is given a hash of each value."""
+    hashed = F.when(F.col(value_col).isNotNull(), F.xxhash64(value_col))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LG_K)).cast("double")
     return df.groupBy(*group_cols).agg(F.coalesce(est, F.lit(0.0)).alias(out_col))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Only read when a session starts: files of a checkpoint go once no frame uses it.
+STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the decoders depend on.
@@ -42,7 +47,7 @@ def get_session(app_name: str = "salesflow", master: str | None = None, **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**REQUIRED_CONF, **STARTUP_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
@@ -51,13 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below this folder, so
-    it must be on storage every executor can reach.  When the session leaves
-    it unset (local runs and tests), a folder under the system temporary
-    directory is chosen and recorded in the session.
+    it must be on storage every executor can reach.  A session with a local
+    master may leave it unset: a temporary folder is then made, recorded in the
+    session and removed when the process ends.  On a cluster an unset folder is
+    an error, since executors would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"salesflow-checkpoints-{uuid.uuid4().hex[:12]}")
+        master = spark.conf.get("spark.master", "")
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="salesflow-checkpoints-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

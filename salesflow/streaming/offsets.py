@@ -1,0 +1,54 @@
+"""Which messages a streaming job has processed, as offset ranges per partition.
+
+Landed files do not arrive in offset order, so the highest offset seen says
+nothing about the ones below it.  A job keeps ranges of consecutive processed
+offsets instead: a message is a redelivery only if a range holds it.  Ranges
+grow together as gaps fill, and only those that overlap a batch are compared
+with it, none when messages arrive in order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+RANGES_SCHEMA = "partition int, first_offset bigint, final_offset bigint"
+
+
+def unseen(batch: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """The batch without messages that an earlier batch processed."""
+    if ranges is None:
+        return batch
+    # one row per topic partition
+    span = batch.groupBy("partition").agg(F.min("offset").alias("__low"), F.max("offset").alias("__high"))
+    near = ranges.join(F.broadcast(span), "partition").where(
+        (F.col("final_offset") >= F.col("__low")) & (F.col("first_offset") <= F.col("__high"))
+    )
+    near = near.select(F.col("partition").alias("__p"), "first_offset", "final_offset")
+    inside = (F.col("partition") == F.col("__p")) & F.col("offset").between(F.col("first_offset"), F.col("final_offset"))
+    return batch.join(near, inside, "left_anti")
+
+
+def with_batch(ranges: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The ranges after a batch, with touching and overlapping ones merged."""
+    by_offset = Window.partitionBy("partition").orderBy("offset")
+    runs = (
+        batch.select("partition", "offset")
+        .distinct()
+        .withColumn("__run", F.col("offset") - F.row_number().over(by_offset))
+        .groupBy("partition", "__run")
+        .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("final_offset"))
+        .drop("__run")
+    )
+    if ranges is not None:
+        runs = runs.unionByName(ranges)
+    by_start = Window.partitionBy("partition").orderBy("first_offset", "final_offset")
+    reached = F.max("final_offset").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first_offset") <= reached + 1, 0).otherwise(1)
+    return (
+        runs.withColumn("__starts", starts)
+        .withColumn("__group", F.sum("__starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("partition", "__group")
+        .agg(F.min("first_offset").alias("first_offset"), F.max("final_offset").alias("final_offset"))
+        .select("partition", "first_offset", "final_offset")
+    )

@@ -14,7 +14,10 @@ Rejected records go to a quarantine folder and per-branch record counts to a
 metrics folder.  Every output is written per batch id with overwrite, and
 each branch records a commit marker per batch, so a retried batch skips
 branches that already finished (each branch resumes from its own progress)
-and never duplicates output.  Stopping the query stops all branches together;
+and never duplicates output.  Messages may arrive in any order: processed
+offsets are kept as ranges, and only a message inside one is skipped.  The
+product branch needs offset order and sets messages that come too late for it
+aside (``product/out_of_order``), where they are counted as rejected.  Stopping the query stops all branches together;
 starting again with the same folders resumes all of them.
 """
 
@@ -27,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.operators import branches, fanout
 from salesflow.operators.messages import distinct_messages, with_parsed_value
 from salesflow.session import configure
-from salesflow.streaming import product_windows
+from salesflow.streaming import offsets, product_windows
 from salesflow.streaming import state as batch_state
 
 BRANCH_NAMES = ["profile", "location", "country", "product"]
@@ -47,22 +50,12 @@ def _done(spark: SparkSession, root: str, branch: str, batch_id: int) -> bool:
     return _fs_exists(spark, f"{root}/_commits/{branch}/batch_id={batch_id}/_SUCCESS")
 
 
-def _progress(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """Highest processed offset per partition (a full snapshot) before a batch."""
-    return batch_state.latest_before(spark, f"{root}/progress", before)
-
-
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Run the four branches over one micro-batch."""
     spark = batch.sparkSession
     configure(spark)
-    seen = _progress(spark, root, batch_id)
-    fresh = batch
-    if seen is not None:
-        # one row per topic partition: bounded by the topic's partition count
-        fresh = batch.join(F.broadcast(seen), "partition", "left").where(
-            F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
-        ).drop("last_offset")
+    seen = batch_state.latest_before(spark, f"{root}/progress", batch_id)
+    fresh = offsets.unseen(batch, seen)
     # parsed once per batch; every branch below reads this frame
     parsed = branches.with_product_sale(with_parsed_value(distinct_messages(fresh))).persist()
     try:
@@ -89,14 +82,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             fanout.rejects_from_flags(bflags).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
             _metrics(bflags, root, batch_id)
             _mark(spark, root, "metrics", batch_id)
-        progress = fresh.groupBy("partition").agg(F.max("offset").alias("batch_offset"))
-        if seen is not None:
-            progress = progress.join(seen, "partition", "full_outer").select(
-                "partition", F.greatest("last_offset", "batch_offset").alias("last_offset")
-            )
-        else:
-            progress = progress.select("partition", F.col("batch_offset").alias("last_offset"))
-        batch_state.write_snapshot(progress, f"{root}/progress", batch_id)
+        batch_state.write_snapshot(offsets.with_batch(seen, parsed), f"{root}/progress", batch_id)
     finally:
         parsed.unpersist()
 
@@ -158,16 +144,18 @@ def start(messages: DataFrame, root: str, checkpoint: str, available_now: bool =
 
 def branch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-branch totals over all processed batches: messages in, accepted,
-    rejected and dropped late."""
+    rejected (for products also sales set aside as out of order) and dropped late."""
     metrics = spark.read.parquet(f"{root}/metrics").groupBy("branch").agg(
         F.sum("messages_in").alias("messages_in"), F.sum("valid").alias("valid")
     )
     late = product_windows.late_total(spark, f"{root}/product")
     late_col = F.when(F.col("branch") == "product", F.lit(late)).otherwise(F.lit(0)).cast("bigint")
+    aside = product_windows.out_of_order(spark, f"{root}/product").where("sale_valid").count()
+    aside_col = F.when(F.col("branch") == "product", F.lit(aside)).otherwise(F.lit(0)).cast("bigint")
     return metrics.select(
         "branch",
         "messages_in",
-        (F.col("valid") - late_col).alias("accepted"),
-        (F.col("messages_in") - F.col("valid")).alias("rejected"),
+        (F.col("valid") - late_col - aside_col).alias("accepted"),
+        (F.col("messages_in") - F.col("valid") + aside_col).alias("rejected"),
         late_col.alias("late_dropped"),
     )

@@ -6,11 +6,15 @@ that clock itself: each micro-batch (``foreachBatch``) is processed with the
 batch operators in offset order, seeded with the state saved by earlier
 batches, one row per topic partition:
 
-* ``last_offset`` - the highest offset processed; a message at or below it is
-  a redelivery and is skipped;
+* ``last_offset`` - the highest offset processed;
 * ``stream_time`` - the largest message time of valid sales so far;
 * ``late_sales``  - how many valid sales it has dropped as late so far.
 
+Processed offsets are kept as ranges (``processed/batch_id=N``).  A message
+inside a range is a redelivery and is skipped.  Any other message at or below
+``last_offset`` came out of order: the clock has moved past its place, so it
+is set aside in ``out_of_order/batch_id=N`` for a later correction.
+
 Outputs are written per batch id with overwrite, so a retried batch replaces
 its own files and never double counts:
 
@@ -41,6 +45,7 @@ from salesflow.operators.messages import window_total_messages, with_parsed_valu
 from salesflow.operators.windows import WINDOW_MS, with_stream_clock
 from salesflow.session import configure, new_run_folder
 from salesflow.sources.tables import SALES_TOPIC, read_messages, stream_messages
+from salesflow.streaming import offsets
 from salesflow.streaming import state as batch_state
 
 
@@ -62,17 +67,24 @@ def process_batch(
     state = saved_state(spark, root, batch_id)
     if parsed is None:
         parsed = branches.with_product_sale(with_parsed_value(batch))
-    if state is not None:
-        # one row per topic partition: bounded by the topic's partition count
-        parsed = parsed.join(F.broadcast(state.select("partition", "last_offset")), "partition", "left").where(
-            F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
-        )
-    # read twice below (window deltas and partition state); scoped to the batch
-    parsed = parsed.select("partition", "offset", "record_ms", "product_name", "quantity", "sale_valid").persist()
+    processed = batch_state.latest_before(spark, f"{root}/processed", batch_id)
+    columns = ["partition", "offset", "record_ms", "product_name", "quantity", "sale_valid"]
+    # read several times below; scoped to the batch
+    fresh = offsets.unseen(parsed.select(*columns), processed).persist()
     try:
-        _apply(spark, parsed, state, batch_id, root, size_ms)
+        in_order = fresh
+        if state is not None:
+            # one row per topic partition: bounded by the topic's partition count
+            placed = fresh.join(F.broadcast(state.select("partition", "last_offset")), "partition", "left")
+            passed = F.coalesce(F.col("offset") <= F.col("last_offset"), F.lit(False))
+            in_order = placed.where(~passed).select(*columns)
+            aside = placed.where(passed).select(*columns).distinct()
+            if not aside.isEmpty():
+                _write(aside, root, "out_of_order", batch_id)
+        _apply(spark, in_order, state, batch_id, root, size_ms)
+        batch_state.write_snapshot(offsets.with_batch(processed, fresh), f"{root}/processed", batch_id)
     finally:
-        parsed.unpersist()
+        fresh.unpersist()
 
 
 def _apply(
@@ -92,8 +104,8 @@ def _apply(
     # one row per topic partition, read twice below
     new_state = _partition_state(parsed, clocked, state).persist()
     try:
-        _publish_changes(spark, root, batch_id, size_ms, new_state)
-        _write(new_state, root, "state", batch_id)
+        _publish_changes(spark, root, batch_id, size_ms, new_state, _closing_time(state))
+        batch_state.write_snapshot(new_state, f"{root}/state", batch_id)
     finally:
         new_state.unpersist()
         clocked.unpersist()
@@ -121,22 +133,34 @@ def _partition_state(parsed: DataFrame, clocked: DataFrame, state: DataFrame | N
     )
 
 
-def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int, new_state: DataFrame) -> None:
+def _closing_time(state: DataFrame | None) -> int | None:
+    """Windows that end at or before this time are closed; none while a known
+    partition has no clock, since it can still add to any window."""
+    if state is None:
+        return None
+    return state.select(F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))).first()[0]
+
+
+def _publish_changes(
+    spark: SparkSession, root: str, batch_id: int, size_ms: int, new_state: DataFrame, closed_until: int | None
+) -> None:
     """Write the new total of every window and name this batch changed, and
     the totals of windows still open.
 
     A window is closed once every known partition's clock has passed its end:
     any later sale for it is late everywhere, so its total is final; it moves
-    from the open snapshot to the closed table.  A change for a window missing
-    from the snapshot (for example from a partition seen for the first time)
-    takes its earlier total from the closed table."""
+    from the open snapshot to the closed table.  Only a partition seen for the
+    first time can change a window that earlier batches closed
+    (``closed_until``); its earlier total then comes from the closed table,
+    which other batches do not read."""
     keys = ["window_start", "product_name"]
     delta = spark.read.parquet(f"{root}/deltas/batch_id={batch_id}").withColumnRenamed("quantity", "delta")
     prev = batch_state.latest_before(spark, f"{root}/open_totals", batch_id)
     if prev is None:
         prev = spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
-    missing = delta.select(*keys).join(prev.select(*keys), keys, "left_anti")
-    if batch_state.exists(spark, f"{root}/closed") and not missing.isEmpty():
+    reopened = F.lit(False) if closed_until is None else F.col("window_start") + F.lit(size_ms) <= F.lit(closed_until)
+    missing = delta.where(reopened).select(*keys).join(prev.select(*keys), keys, "left_anti")
+    if closed_until is not None and not missing.isEmpty() and batch_state.exists(spark, f"{root}/closed"):
         closed = spark.read.parquet(f"{root}/closed").where(F.col("batch_id") < batch_id)
         recovered = (
             closed.join(missing, keys, "left_semi")
@@ -150,16 +174,13 @@ def _publish_changes(spark: SparkSession, root: str, batch_id: int, size_ms: int
     try:
         changed = merged.where(F.col("delta").isNotNull()).select(*keys, "quantity")
         _write(window_total_messages(changed), root, "changelog", batch_id)
-        # a partition without a clock yet can still add to any window
-        closed_before = new_state.select(
-            F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))
-        ).first()[0]
+        closed_before = _closing_time(new_state)
         if closed_before is None:
             is_open = F.lit(True)
         else:
             is_open = F.col("window_start") + F.lit(size_ms) > F.lit(closed_before)
         batch_state.write_snapshot(merged.where(is_open).select(*keys, "quantity"), f"{root}/open_totals", batch_id)
-        batch_state.write_snapshot(merged.where(~is_open).select(*keys, "quantity"), f"{root}/closed", batch_id)
+        _write(merged.where(~is_open).select(*keys, "quantity"), root, "closed", batch_id)
     finally:
         merged.unpersist()
 
@@ -215,6 +236,14 @@ def late_total(spark: SparkSession, state_root: str):
     return latest.select(F.coalesce(F.sum("late_sales"), F.lit(0))).scalar()
 
 
+def out_of_order(spark: SparkSession, state_root: str) -> DataFrame:
+    """Messages set aside because the clock had passed their offset."""
+    if batch_state.exists(spark, f"{state_root}/out_of_order"):
+        return spark.read.parquet(f"{state_root}/out_of_order")
+    schema = "partition int, offset bigint, record_ms bigint, product_name string, quantity bigint, sale_valid boolean"
+    return spark.createDataFrame([], schema)
+
+
 def changelog(spark: SparkSession, state_root: str) -> DataFrame:
     """Every published update: key, value and the batch that emitted it."""
     return spark.read.parquet(f"{state_root}/changelog")

@@ -3,7 +3,8 @@
 State is written as ``<root>/<kind>/batch_id=N`` with overwrite, one full
 snapshot per batch, so a batch reads exactly one earlier folder (the latest
 before it) however long the stream has run, and a retried batch rewrites
-only its own folder.
+only its own folder.  Snapshots that this process wrote are removed once two
+newer ones exist, so their number stays constant.
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Snapshots written by this process and still there, by folder.
+_written: dict[str, list[int]] = {}
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,4 +51,11 @@ def latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 
 
 def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the full snapshot after a batch; a retry of the batch needs the one before it."""
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    written = _written.setdefault(folder, [])
+    if batch_id not in written:
+        written.append(batch_id)
+    while len(written) > 2:
+        hpath, fs = _fs(df.sparkSession, f"{folder}/batch_id={written.pop(0)}")
+        fs.delete(hpath, True)
