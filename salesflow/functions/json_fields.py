@@ -45,8 +45,13 @@ def path(name: str) -> str:
 
 
 def parse_json_value(value: Column | str) -> Column:
-    """Parse message text into a variant; null when the text is not JSON."""
-    return F.try_parse_json(_col(value))
+    """Parse message text into a variant; null when the text is not JSON.
+
+    The parser stops at the end of the first value.  Read as the only item of
+    an array, a value with other text behind it is not JSON or not alone."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit("]")))
+    alone = lambda v: F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+    return F.get(F.transform(F.array(wrapped), alone), F.lit(0))
 
 
 def is_json_object(value: Column | str, parsed: Column | str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import floor_to
 from salesflow.operators import branches
 from salesflow.operators.messages import derive_once, distinct_messages, with_parsed_value
-from salesflow.operators.joins import join_small
 from salesflow.session import materialize
 
 HOUR_MS = 3_600_000
@@ -90,35 +89,13 @@ def country_text_variants(counted: DataFrame) -> DataFrame:
     )
 
 
-def sample_per_country(counted: DataFrame, k: int = 5, seed: int = 17, oversample: float = 10.0) -> DataFrame:
+def sample_per_country(counted: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     """A uniform random sample of ``min(k, n)`` counted messages per country.
 
     Each message gets a uniform key from a seeded hash of its id; the sample
-    is the k smallest keys per country, which is a uniform sample without
-    replacement.  To avoid ranking a whole hot country, only keys below a
-    per-country threshold (expected ``k * oversample`` survivors) are ranked;
-    countries that would come up short (vanishingly rare) are ranked in full.
-    The counted rows are read several times, so they are written once first.
-    """
-    counted = materialize(counted)
-    keyed = counted.withColumn(
-        "__u", (F.pmod(F.xxhash64(F.lit(seed), "partition", "offset"), F.lit(1 << 53)) / F.lit(float(1 << 53)))
+    is the k smallest keys per country.  Spark applies the limit in every map
+    task first, so at most k rows per country and task are shuffled."""
+    place = F.row_number().over(
+        Window.partitionBy("country").orderBy(F.xxhash64(F.lit(seed), "partition", "offset"), "partition", "offset")
     )
-    sizes = counted.groupBy("country").agg(F.count(F.lit(1)).alias("__n"))
-    thresholds = sizes.select(
-        "country", "__n", F.least(F.lit(1.0), F.lit(k * oversample) / F.col("__n")).alias("__t")
-    )
-    thresholds = materialize(thresholds)
-    cut = join_small(keyed, thresholds, "country").where(F.col("__u") < F.col("__t"))
-    short = (
-        cut.groupBy("country", "__n").agg(F.count(F.lit(1)).alias("__kept"))
-        .where(F.col("__kept") < F.least(F.col("__n"), F.lit(k)))
-        .select("country")
-    )
-    missing = thresholds.join(cut.select("country").distinct(), "country", "left_anti").where(F.col("__n") > 0)
-    redo_countries = short.unionByName(missing.select("country")).distinct()
-    redo_countries = materialize(redo_countries)
-    full = join_small(keyed, redo_countries, "country", "left_semi")
-    candidates = join_small(cut, redo_countries, "country", "left_anti").select(*keyed.columns).unionByName(full)
-    w = Window.partitionBy("country").orderBy("__u", "partition", "offset")
-    return candidates.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r", "__u")
+    return counted.withColumn("__r", place).where(F.col("__r") <= k).drop("__r")

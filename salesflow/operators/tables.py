@@ -93,7 +93,7 @@ def sales_raw_rows(msgs: DataFrame) -> DataFrame:
 def sales_raw_upsert(msgs: DataFrame) -> DataFrame:
     """The sales_raw table: one row per order id, later messages updating
     earlier ones column by column."""
-    return latest_per_key(sales_raw_rows(msgs), ["order_id"], SALES_RAW_COLUMNS).select(
+    return latest_per_key(sales_raw_rows(msgs).repartition("order_id"), ["order_id"], SALES_RAW_COLUMNS).select(
         "order_id", *SALES_RAW_COLUMNS
     )
 

@@ -94,14 +94,13 @@ def country_sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five random counted messages per country text."""
     from salesflow.operators import countries
 
-    from salesflow.operators.joins import join_small
     from salesflow.session import materialize
 
     msgs = _sales(spark, data_dir)
     sample = materialize(countries.sample_per_country(countries.counted_messages(msgs)))
     # raw values are fetched for the sampled ids only, without parsing again
     values = msgs.select("partition", "offset", "value")
-    joined = join_small(values, sample, ["partition", "offset"])
+    joined = values.join(sample, ["partition", "offset"])
     return joined.select("country", "partition", "offset", "value").distinct()
 
 

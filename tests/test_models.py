@@ -7,6 +7,10 @@ from collections import defaultdict
 
 import brute_force as bf
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from salesflow.operators import models
 
 from salesflow.plans import report_queries as r
 from salesflow.plans import table_queries as tq
@@ -50,55 +54,43 @@ def test_spend_segments(spark, data_dir):
     assert means == sorted(means)
 
 
-def test_demand_forecast(spark, data_dir):
-    sales = bf.valid_sales(bf.messages(data_dir))
-    hourly = defaultdict(float)
-    for s in sales:
-        hourly[(s["record_ms"] // 3_600_000 * 3_600_000, s["product_name"])] += s["quantity"]
-    end = max(h for h, _ in hourly)
-    start = end - 23 * 3_600_000
-    series = defaultdict(lambda: np.zeros(24))
-    for (h, p), u in hourly.items():
-        if h >= start:
-            series[p][(h - start) // 3_600_000] = u
-    got = defaultdict(dict)
-    for x in r.product_demand_forecast(spark, data_dir).collect():
-        got[x["product_name"]][x["horizon"]] = (bf.ms(x["hour_start"]), x["forecast_units"])
-    assert set(got) == set(series)
-    t = np.arange(24.0)
-    for p, y in series.items():
-        slope, intercept = np.polyfit(t, y, 1)
-        for hzn in (1, 2, 3):
-            when, value = got[p][hzn]
-            assert when == end + hzn * 3_600_000
-            want = max(0.0, intercept + slope * (23 + hzn))
-            assert math.isclose(value, want, rel_tol=1e-6, abs_tol=1e-6)
-
-
-def test_rate_anomalies(spark, data_dir):
-    msgs = bf.messages(data_dir)
-    per = defaultdict(int)
-    for m in msgs:
-        c = bf.country(m["obj"])
-        if c is not None:
-            per[(c, m["record_ms"] // 60000)] += 1
-    minutes = [mi for _, mi in per]
-    first, last = min(minutes), max(minutes)
-    daily = last - first + 1 >= 2 * 1440
-    slot_of = (lambda mi: (mi // 60) % 24) if daily else (lambda mi: 0)
-    span = defaultdict(int)
-    for mi in range(first, last + 1):
-        span[slot_of(mi)] += 1
-    by_key = defaultdict(list)
-    for (c, mi), n in per.items():
-        by_key[(c, slot_of(mi))].append((mi, n))
-    want = set()
-    for (c, slot), items in by_key.items():
-        counts = [n for _, n in items]
-        mean = sum(counts) / span[slot]
-        std = math.sqrt(max(sum(n * n for n in counts) / span[slot] - mean * mean, 0.0))
-        for mi, n in items:
-            if std > 0 and abs((n - mean) / std) >= 4.0 and n >= 3:
-                want.add((c, mi * 60000))
-    got = {(x["country"], bf.ms(x["minute_start"])) for x in r.sales_rate_anomalies(spark, data_dir).collect()}
-    assert got == want
+HOUR = 3_600_000
+START = 1_772_409_600_000 // HOUR * HOUR
+
+
+def test_forecast_resists_an_absurd_quantity_and_follows_the_day(spark):
+    # made up for the test: three days, 6 sales an hour by day and 1 by night
+    day = lambda h: 6 if 8 <= h % 24 < 20 else 1
+    first = START // HOUR
+    rows = [("mug", (first + h) * HOUR + i, 2) for h in range(72) for i in range(day(first + h))]
+    held_out = [2 * day(first + 72 + n) for n in range(12)]
+    rows.append(("mug", START + 5, 9 * 10**18))
+    rows.append(("rare", START + 7, 3))
+    sales = spark.createDataFrame(rows, "product_name string, record_ms bigint, quantity bigint")
+    got = {(x.product_name, x.horizon): x.forecast_units for x in models.demand_forecast(sales, horizon=12).collect()}
+    assert len(got) == 24
+    forecast = [got["mug", n + 1] for n in range(12)]
+    mean = sum(2 * day(h) for h in range(24)) / 24
+    error = lambda values: sum(abs(a - b) for a, b in zip(values, held_out, strict=True))
+    assert max(forecast) < 20
+    assert error(forecast) < 0.7 * error([mean] * 12)
+
+
+def test_forecast_covers_every_product(spark, data_dir):
+    products = {s["product_name"] for s in bf.valid_sales(bf.messages(data_dir))}
+    rows = r.product_demand_forecast(spark, data_dir).collect()
+    assert {x.product_name for x in rows} == products and len(rows) == 3 * len(products)
+    assert all(math.isfinite(x.forecast_units) and x.forecast_units >= 0 for x in rows)
+
+
+@pytest.mark.parametrize("span", [2879, 2881])
+def test_outage_and_spike_are_found_whatever_the_span(spark, span):
+    # made up for the test: 12 messages a minute, a silent stretch and a burst
+    silent, burst = range(1000, 1005), 2000
+    minutes = spark.range(span).where(~F.col("id").isin(*silent))
+    counts = minutes.withColumn("n", F.when(F.col("id") == burst, 60).otherwise(12))
+    busy = counts.select(F.lit("Chile").alias("country"), (START + F.col("id") * 60_000).alias("record_ms"), F.explode(F.sequence(F.lit(1), "n")))
+    quiet = spark.range(0, span, 400).select(F.lit("Fiji").alias("country"), (START + F.col("id") * 60_000).alias("record_ms"))
+    found = models.rate_anomalies(busy.drop("col").unionByName(quiet)).collect()
+    flagged = {(x.country, (bf.ms(x.minute_start) - START) // 60_000, x.direction) for x in found}
+    assert flagged == {("Chile", m, "drop") for m in silent} | {("Chile", burst, "spike")}
