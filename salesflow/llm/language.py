@@ -27,7 +27,7 @@ SAMPLE_DOCS = 1_500
 ROUNDS = 2
 UNDETERMINED = "und"
 WORD_START = "▁"
-MAX_PIECE = 10
+MAX_PIECE = 8
 # A longer run of letters is scored in parts of this length.
 MAX_WORD = 48
 # Expected uses added to each piece, so that none is impossible.
@@ -70,13 +70,14 @@ class Lattice:
 
     def edges(self, words: list[str]) -> np.ndarray:
         """Piece index of every substring, (words, end - 1, length - 1), for words of one length."""
-        n, find, none = len(words[0]), self.index.get, self.none
-        spans = [(max(0, end - size), end, size) for end in range(1, n + 1) for size in range(1, MAX_PIECE + 1)]
+        n, find = len(words[0]), self.index.get
+        spans = [(end - size, end, size) for end in range(1, n + 1) for size in range(1, min(end, MAX_PIECE) + 1)]
         # A letter without a piece of its own uses place 0.
-        found = [
-            (find(w[a:b], 0 if size == 1 else none) if size <= b else none) for w in words for a, b, size in spans
-        ]
-        return np.array(found).reshape(len(words), n, MAX_PIECE)
+        missing = [0 if size == 1 else self.none for _, _, size in spans]
+        found = [find(w[a:b], other) for w in words for (a, b, _), other in zip(spans, missing, strict=True)]
+        edges = np.full((len(words), n, MAX_PIECE), self.none)
+        edges[:, [b - 1 for _, b, _ in spans], [size - 1 for _, _, size in spans]] = np.reshape(found, (len(words), -1))
+        return edges
 
     def forward(self, edges: np.ndarray) -> np.ndarray:
         """(words, positions, languages): probability of each word's beginning."""
