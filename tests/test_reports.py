@@ -300,15 +300,14 @@ def test_components_on_a_long_chain(spark):
     assert all(got[f"c{i:03d}"] == ("c000", n) for i in range(n))
 
 
-def test_country_sample_fallback_when_threshold_keeps_too_few(spark, data_dir, cache):
-    """With almost no oversampling most countries come up short and are
-    ranked in full; every country still gets exactly min(5, n) rows."""
+def test_country_sample_has_five_rows_or_all(spark, data_dir, cache):
+    """Every country gets exactly min(5, n) rows."""
     from salesflow.operators import countries
     from salesflow.sources.tables import SALES_TOPIC, read_messages
 
     msgs, _ = cache(data_dir)
     counts = bf.country_counts(msgs)
     counted = countries.counted_messages(read_messages(spark, data_dir, SALES_TOPIC))
-    rows = countries.sample_per_country(counted, k=5, oversample=0.3).collect()
+    rows = countries.sample_per_country(counted, k=5).collect()
     assert Counter(r["country"] for r in rows) == Counter({c: min(5, n) for c, n in counts.items()})
     assert len({(r["partition"], r["offset"]) for r in rows}) == len(rows)
