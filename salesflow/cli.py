@@ -4,6 +4,7 @@
     python -m salesflow run stream_queries.product_window_stream --data /landed --out /out/windows
     python -m salesflow processor --source /landed/sales --root /out/processor --checkpoint /ckpt/processor
     python -m salesflow processor --kafka broker:9092 --topic sales-raw --root ... --checkpoint ...
+    python -m salesflow sinks --data /landed --root /out/tables --checkpoint /ckpt/tables --max-files 50
 
 With spark-submit, pass this file as the application and the same arguments.
 """
@@ -32,6 +33,14 @@ def main(argv: list[str] | None = None) -> None:
     proc.add_argument("--root", required=True, help="output folder of the branches")
     proc.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     proc.add_argument("--continuous", action="store_true", help="keep running instead of draining what is there")
+    proc.add_argument("--max-files", type=int, help="landed files taken by one micro-batch at most")
+    proc.add_argument("--max-offsets", type=int, help="topic messages taken by one micro-batch at most")
+    sinks = sub.add_parser("sinks", help="fill the five stored tables from their landed topics")
+    sinks.add_argument("--data", required=True, help="folder holding <topic>.parquet")
+    sinks.add_argument("--root", required=True, help="output folder of the tables")
+    sinks.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    sinks.add_argument("--max-files", type=int, help="landed files taken by one micro-batch at most")
+    sinks.add_argument("--continuous", action="store_true", help="keep running instead of draining what is there")
     args = parser.parse_args(argv)
 
     if args.command == "queries":
@@ -44,12 +53,15 @@ def main(argv: list[str] | None = None) -> None:
         fn(spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
         return
     from salesflow.sources.tables import kafka_messages, stream_messages
-    from salesflow.streaming import pipeline
+    from salesflow.streaming import pipeline, upserts
 
+    if args.command == "sinks":
+        upserts.run_all(spark, args.data, args.root, args.checkpoint, not args.continuous, args.max_files)
+        return
     if args.kafka:
-        messages = kafka_messages(spark, args.kafka, args.topic)
+        messages = kafka_messages(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
     elif args.source:
-        messages = stream_messages(spark, args.source)
+        messages = stream_messages(spark, args.source, args.max_files)
     else:
         parser.error("processor needs --source or --kafka")
     query = pipeline.start(messages, args.root, args.checkpoint, available_now=not args.continuous)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Characters Java's String.isBlank treats as white space: Unicode space
 # separators except the no-break spaces (U+00A0, U+2007, U+202F), the line and
@@ -82,17 +83,33 @@ def kind(v: Column | str, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
-def raw_text(v: Column | str, name: str) -> Column:
-    """Strings unchanged; numbers, booleans and containers as compact JSON text."""
+def _variant_text(v: Column | str, name: str) -> Column:
     return F.try_variant_get(_col(v), path(name), "string")
 
 
+def raw_text(v: Column | str, name: str, value: Column | str = "value") -> Column:
+    """Strings unchanged, numbers and booleans as they stand in the message,
+    containers as compact JSON text.
+
+    A variant keeps neither the zeros of 7.0 nor the order of an object's
+    fields, so fractions and containers are read from the message text.  Other
+    fields cost one look at their first character."""
+    t = _variant_text(v, name)
+    sent = F.from_json(_col(value), StructType([StructField(name, StringType())]))[name]
+    is_kind = lambda names: t.rlike(r"^[-0-9\[{]") & kind(v, name).rlike(f"^({names})")
+    return (
+        F.when(is_kind("DECIMAL|DOUBLE|FLOAT"), sent)
+        .when(is_kind("OBJECT|ARRAY"), F.get_json_object(sent, "$"))
+        .otherwise(t)
+    )
+
+
 def is_container(v: Column | str, name: str) -> Column:
     """True when the field is a JSON array or object.
 
     The type is only inspected when the text could be a container, so the
     common scalar case costs one string check."""
-    t = raw_text(v, name)
+    t = _variant_text(v, name)
     maybe = t.startswith("{") | t.startswith("[")
     return F.when(maybe, kind(v, name).rlike(r"^(OBJECT|ARRAY)")).otherwise(F.lit(False))
 
@@ -100,8 +117,7 @@ def is_container(v: Column | str, name: str) -> Column:
 def scalar_text(v: Column | str, name: str) -> Column:
     """Text of a string, number or boolean field; null for containers, JSON
     null or absence."""
-    t = raw_text(v, name)
-    return F.when(~is_container(v, name), t)
+    return F.when(~is_container(v, name), raw_text(v, name))
 
 
 def is_json_string(v: Column | str, name: str) -> Column:
@@ -110,7 +126,7 @@ def is_json_string(v: Column | str, name: str) -> Column:
 
 def string_only(v: Column | str, name: str) -> Column:
     """The field when it is a JSON string; null for every other type."""
-    return F.when(is_json_string(v, name), raw_text(v, name))
+    return F.when(is_json_string(v, name), _variant_text(v, name))
 
 
 def is_json_number(v: Column | str, name: str) -> Column:
@@ -119,7 +135,7 @@ def is_json_number(v: Column | str, name: str) -> Column:
 
 def number(v: Column | str, name: str) -> Column:
     """A JSON number or a string holding a number, as double; else null."""
-    t = raw_text(v, name)
+    t = _variant_text(v, name)
     return F.when(t.rlike(NUMBER_REGEX), F.try_variant_get(_col(v), path(name), "double"))
 
 
@@ -130,7 +146,7 @@ def json_number(v: Column | str, name: str) -> Column:
 
 def whole_number(v: Column | str, name: str, spark_type: str = "bigint") -> Column:
     """A whole JSON number in range of ``spark_type``, or a string holding one."""
-    t = raw_text(v, name)
+    t = _variant_text(v, name)
     as_int = F.try_variant_get(_col(v), path(name), spark_type)
     as_double = F.try_variant_get(_col(v), path(name), "double")
     return F.when(t.rlike(NUMBER_REGEX) & (as_int == as_double), as_int)

@@ -10,6 +10,8 @@ deduplication, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,38 @@ def write_order() -> Column:
     return F.struct(*[F.col(c) for c in WRITE_ORDER])
 
 
-def latest_per_key(rows: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, each value column's latest non-null value in write order."""
+def latest_per_key(
+    rows: DataFrame, key_cols: list[str], value_cols: list[str], smallest_cols: Iterable[str] = ()
+) -> DataFrame:
+    """Per key, each value column's latest non-null value in write order, and
+    the smallest value of each of ``smallest_cols``."""
     order = write_order()
     return rows.groupBy(*key_cols).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in value_cols]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in value_cols],
+        *[F.min(c).alias(c) for c in smallest_cols],
+    )
+
+
+def deciding_writes(
+    rows: DataFrame, key_cols: list[str], value_cols: list[str], smallest_cols: Iterable[str] = ()
+) -> DataFrame:
+    """The writes that still decide a value, each with those values only.
+
+    ``latest_per_key`` gives the same table for them as for all rows, also after
+    more rows are added, whatever their write order."""
+    order = write_order()
+    write = lambda c: F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))
+    kept = rows.groupBy(*key_cols).agg(
+        F.max(order).alias("__last"),
+        *[F.max(write(c)).alias(c) for c in value_cols],
+        *[F.min(c).alias(c) for c in smallest_cols],
+    )
+    orders = F.array_distinct(F.array_compact(F.array("__last", *[F.col(f"{c}.order") for c in value_cols])))
+    return kept.withColumn("__order", F.explode(orders)).select(
+        *[F.col(f"__order.{c}") for c in WRITE_ORDER],
+        *key_cols,
+        *[F.when(F.col(f"{c}.order") == F.col("__order"), F.col(f"{c}.value")).alias(c) for c in value_cols],
+        *smallest_cols,
     )
 
 

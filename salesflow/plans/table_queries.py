@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import messages, tables
-from salesflow.session import configure
+from salesflow.session import configure, new_run_folder
 from salesflow.sources.tables import (
     COUNT_TOPIC,
     LOCATION_TOPIC,
@@ -42,6 +42,39 @@ def customer_profile_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.customer_profile_upsert(msgs, read_table(spark, data_dir, "profile_store"))
 
 
+def profile_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profiles after merging the profile topic in three batches, the first of them twice.
+
+    The batches are dealt by a hash, so each holds messages older than some of
+    the batch before; the result equals a single merge."""
+    from pyspark.sql import functions as F
+
+    from salesflow.streaming import upserts
+
+    msgs = _topic(spark, data_dir, PROFILE_TOPIC)
+    batch = F.pmod(F.xxhash64("partition", "offset"), F.lit(3))
+    root = new_run_folder(spark, "profile-merge")
+    for batch_id in (0, 1, 2, 0):
+        upserts.process_batch(msgs.where(batch == batch_id), batch_id, upserts.CUSTOMER_PROFILE, root, merge_every=2)
+    return upserts.current(spark, upserts.CUSTOMER_PROFILE, root, read_table(spark, data_dir, "profile_store"))
+
+
+def table_sinks_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five stored tables filled by their streaming jobs: what each took in, rejected and holds."""
+    from salesflow.streaming import upserts
+
+    configure(spark)
+    root = new_run_folder(spark, "table-sinks")
+    upserts.run_all(spark, data_dir, f"{root}/tables", f"{root}/checkpoints")
+    profiles = read_table(spark, data_dir, "profile_store")
+    report = None
+    for table in upserts.ALL_TABLES:
+        stored = profiles if table is upserts.CUSTOMER_PROFILE else None
+        row = upserts.sink_totals(_topic(spark, data_dir, table.topic), table, f"{root}/tables/{table.name}", stored)
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
 def geo_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo table: one row per point id."""
     return tables.geo_upsert(_topic(spark, data_dir, LOCATION_TOPIC))

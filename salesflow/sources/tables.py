@@ -66,6 +66,15 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     return as_messages(reader.parquet(folder))
 
 
+def stream_topic(spark: SparkSession, data_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic as a streaming DataFrame."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, topic).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # a pattern, since a streaming source takes a single file only as a match of one
+    return as_messages(reader.parquet(table_path(data_dir, topic)[:-1] + "[t]"))
+
+
 def kafka_messages(
     spark: SparkSession,
     bootstrap_servers: str,

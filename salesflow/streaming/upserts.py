@@ -1,14 +1,17 @@
-"""Key tables filled from topics by streaming jobs.
-
-Each micro-batch appends its usable rows (typed values plus their write
-order) to ``rows/batch_id=N`` and its unusable messages to
-``quarantine/batch_id=N``, both with overwrite, so a retried batch replaces
-its own files.  The table is the latest-per-key view over all rows (merged
-onto a stored table when one is given): the last write per key wins field by
-field, null fields leave the stored value alone, and replaying a batch (or
-landing a message twice) changes nothing, because the merge is idempotent.
-The Spark checkpoint keeps the source progress, so a stopped job resumes
-where it ended.
+"""Stored tables filled from topics by streaming jobs.
+
+Each micro-batch writes its usable rows (typed values plus their write order)
+to ``rows/batch_id=N`` and its unusable messages to ``quarantine/batch_id=N``,
+both with overwrite, so a retried batch replaces its own files.  The table is
+the latest value per key and field over these rows, merged onto a stored table
+when one is given.  Null fields leave the stored value alone, and replaying a
+batch or landing a message twice changes nothing.
+
+Every ``merge_every`` batches the writes that still decide a value are put
+together in ``merged/batch_id=N``.  Reading the table then takes the newest of
+these and the rows of later batches; rows of earlier batches can be deleted.
+The Spark checkpoint keeps the source progress, so a stopped job resumes where
+it ended.
 """
 
 from __future__ import annotations
@@ -21,8 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators import tables
+from salesflow.operators.branches import message_uuid
 from salesflow.schemas import PROFILE_VALUE_FIELDS
 from salesflow.session import configure
+from salesflow.sources.tables import COUNT_TOPIC, LOCATION_TOPIC, PROFILE_TOPIC, SALES_TOPIC, WINDOW_TOPIC, stream_topic
+from salesflow.streaming.state import committed_batches
+
+MERGE_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -30,18 +38,27 @@ class KeyTable:
     """How one topic fills one key table."""
 
     name: str
+    topic: str
     key_cols: list[str]
     value_cols: list[str]
     rows: Callable[[DataFrame], DataFrame]
     rejects: Callable[[DataFrame], DataFrame]
+    # set when a key is first stored, and kept
+    stored_once: tuple[str, ...] = ()
 
 
-def _profile_rows(msgs: DataFrame) -> DataFrame:
-    return tables.profile_updates(msgs)
+def _geo_rows(msgs: DataFrame) -> DataFrame:
+    return tables.location_rows(msgs).withColumn("received_at", F.current_timestamp())
 
 
-def _geo_rows(msgs: DataFrame) -> DataFrame:
-    return tables.location_rows(msgs).select(*tables.WRITE_ORDER, "id", "latitude", "longitude")
+def _count_rows(msgs: DataFrame) -> DataFrame:
+    """Every count message is a new row of the history, under an id of its own."""
+    return tables.count_updates(msgs).select(
+        *tables.WRITE_ORDER,
+        message_uuid("count", "partition", "offset").alias("id"),
+        F.col("key").alias("country"),
+        "customer_count",
+    )
 
 
 def _window_rows(msgs: DataFrame) -> DataFrame:
@@ -51,34 +68,91 @@ def _window_rows(msgs: DataFrame) -> DataFrame:
     ).drop("value")
 
 
-SALES_RAW = KeyTable("sales_raw", ["order_id"], tables.SALES_RAW_COLUMNS, tables.sales_raw_rows, tables.sales_raw_rejects)
+SALES_RAW = KeyTable(
+    "sales_raw", SALES_TOPIC, ["order_id"], tables.SALES_RAW_COLUMNS, tables.sales_raw_rows, tables.sales_raw_rejects
+)
 CUSTOMER_PROFILE = KeyTable(
-    "customer_profile", ["customer_id"], PROFILE_VALUE_FIELDS, _profile_rows, tables.profile_rejects
+    "customer_profile", PROFILE_TOPIC, ["customer_id"], PROFILE_VALUE_FIELDS, tables.profile_updates, tables.profile_rejects
+)
+GEO = KeyTable("geo", LOCATION_TOPIC, ["id"], ["latitude", "longitude"], _geo_rows, tables.geo_rejects, ("received_at",))
+COUNT_HISTORY = KeyTable(
+    "customer_counts_by_country", COUNT_TOPIC, ["id"], ["country", "customer_count"], _count_rows, tables.count_rejects
 )
-GEO = KeyTable("geo", ["id"], ["latitude", "longitude"], _geo_rows, tables.geo_rejects)
 TOP_PRODUCT = KeyTable(
-    "top_product_per_window", ["window_start", "product_name"], ["quantity"], _window_rows, tables.window_rejects
+    "top_product_per_window",
+    WINDOW_TOPIC,
+    ["window_start", "product_name"],
+    ["quantity"],
+    _window_rows,
+    tables.window_rejects,
 )
+ALL_TABLES = [SALES_RAW, CUSTOMER_PROFILE, GEO, COUNT_HISTORY, TOP_PRODUCT]
 
 
-def process_batch(batch: DataFrame, batch_id: int, table: KeyTable, root: str) -> None:
-    configure(batch.sparkSession)
+def process_batch(batch: DataFrame, batch_id: int, table: KeyTable, root: str, merge_every: int = MERGE_EVERY) -> None:
+    spark = configure(batch.sparkSession)
     table.rows(batch).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
     table.rejects(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-
-
-def start(messages: DataFrame, table: KeyTable, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    if (batch_id + 1) % merge_every == 0:
+        writes = _writes(spark, root, before=batch_id)
+        deciding = tables.deciding_writes(writes, table.key_cols, table.value_cols, table.stored_once)
+        deciding.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
+
+
+def _writes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest merged writes (of a batch before ``before``) and the rows of later batches."""
+    merged = [b for b in committed_batches(spark, f"{root}/merged") if before is None or b < before]
+    rows = spark.read.parquet(f"{root}/rows")
+    if not merged:
+        return rows.drop("batch_id")
+    later = rows.where(F.col("batch_id") > merged[-1]).drop("batch_id")
+    return later.unionByName(spark.read.parquet(f"{root}/merged/batch_id={merged[-1]}"))
+
+
+def start(
+    messages: DataFrame,
+    table: KeyTable,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
+) -> StreamingQuery:
     """Start filling ``table`` from a streaming topic frame."""
-    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table, root)).option(
+    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table, root, merge_every)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def run_all(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Fill all five tables from their landed topics until they are drained or one fails.
+
+    Each table has its own folder below ``root`` and ``checkpoint``; the same
+    folders resume it.  A failure stops all five."""
+    running: list[StreamingQuery] = []
+    try:
+        for table in ALL_TABLES:
+            messages = stream_topic(spark, data_dir, table.topic, max_files_per_trigger)
+            running.append(start(messages, table, f"{root}/{table.name}", f"{checkpoint}/{table.name}", available_now))
+        # waits a second for each in turn; a failed one raises its error here
+        while not all([query.awaitTermination(1) for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+
+
 def current(spark: SparkSession, table: KeyTable, root: str, stored: DataFrame | None = None) -> DataFrame:
     """The table as of the last processed batch."""
-    merged = tables.latest_per_key(spark.read.parquet(f"{root}/rows"), table.key_cols, table.value_cols)
+    merged = tables.latest_per_key(_writes(spark, root), table.key_cols, table.value_cols, table.stored_once)
     if stored is not None:
         merged = tables.merge_into(stored, merged, table.key_cols, table.value_cols)
     return merged
@@ -86,3 +160,20 @@ def current(spark: SparkSession, table: KeyTable, root: str, stored: DataFrame |
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
+
+
+def sink_totals(messages: DataFrame, table: KeyTable, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """One row on a table filled from ``messages``: distinct messages in, those
+    without a value, accepted and rejected ones, and the table's rows."""
+    spark = messages.sparkSession
+    distinct_ids = lambda df: df.select("partition", "offset").distinct().select(F.count(F.lit(1))).scalar()
+    ids = messages.select("partition", "offset", F.col("value").isNull().alias("empty")).distinct()
+    read = ids.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if("empty").alias("empty"))).scalar()
+    return spark.range(1).select(F.lit(table.name).alias("table_name"), read.alias("read")).select(
+        "table_name",
+        F.col("read.n").alias("messages_in"),
+        F.col("read.empty").alias("null_values"),
+        distinct_ids(spark.read.parquet(f"{root}/rows")).alias("accepted"),
+        distinct_ids(quarantine(spark, root).where(F.col("value").isNotNull())).alias("rejected"),
+        current(spark, table, root, stored).select(F.count(F.lit(1))).scalar().alias("table_rows"),
+    )

@@ -155,7 +155,7 @@ def present(obj, f) -> bool:
 def compact(x) -> str:
     if isinstance(x, str):
         return x
-    return json.dumps(x, separators=(",", ":"), ensure_ascii=False, sort_keys=True, default=str)
+    return json.dumps(x, separators=(",", ":"), ensure_ascii=False, default=str)
 
 
 # --- per-message verdicts ------------------------------------------------------

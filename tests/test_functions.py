@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from salesflow.functions import json_fields as jf
 from salesflow.functions.numeric import wrapping_sum
 from salesflow.operators import branches
 from salesflow.operators.messages import with_parsed_value
@@ -45,6 +46,10 @@ CASES = [
     (_value(country=""), True, True, "", 2),
     (_value(country={"a": 1}), True, True, "", 2),
     (_value(country=7), True, True, "7", 2),
+    (_value(country=7.0), True, True, "7.0", 2),
+    (_value(country=0.5), True, True, "0.5", 2),
+    (_value(country="7.0"), True, True, "7.0", 2),
+    ('{"country":"first","country":7.0}', False, False, "7.0", None),
     (_value(email=DROP), False, True, "NATION_1", 2),
     (_value(latitude=None), True, False, "NATION_1", 2),
     (_value(latitude=999), True, True, "NATION_1", 2),
@@ -84,6 +89,15 @@ def test_branch_edge_cases(spark):
         assert got[i] == tuple(want), value
 
 
+def test_container_text_keeps_its_order(spark):
+    # made-up message: fields out of alphabetical order, spaces and a repeated field
+    value = '{"email": {"a": 1}, "email": {"z": 1, "a": [2, 3.0]}, "city": [1, "b"]}'
+    df = spark.createDataFrame([("k", value, 0, 0)], "key string, value string, partition int, offset bigint")
+    parsed = with_parsed_value(df.withColumn("timestamp", F.current_timestamp()))
+    got = parsed.select(jf.raw_text("v", "email"), jf.raw_text("v", "city"), jf.scalar_text("v", "city")).first()
+    assert tuple(got) == ('{"z":1,"a":[2,3.0]}', '[1,"b"]', None)
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(min_value=bf.LONG_MIN, max_value=bf.LONG_MAX), min_size=1, max_size=40))
 def test_wrapping_sum(spark, values):
