@@ -16,6 +16,8 @@ Rules used across the project:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -87,21 +89,25 @@ def _variant_text(v: Column | str, name: str) -> Column:
     return F.try_variant_get(_col(v), path(name), "string")
 
 
-def raw_text(v: Column | str, name: str, value: Column | str = "value") -> Column:
-    """Strings unchanged, numbers and booleans as they stand in the message,
-    containers as compact JSON text.
+def _text_as_sent(v: Column | str, name: str, value: Column | str, container: Callable[[Column], Column]) -> Column:
+    """Text of a field, with ``container`` applied to the text of an array or object.
 
     A variant keeps neither the zeros of 7.0 nor the order of an object's
     fields, so fractions and containers are read from the message text.  Other
     fields cost one look at their first character."""
     t = _variant_text(v, name)
     sent = F.from_json(_col(value), StructType([StructField(name, StringType())]))[name]
-    is_kind = lambda names: t.rlike(r"^[-0-9\[{]") & kind(v, name).rlike(f"^({names})")
-    return (
-        F.when(is_kind("DECIMAL|DOUBLE|FLOAT"), sent)
-        .when(is_kind("OBJECT|ARRAY"), F.get_json_object(sent, "$"))
-        .otherwise(t)
-    )
+    # from "-" to ":" lie the digits
+    special = t.between("-", ":") | t.startswith("{") | t.startswith("[")
+    exact = F.when(kind(v, name).rlike("^(DECIMAL|DOUBLE|FLOAT)"), sent)
+    exact = exact.when(kind(v, name).rlike("^(OBJECT|ARRAY)"), container(sent)).otherwise(t)
+    return F.when(special, exact).otherwise(t)
+
+
+def raw_text(v: Column | str, name: str, value: Column | str = "value") -> Column:
+    """Strings unchanged, numbers and booleans as they stand in the message,
+    containers as compact JSON text."""
+    return _text_as_sent(v, name, value, lambda sent: F.get_json_object(sent, "$"))
 
 
 def is_container(v: Column | str, name: str) -> Column:
@@ -114,10 +120,10 @@ def is_container(v: Column | str, name: str) -> Column:
     return F.when(maybe, kind(v, name).rlike(r"^(OBJECT|ARRAY)")).otherwise(F.lit(False))
 
 
-def scalar_text(v: Column | str, name: str) -> Column:
+def scalar_text(v: Column | str, name: str, value: Column | str = "value") -> Column:
     """Text of a string, number or boolean field; null for containers, JSON
     null or absence."""
-    return F.when(~is_container(v, name), raw_text(v, name))
+    return _text_as_sent(v, name, value, lambda _: F.lit(None).cast("string"))
 
 
 def is_json_string(v: Column | str, name: str) -> Column:
