@@ -1,11 +1,15 @@
 """Documents whose characters and words are distributed unlike their language's.
 
-Every document gets two histograms: characters by class, and the most common
-function words of some languages.  A reference for each language is the
-summed histogram of its documents that pass the basic rules.  A document's
-distance from a language is the larger of the two Jensen-Shannon distances,
-and it is judged by the nearest language.  Short texts have noisy histograms,
-so each comparison needs a minimum length.
+Every document gets two histograms: characters by class, and words, with a
+class for each of the most common function words of some languages and one for
+all other words.  A reference for each language comes from its documents that
+pass the basic rules.  Jensen-Shannon distances tell how far a document is from
+a language, and it is judged by the nearest one.
+
+Words are compared twice: class by class, and by the share of common words
+alone, which tells more in a short text.  Chance moves a histogram of n words by
+about 1 / sqrt(n), so word distances are multiplied by sqrt(n) before they meet
+their limits, and the limits come from each language's own documents.
 
 Everything is built from Spark's own expressions.  Texts are read once and
 never shuffled; only the histograms are stored and summed.
@@ -23,11 +27,17 @@ SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Fewer characters or common words than this are not compared.
+# Fewer characters than this are not compared.
 MIN_CHARACTERS = 400
-MIN_COMMON_WORDS = 20
 MAX_CHARACTER_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.9
+# From this length on, style and topic move a word histogram more than chance.
+STEADY_WORDS = 1000
+# A scaled word distance may exceed the upper quartile of its language's own
+# documents by this many times the range between their quartiles.
+QUARTILE_RANGES = 2
+# Scaled distances (class by class, common words) that chance alone can reach; no limit is
+# lower, even if a language has few documents or mostly copies of one.
+CHANCE_DISTANCES = (3.0, 1.5)
 
 # Letters a to z are the first class; these patterns match the others.
 OTHER_CLASSES = {
@@ -134,13 +144,12 @@ def shares(histogram: Column) -> Column:
 def jensen_shannon(p: Column, reference: list[float]) -> Column:
     """Jensen-Shannon distance (0 to 1) of an array of shares from fixed ones."""
 
-    def term(x: Column, q: float) -> Column:
-        if q <= 0:
-            return x
-        return F.when(x > 0, x * F.log2(2 * x / (x + q)) + q * F.log2(2 * q / (x + q))).otherwise(q)
+    def term(x: Column, q: Column) -> Column:
+        both = x * F.log2(2 * x / (x + q)) + q * F.log2(2 * q / (x + q))
+        return F.when(q <= 0, x).when(x > 0, both).otherwise(q)
 
-    total = sum((term(F.get(p, F.lit(i)), q) for i, q in enumerate(reference)), F.lit(0.0))
-    return F.sqrt(F.greatest(F.lit(0.0), total / 2))
+    terms = F.zip_with(p, F.array(*map(F.lit, reference)), term)
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
 def fails_base() -> Column:
@@ -148,52 +157,80 @@ def fails_base() -> Column:
 
 
 def references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Shares of character classes and common words per language.
-
-    They come from the documents that pass the basic rules.  The share of a
-    character class is its median over them, which odd documents don't move;
-    that of a word is its part of all common words."""
-    usable = counts.where(~fails_base() & F.col("lang").isNotNull()).withColumn("classes", shares(F.col("characters")))
-    medians = (F.percentile_approx(F.get("classes", F.lit(i)), 0.5) for i in range(1 + len(OTHER_CLASSES)))
-    sums = (F.sum(F.get("common_words", F.lit(i))) for i in range(len(COMMON_WORDS)))
+    """Shares of character classes and word classes per language.
+
+    The share of a character class is its median over the documents, which odd
+    ones don't move; that of a word class is its part of all words."""
+    medians = (F.percentile_approx(F.get("characters", F.lit(i)), 0.5) for i in range(1 + len(OTHER_CLASSES)))
+    sums = (F.sum(F.get("word_classes", F.lit(i))) for i in range(len(COMMON_WORDS) + 1))
     # One short row for each language.
-    rows = usable.groupBy("lang").agg(F.array(*medians).alias("classes"), F.array(*sums).alias("words")).collect()
+    rows = counts.groupBy("lang").agg(F.array(*medians).alias("characters"), F.array(*sums).alias("words")).collect()
     part = lambda values: [x / max(sum(values), 1e-9) for x in values]
-    return {r.lang: (part(r.classes), part(r.words)) for r in rows}
+    return {r.lang: (part(r.characters), part(r.words)) for r in rows}
+
+
+def word_distances(reference: list[float]) -> tuple[Column, Column]:
+    """Distances from a language's word classes: class by class, and by the share of common words."""
+    other = F.get("words", F.lit(len(COMMON_WORDS)))
+    return (
+        jensen_shannon(F.col("words"), reference),
+        jensen_shannon(F.array(1 - other, other), [1 - reference[-1], reference[-1]]),
+    )
+
+
+def length_scale() -> Column:
+    return F.sqrt(F.least(F.col("n_words"), F.lit(STEADY_WORDS)))
+
+
+def word_limits(counts: DataFrame, known: dict[str, tuple[list[float], list[float]]]) -> dict[str, list[float]]:
+    """The largest scaled word distances that each language's own documents make usual."""
+    own = [F.lit(None).cast("double")] * len(CHANCE_DISTANCES)
+    for lang, (_, words) in known.items():
+        own = [F.when(F.col("lang") == lang, d).otherwise(o) for d, o in zip(word_distances(words), own, strict=True)]
+    quartiles = (F.percentile_approx(d * length_scale(), [0.25, 0.75]) for d in own)
+    rows = counts.groupBy("lang").agg(F.array(*quartiles).alias("quartiles")).collect()
+    limit = lambda low, high, chance: max(high + QUARTILE_RANGES * (high - low), chance)
+    return {r.lang: [limit(*q, chance) for q, chance in zip(r.quartiles, CHANCE_DISTANCES, strict=True)] for r in rows}
 
 
 def judge_distribution(docs: DataFrame) -> DataFrame:
     """Counts of every document with base_failed, its distances and kept.
 
     docs needs doc_id, text and lang; other columns are ignored.  lang only
-    serves to build the references.  kept is false if the basic rules fail, or
-    if the nearest language is farther than the limits.  A comparison that the
-    text is too short for, or for which no reference exists, rejects nothing.
-    Repeated rows are judged alike; an empty table gives an empty result."""
+    serves to build the references and limits.  kept is false if the basic
+    rules fail, or if the nearest language is farther than its limits.  A
+    comparison that the text is too short for, or for which no reference
+    exists, rejects nothing.  Repeated rows are judged alike; an empty table
+    gives an empty result."""
     counts = stored(text_counts(docs), "text-counts")
-    known = references(counts)
-    total = lambda name: F.aggregate(name, F.lit(0), lambda a, x: a + x)
-    nearest = F.lit(None).cast("struct<overall:double,characters:double,common_words:double>")
+    other = F.col("n_words") - F.aggregate("common_words", F.lit(0), lambda a, x: a + x)
+    counts = counts.withColumn("word_classes", F.concat("common_words", F.array(other)))
+    counts = counts.withColumns({"characters": shares(F.col("characters")), "words": shares(F.col("word_classes"))})
+    usable = counts.where(~fails_base() & F.col("lang").isNotNull())
+    known = references(usable)
+    nearest = F.lit(None).cast("struct<overall:double,characters:double,words:double>")
     if known:
-        options = F.array(
-            *(F.struct(jensen_shannon(F.col("classes"), c).alias("c"), jensen_shannon(F.col("words"), w).alias("w")) for c, w in known.values())
-        )
-        # A histogram with too few counts is not compared.
-        used = lambda d: F.struct(
-            F.when(F.col("word_chars") >= MIN_CHARACTERS, d.c).otherwise(0.0).alias("c"),
-            F.when(F.col("n_common") >= MIN_COMMON_WORDS, d.w).otherwise(0.0).alias("w"),
-        )
-        overall = lambda d: F.greatest(d.c / MAX_CHARACTER_DISTANCE, d.w / MAX_WORD_DISTANCE).alias("overall")
+        limits = word_limits(usable, known)
+
+        def distances(lang: str) -> Column:
+            characters, words = known[lang]
+            by_class, common = word_distances(words)
+            return F.struct(
+                F.when(F.col("word_chars") >= MIN_CHARACTERS, jensen_shannon(F.col("characters"), characters)).otherwise(0.0).alias("c"),
+                *(F.when(F.col("n_words") >= MIN_WORDS, d).otherwise(0.0).alias(n) for n, d in (("w", by_class), ("s", common))),
+                *(F.lit(x).alias(n) for n, x in zip(("most_w", "most_s"), limits[lang], strict=True)),
+            )
+
+        overall = lambda d: F.greatest(
+            d.c / MAX_CHARACTER_DISTANCE, d.w * length_scale() / d.most_w, d.s * length_scale() / d.most_s
+        ).alias("overall")
         nearest = F.array_min(
-            F.transform(F.transform(options, used), lambda d: F.struct(overall(d), d.c.alias("characters"), d.w.alias("common_words")))
+            F.transform(F.array(*map(distances, known)), lambda d: F.struct(overall(d), d.c.alias("characters"), d.w.alias("words")))
         )
-    counts = counts.withColumns(
-        {"classes": shares(F.col("characters")), "words": shares(F.col("common_words")), "n_common": total("common_words")}
-    )
     judged = counts.withColumn("nearest", nearest).withColumn("base_failed", fails_base())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("nearest.overall") <= 1, F.lit(True))).alias("kept"),
         F.col("nearest.characters").alias("character_distance"),
-        F.col("nearest.common_words").alias("word_distance"),
+        F.col("nearest.words").alias("word_distance"),
     )

@@ -117,6 +117,18 @@ def test_divergence_and_quality_tell_bad_documents(spark, corpus):
     assert np.mean(right) > 0.93
 
 
+def test_texts_without_common_words_are_rejected(corpus):
+    usual = F.filter(F.split("text", r"\s+"), lambda w: ~w.isin(divergence.COMMON_WORDS))
+    good = divergence.judge_distribution(corpus).where("kept and n_words > 150").select("doc_id").limit(40)
+    # Keyword lists made for the test: real texts without their common words, whole and cut short.
+    lists = corpus.join(good, "doc_id").withColumn("words", usual).select(
+        F.explode(F.array(F.array_join("words", " "), F.array_join(F.slice("words", 1, 75), " "))).alias("text")
+    )
+    made = lists.select((-1 - F.monotonically_increasing_id()).alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"))
+    judged = divergence.judge_distribution(corpus.select("doc_id", "text", "lang").union(made)).where("doc_id < 0 and not base_failed").collect()
+    assert len(judged) > 40 and np.mean([r.kept for r in judged]) < 0.1
+
+
 def test_quality_without_labels_is_even(spark, docs):
     model = quality.fit_quality(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
     assert {r.quality_score for r in quality.score_quality(docs, model).collect()} == {0.5}
