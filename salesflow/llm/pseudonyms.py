@@ -21,20 +21,47 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*+\.)++[A-Za-z]{2,}"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers end at their country's length; those of other countries as late as possible."""
+    known = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        end = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        known.append(rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{end}")
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed})[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d{{2}})(?:{'|'.join(known)}|{other})(?![A-Za-z0-9])"
+
+
+IBAN = _iban_pattern()
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
-ISO_DATE = r"(?<![\d/.-])\d{4}([-/.])\d{2}\1\d{2}(?![/-]?\d|\.\d)"
-DAY_FIRST_DATE = r"(?<![\d/.-])\d{2}([-/.])\d{2}\1\d{4}(?![/-]?\d|\.\d)"
+ISO_DATE = r"(?<![\d/.-])\d{4}(?:-\d{2}-|/\d{2}/|\.\d{2}\.)\d{2}(?![/-]?\d|\.\d)"
+YEAR_LAST_DATE = r"(?<![\d/.-])\d{2}(?:-\d{2}-|/\d{2}/|\.\d{2}\.)\d{4}(?![/-]?\d|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+CARD = r"(?<![\d-])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"
+LOCAL_PHONE = r"(?<![\d+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+# International numbers have 8 to 15 digits in groups of any length.  After the
+# eighth, a space ends the number if six digits stand before it or another value follows.
 PHONE = (
-    r"(?:(?<![\d+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\d{8,15}|\d{1,3}(?:[ .-]\(?\d{1,5}\)?){2,5})"
-    r"|(?<![\d+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\d-])"
+    r"(?<![\d+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\d(?:[ .-]?\(?\d\)?){7}"
+    rf"(?:(?:[.-]|(?<!\d{{6}}) (?!{'|'.join((IPV4, ISO_DATE, YEAR_LAST_DATE, SSN, CARD, LOCAL_PHONE))}))?\(?\d\)?){{0,7}})(?![\d-])"
+    rf"|{LOCAL_PHONE}"
 )
-CARD = r"(?<![\d-])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"
 
 # Dates from 1900-01-01 to 2099-12-31 are 73,049 = 17 * 4,297 days.
 FIRST_DAY = "1900-01-01"
 DAY_FACTORS = (17, 4297)
+# Enough repeats to find a day of the wanted part of the month.
+DAY_TRIES = 100
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -145,23 +172,44 @@ def _ip(key: str, found: Column) -> Column:
     return F.when(valid, _let(pair, text)).otherwise(found)
 
 
-def _date(key: str, found: Column, year_first: bool) -> Column:
-    separator = F.substring(found, 5 if year_first else 3, 1)
+def _permute_day(key: str, day: Column) -> Column:
+    """Permute days counted from FIRST_DAY, days after the 12th among themselves.
+
+    So a date that can only be month-first stays one, and no two dates are
+    written alike.  The permutation is repeated until it meets such a day."""
+    left, right = DAY_FACTORS
+    late = lambda x: F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), x.cast("int"))) > 12
+
+    def step(state: Column, _: Column) -> Column:
+        pair = permute_pair(key, "date", F.floor(state.day / right), state.day % right, F.lit(left), F.lit(right))
+        moved = _let(pair, lambda p: p.l * right + p.r)
+        found = _let(moved, lambda m: F.struct(m.alias("day"), (late(m) == late(day)).alias("done")))
+        return F.when(state.done, state).otherwise(found)
+
+    start = F.struct(day.alias("day"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DAY_TRIES)), start, step, lambda s: s.day)
+
+
+def _date(key: str, found: Column, order: tuple[str, str, str], otherwise: Column | None = None) -> Column:
+    """Replace a date written in this order; ``otherwise`` is the result if it is none."""
+    separator = F.substring(found, 5 if order[0] == "yyyy" else 3, 1)
     parts = F.split(found, "[-/.]")
-    iso = F.concat_ws("-", *((parts[i] for i in ((0, 1, 2) if year_first else (2, 1, 0)))))
+    iso = F.concat_ws("-", *(parts[order.index(x)] for x in ("yyyy", "MM", "dd")))
 
     def replaced(day: Column) -> Column:
-        left, right = DAY_FACTORS
-        pair = permute_pair(key, "date", F.floor(day / right), day % right, F.lit(left), F.lit(right))
-        moved = _let(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p.l * right + p.r).cast("int")))
-        pieces = ["yyyy", "MM", "dd"] if year_first else ["dd", "MM", "yyyy"]
-        text = _let(moved, lambda d: F.concat_ws("-", *(F.date_format(d, x) for x in pieces)))
-        valid = day.between(0, left * right - 1)
-        return F.when(valid, F.replace(text, F.lit("-"), separator)).otherwise(found)
+        moved = _let(_permute_day(key, day), lambda d: F.date_add(F.lit(FIRST_DAY).cast("date"), d.cast("int")))
+        text = _let(moved, lambda d: F.concat_ws("-", *(F.date_format(d, x) for x in order)))
+        valid = day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1)
+        return F.when(valid, F.replace(text, F.lit("-"), separator)).otherwise(found if otherwise is None else otherwise)
 
     return _let(F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long"), replaced)
 
 
+def _year_last_date(key: str, found: Column) -> Column:
+    """Day-first, or month-first if that is no calendar date."""
+    return _date(key, found, ("dd", "MM", "yyyy"), _date(key, found, ("MM", "dd", "yyyy")))
+
+
 def _remainder_97(text: Column) -> Column:
     """An account number's letters as numbers (A is 10), modulo 97."""
     values = F.transform(F.split(text, ""), lambda c: F.conv(c, 36, 10).cast("int"))
@@ -238,8 +286,8 @@ KINDS: list[tuple[str, Callable[[str, Column], Column]]] = [
     (EMAIL, _email),
     (IBAN, _iban),
     (IPV4, _ip),
-    (ISO_DATE, lambda key, found: _date(key, found, True)),
-    (DAY_FIRST_DATE, lambda key, found: _date(key, found, False)),
+    (ISO_DATE, lambda key, found: _date(key, found, ("yyyy", "MM", "dd"))),
+    (YEAR_LAST_DATE, _year_last_date),
     (SSN, _ssn),
     (PHONE, _phone),
     (CARD, _card),
@@ -252,11 +300,8 @@ def any_kind() -> str:
     Most places of a text can start no match: the middle of a word and any
     letter for kinds that start with a digit, plus sign or bracket.  A check
     in front of each part skips them."""
-    words, numbers, groups = [], [], 0
+    words, numbers = [], []
     for pattern, _ in KINDS:
-        if r"\1" in pattern:
-            groups += 1
-            pattern = pattern.replace(r"\1", rf"\{groups}")
         (words if pattern in (EMAIL, IBAN) else numbers).append(pattern)
     return rf"(?<![\w.%+-])(?:{'|'.join(words)})|(?=[0-9+(])(?:{'|'.join(numbers)})"
 

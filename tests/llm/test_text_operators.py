@@ -187,6 +187,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_pseudonyms_of_other_common_formats(spark):
+    # Made-up values, each followed by text that is not part of it.
+    values = [
+        "+44 7911 123456", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "12/31/1999", "31/12/1999", "1999-12-31",
+        "BE68539007547034", "BE68 5390 0754 7034", "AT611904300234573201", "ES9121000418450200051332",
+    ]
+    rows = [(i, f"{v}{after}") for i, v in enumerate(values) for after in ("", " 12/31/1999", " ABCD")]
+    rows += [(i, f"{v} 2024") for i, v in enumerate(values) if i not in (2, 3)]
+    got = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    new = {r.doc_id: r.text for r in got if len(r.text) == len(values[r.doc_id])}
+    assert all(new[i] != v and re.sub(r"\d", "9", new[i]) == re.sub(r"\d", "9", v) for i, v in enumerate(values))
+    assert {r.text[len(new[r.doc_id]) :] for r in got} == {"", " " + new[4], " ABCD", " 2024"}
+    assert all(r.text.startswith(new[r.doc_id]) for r in got)
+    month, day, year = new[4].split("/")
+    assert int(day) > 12 and new[5] == f"{day}/{month}/{year}" and new[6] == f"{year}-{month}-{day}"
+
+
 def test_digit_permutation_is_one_to_one(spark):
     moved = spark.range(1000).select(pseudonyms.permute_digits("k", "t", F.lpad(F.col("id").cast("string"), 3, "0")).alias("d"))
     assert {r.d for r in moved.collect()} == {f"{i:03}" for i in range(1000)}
