@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import divergence, language, nearest, packing, pieces, pseudonyms, quality, simhash, urls, warc
+from salesflow.llm import divergence, language, nearest, packing, pieces, pseudonyms, quality, simhash, token_counts, urls, warc
 from salesflow.llm.tables import held_out, read
 
 # Stands for the secret key that a deployment would pass.
@@ -100,3 +100,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth vector."""
     vectors = nearest.scaled(read(spark, data_dir, "embeddings"))
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    docs = read(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.count_tokens(sizes, tokenizer_file("byte_bpe_50k.json"), ["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
