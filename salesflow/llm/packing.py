@@ -14,56 +14,73 @@ place in the plan, so the pieces find their sequences in parallel.
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.tables import stored, text_slices, with_fields
+from salesflow.llm.tables import stored, text_slices
+from salesflow.llm.token_counts import PRE_TOKEN, TokenLengths, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 FIT_ROUNDS = 150
 
-# How byte-level BPE vocabularies of this family cut text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A pattern is a tuple of (piece length, copies).
 Pattern = tuple[tuple[int, int], ...]
 
 
-def read_ranks(ranks_file: str) -> bytes:
-    with open(ranks_file, "rb") as file:
-        return file.read()
+def byte_names() -> dict[str, int]:
+    """The characters that stand for the 256 bytes in byte-level vocabularies:
+    a printable Latin-1 byte its own, the others in order from U+0100."""
+    own = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    other = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+class Encoder:
+    """Token ids of a byte-level BPE tokenizer, as its own library gives them.
+
+    The ids come from a faster encoder over the same vocabulary, in which ids
+    follow the order of the merges.  Texts with characters that the two may
+    class differently go to the library itself."""
 
+    def __init__(self, tokenizer: str):
+        parts = json.loads(tokenizer)
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        names = byte_names()
+        ranks = {bytes(map(names.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in special}
+        self.fast = tiktoken.Encoding("fast", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens=special)
+        self.lengths = TokenLengths(tokenizer, {})
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE encoding from its rank file: base64 token and rank on each line."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    def ids(self, text: str) -> np.ndarray:
+        if self.lengths.is_assigned(text):
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        return np.array(self.lengths.encoder.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def tokenise(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenise(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut documents into pieces of at most ``limit`` tokens.
 
     Returns doc_id, piece (from 0), start (tokens before it), length and ids
     (little-endian unsigned 32-bit numbers).  Each document ends with id 0; a
     null text is an empty one.  Of a longer document every piece but the first
-    is full.  The rank file is read once, here, and travels with the task."""
-    ranks = read_ranks(ranks_file)
+    is full.  A special token written in a text is that token.  Repeated rows
+    are cut alike; an empty table gives an empty result.  The tokenizer is read
+    once, here, and travels with the task."""
+    tokenizer = read_tokenizer(tokenizer_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
+        encoder = Encoder(tokenizer)
         for batch in batches:
             for part, texts in text_slices(batch):
                 rows: list[tuple] = []
                 for doc_id, text in zip(part.column(0).to_pylist(), texts, strict=True):
-                    ids = encoder.encode_to_numpy((text or b"").decode("utf-8", "replace"), disallowed_special=())
+                    ids = encoder.ids((text or b"").decode("utf-8", "replace"))
                     ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                     first = (len(ids) - 1) % limit + 1
                     for piece, stop in enumerate(range(first, len(ids) + 1, limit)):
@@ -140,9 +157,14 @@ def _best_fit(rest: np.ndarray, limit: int) -> list[tuple[Pattern, int]]:
 
 
 def plan_sequences(histogram: np.ndarray, limit: int) -> list[tuple[Pattern, int]]:
-    """Patterns and repeats that use every piece of the histogram once."""
+    """Patterns and repeats that use every piece of the histogram once.
+
+    Where exact patterns use up the short pieces that long ones would need
+    beside them, best fit over the whole histogram takes fewer sequences; the
+    shorter plan is returned."""
     rest = histogram.astype(np.int64).copy()
     rest[0] = 0
+    simple = _best_fit(rest.copy(), limit)
     plan: list[tuple[Pattern, int]] = []
     patterns = exact_patterns(np.flatnonzero(rest), limit)
     if len(patterns):
@@ -155,7 +177,8 @@ def plan_sequences(histogram: np.ndarray, limit: int) -> list[tuple[Pattern, int
             if count > 0:
                 rest[lengths] -= count * copies
                 plan.append((tuple(zip(lengths.tolist(), copies.tolist(), strict=True)), count))
-    return plan + _best_fit(rest, limit)
+    plan += _best_fit(rest, limit)
+    return min(plan, simple, key=lambda groups: sum(count for _, count in groups))
 
 
 def _slots(plan: list[tuple[Pattern, int]], limit: int) -> np.ndarray:
@@ -172,27 +195,36 @@ def _slots(plan: list[tuple[Pattern, int]], limit: int) -> np.ndarray:
     return table[np.lexsort((table[:, 1], table[:, 0]))]
 
 
-def _numbered(pieces: DataFrame, limit: int) -> DataFrame:
-    """pieces with the task that made them and their number among its pieces of that length."""
-    names = pieces.columns
-    schema = with_fields(pieces.schema, {"task": "integer", "number": "long"})
-    where = names.index("length")
+def _number(limit: int) -> Callable[[Column], Column]:
+    """A function that numbers a task's pieces of each length, from 0."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(limit + 1, np.int64)
         for batch in batches:
-            lengths = batch.column(where).to_numpy()
+            lengths = batch.to_numpy(zero_copy_only=False)
             order = np.argsort(lengths, kind="stable")
-            run_starts = np.searchsorted(lengths[order], lengths[order], "left")
-            number = np.empty(len(lengths), np.int64)
-            number[order] = np.arange(len(lengths)) - run_starts + seen[lengths[order]]
+            starts = np.searchsorted(lengths[order], lengths[order], "left")
+            numbers = np.empty(len(lengths), np.int64)
+            numbers[order] = np.arange(len(lengths)) - starts + seen[lengths[order]]
             seen += np.bincount(lengths, minlength=limit + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(number)],
-                names=[*names, "task", "number"],
-            )
+            yield pa.array(numbers)
+
+    return F.arrow_udf(number, "long").asNondeterministic()
+
 
-    return pieces.mapInArrow(run, schema)
+def _place(slots: np.ndarray) -> Callable[[Column, Column], Column]:
+    """A function from a piece's length and number to its sequence and offset."""
+    length, first, copies, sequence, offset = slots.T
+    starts = (length << 48) + first
+
+    def place(size: pa.Array, number: pa.Array) -> pa.Array:
+        size, number = size.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(starts, (size << 48) + number, "right") - 1
+        along = number - first[at]
+        places = [sequence[at] + along // copies[at], offset[at] + along % copies[at] * size]
+        return pa.StructArray.from_arrays(list(map(pa.array, places)), names=["sequence_id", "offset"])
+
+    return F.arrow_udf(place, "sequence_id long, offset long")
 
 
 def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -200,10 +232,12 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
 
     pieces needs length (1 to limit, long); its other columns are carried
     along, except sequence_id and offset, which are replaced, and task and
-    number, which are reserved.  Repeated rows get a place each.  Without
-    pieces the result is empty."""
+    number, which are reserved.  Only lengths and numbers pass through Python.
+    Repeated rows get a place each.  Without pieces the result is empty."""
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "task", "number")]
-    numbered = stored(_numbered(pieces.select(*columns), limit), "pieces")
+    numbered = stored(
+        pieces.select(*columns, F.spark_partition_id().alias("task"), _number(limit)(F.col("length")).alias("number")), "pieces"
+    )
     by_task = numbered.groupBy("length", "task").count()
     # One row for each task at most in a length's window.
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -211,26 +245,10 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = np.zeros(limit + 1, np.int64)
     for length, count in firsts.groupBy("length").agg(F.sum("count")).collect():
         histogram[length] = count
-    slots = _slots(plan_sequences(histogram, limit), limit)
-    ranked = numbered.join(firsts.select("length", "task", "first"), ["length", "task"]).select(
-        *columns, (F.col("first") + F.col("number")).alias("number")
-    )
-    schema = with_fields(pieces.select(*columns).schema, {"sequence_id": "long", "offset": "long"})
-    where = columns.index("length")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, first, copies, sequence, offset = slots.T
-        starts = (length << 48) + first
-        for batch in batches:
-            size, number = batch.column(where).to_numpy(), batch.column(len(columns)).to_numpy()
-            at = np.searchsorted(starts, (size << 48) + number, "right") - 1
-            along = number - first[at]
-            places = [sequence[at] + along // copies[at], offset[at] + along % copies[at] * size]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *map(pa.array, places)], names=[*columns, "sequence_id", "offset"]
-            )
-
-    return ranked.mapInArrow(run, schema)
+    place = _place(_slots(plan_sequences(histogram, limit), limit))
+    ranked = numbered.join(firsts.select("length", "task", "first"), ["length", "task"])
+    placed = ranked.select(*columns, place(F.col("length"), F.col("first") + F.col("number")).alias("place"))
+    return placed.select(*columns, "place.sequence_id", "place.offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = packing.tokenise(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.tokenise(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests)
 

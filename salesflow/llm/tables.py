@@ -13,6 +13,8 @@ from salesflow.session import new_run_folder
 
 # Rows of text turned into Python objects at a time inside a task.
 SLICE_ROWS = 256
+# Names the text beside kept columns; tables don't use such a name themselves.
+TEXT = "text to read in tasks"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,10 +24,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below the session's shared checkpoint folder and read
     it back, so later steps neither repeat the work nor depend on executors
-    that may be lost."""
-    path = new_run_folder(df.sparkSession, purpose)
+    that may be lost.  The folder goes when the session's process ends."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def held_out(id_column: str) -> Column:
@@ -60,13 +65,13 @@ def with_text_results(
     list of texts as UTF-8 bytes (None if null) and returns a sequence for each
     new column.  A new column replaces one of the same name."""
     keep = [c for c in (docs.columns if keep is None else keep) if c not in results]
-    kept = docs.select(F.col("text").alias("_text"), *keep)
+    kept = docs.select(F.col("text").alias(TEXT), *keep)
     schema = with_fields(docs.select(*keep).schema, results)
     types = [{"double": pa.float64(), "string": pa.string()}[kind] for kind in results.values()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "_text"):
+            for part, texts in text_slices(batch, TEXT):
                 new = [pa.array(x, t) for x, t in zip(compute(texts), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *new], names=[*keep, *results])
 

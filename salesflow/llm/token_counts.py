@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesflow.llm.tables import text_slices, with_fields
+from salesflow.llm.tables import TEXT, text_slices, with_fields
 
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -38,9 +38,6 @@ SAMPLE_DOCUMENTS = 4_000
 SAMPLE_TASKS = 8
 FREQUENT = 32_768
 
-# Stands for the text beside kept columns of any name.
-TEXT = "text to count"
-
 # Bounds of a worker's cache: entries in both tiers, and characters of an entry.
 CACHED = 400_000
 CACHED_LENGTH = 64

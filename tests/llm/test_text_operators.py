@@ -21,7 +21,7 @@ from salesflow.llm import boosting, divergence, language, nearest, packing, piec
 
 TEXTS = [
     None, "", " \t\n", "one", "one two three", "a b c d e f g " * 30, "a b c d e f g " * 30, "Zwölf Boxkämpfer\x85jagen ▁ Viktor 😀",
-    "x" * 5000, "the of and\nthe of and\n\n \nthe of and\n# * $ %", " ".join(f"w{i % 90}" for i in range(7000)),
+    "x" * 5000, "a<|endoftext|> b", "the of and\nthe of and\n\n \nthe of and\n# * $ %", " ".join(f"w{i % 90}" for i in range(7000)),
 ]
 ROWS = [(i, t, "en" if i % 2 else None, "clash") for i, t in enumerate(TEXTS)] + [(3, "one", "en", "clash"), (None, "no id", None, None)]
 
@@ -210,11 +210,10 @@ def test_digit_permutation_is_one_to_one(spark):
 
 
 def test_packed_sequences_hold_all_tokens(docs):
-    cut = packing.tokenise(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), 256)
+    cut = packing.tokenise(docs, queries.tokenizer_file("byte_bpe_50k.json"), 256)
     packed = packing.pack(cut, 256)
     rows = packed.collect()
     reference = tokenizers.Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     ids = lambda t: [*reference.encode(t or "", add_special_tokens=False).ids, 0]
     want = Counter((i, tuple(ids(t))) for i, t, _, _ in ROWS if i != 3)
     whole: dict = {}
@@ -244,8 +243,7 @@ def test_plan_uses_every_piece_once():
     assert (used == histogram).all()
     # pieces over half a sequence never share one
     least = max((histogram * np.arange(129)).sum() / 128, histogram[65:].sum())
-    # so many long pieces leave gaps that exact patterns cannot use
-    assert sum(count for _, count in plan) <= 1.03 * least + 1
+    assert sum(count for _, count in plan) <= 1.01 * least + 1
 
 
 def test_sentencepiece_round_trip_and_best_path(docs):
@@ -255,6 +253,20 @@ def test_sentencepiece_round_trip_and_best_path(docs):
     small = pieces.Vocabulary([("▁a", 1, -2.0), ("b", 2, -3.0), ("▁", 3, -2.5), ("ab", 4, -1.0), ("▁ab", 5, -4.0)], list(range(100, 356)))
     frame = docs.sparkSession.createDataFrame([(1, "ab"), (2, "b é")], "doc_id long, text string")
     assert dict(pieces.encode(frame, small).collect()) == {1: [3, 4], 2: [3, 2, 3, 100 + 0xC3, 100 + 0xA9]}
+    assert pieces.encode(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_words_follow_the_best_path(spark):
+    vocabulary = pieces.load_vocabulary(queries.tokenizer_file("piece_bpe_32k.model"))
+    words = ["internationalization" * 50, "ab1" * 90, "q" * 500, "z" * 5000, "thequickbrownfox" * 9 + "漢字" * 40]
+    frame = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = dict(pieces.encode(frame, vocabulary).collect())
+    for i, word in enumerate(words):
+        whole = pieces.spell(pieces.long_path(pieces.SPACE + word, vocabulary), vocabulary)
+        score = {n: s for _, n, s in vocabulary.pieces}
+        total = lambda ids: sum(score.get(x, pieces.FALLBACK_SCORE / 3) for x in ids)
+        # Sums of 32-bit scores may tie differently; the path found is as good.
+        assert got[i] == whole or abs(total(got[i]) - total(whole)) < 1e-2
 
 
 def test_url_rules_and_words(spark):
@@ -300,3 +312,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in rows) == Counter((i, digest(h), *revisit(i, h)) for i, _, h in given)
     assert all(r.payload is None or hashlib.sha256(r.payload).hexdigest() == r.payload_digest for r in rows)
     assert warc.archive_pages(pages.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_all_segmentations_of_long_words_are_summed():
+    names = ["", "▁", "a", "b", "ab", "▁ab", "abababababab"]
+    model = language.LanguageModel(["x", "y"], names, np.array([[0.1, 0.2]] * len(names)) * np.arange(1, 8)[:, None] / 7)
+    lattice = language.Lattice(model.pieces, model.probability)
+    for word in ("▁abab", "▁" + "ab" * 15, "▁cab" + "ab" * 9):
+        whole = lattice.forward(lattice.edges([word]))[0, -1]
+        assert np.allclose(lattice.log_sum(word), np.log(whole))
+    scorer = language.Scorer(model)
+    assert np.isfinite(lattice.log_sum("▁" + "abc" * 2000)).all()
+    assert scorer(["½ ²".encode(), ("ab" * 400).encode()])[0] == ["und", "y"]
