@@ -22,7 +22,7 @@ Finding the links never compares all pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -30,18 +30,20 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from salesflow.llm.tables import stored, text_slices
-from salesflow.operators.graph import connected_components
+from salesflow.llm.components import components
+from salesflow.llm.tables import TEXT, stored, text_slices, with_fields
 
 HASH_SEED = 42
 BITS = 64
 SEGMENTS = 32
 # The lower bit of every two-bit segment.
 LOW_BITS = 0x5555555555555555
-# Bands beyond the allowed distance; three agreeing bands of seven make about
-# 700,000 cells for fingerprints that are unrelated.
-SPARE_BANDS = 3
+# Two unrelated fingerprints agree in a segment's count with this chance.
+SAME_COUNT = 3 / 8
+# Unrelated fingerprints in a cell, on average, that the grid is made fine enough for.
+STRANGERS = 4
 CROWDED_CELL = 64
 _HASH_BLOCK = 1 << 16
 
@@ -72,20 +74,20 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (signed 64-bit) of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, fingerprint (signed 64-bit) and the columns ``keep`` of every document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, TEXT):
                 prints = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"]
+                    [part.column(0), pa.array(prints.view(np.int64)), *part.columns[2:]], names=["doc_id", "fingerprint", *keep]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long"
-    )
+    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias(TEXT), *keep)
+    schema = with_fields(read.select("doc_id").schema, {"fingerprint": "long"})
+    return read.mapInArrow(run, StructType([*schema.fields, *read.schema.fields[2:]]))
 
 
 def segment_counts(bits: Column) -> Column:
@@ -104,7 +106,16 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def cell_masks(max_bits: int, spare_bands: int = SPARE_BANDS) -> list[int]:
+def spare_bands(n_fingerprints: int, max_bits: int) -> int:
+    """Bands beyond the allowed distance, all of which must agree in a cell: the
+    more fingerprints there are, the more bands, so that cells stay small."""
+    spare = 3
+    while n_fingerprints * SAME_COUNT ** (SEGMENTS * spare / (max_bits + spare)) > STRANGERS and spare < SEGMENTS - max_bits:
+        spare += 1
+    return spare
+
+
+def cell_masks(max_bits: int, spare_bands: int) -> list[int]:
     """Masks over packed segment counts: one per choice of bands that agree."""
     n_bands = max_bits + spare_bands
     bands = [0] * n_bands
@@ -153,7 +164,7 @@ def fingerprint_links(points: DataFrame, max_bits: int, crowded: int = CROWDED_C
         raise ValueError("max_bits must be even: crowded cells link through values half way between")
     if max_bits == 0:
         return points.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    cells = _cells(points, cell_masks(max_bits))
+    cells = _cells(points, cell_masks(max_bits, spare_bands(points.count(), max_bits)))
     full = stored(cells.groupBy("grid", "cell").count().where(F.col("count") > crowded).drop("count"), "crowded-cells")
     any_full = not full.isEmpty()
     sparse = cells.join(full, ["grid", "cell"], "left_anti") if any_full else cells
@@ -173,28 +184,19 @@ def fingerprint_links(points: DataFrame, max_bits: int, crowded: int = CROWDED_C
     return near.unionByName(_links_by_midpoint(dense, max_bits))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked.
 
-    docs needs doc_id (long) and text; other columns are ignored.  Returns
-    doc_id, fingerprint (signed 64-bit) and component_id, the smallest doc_id
-    reachable over links.  Repeated rows are returned as often as they occur;
+    docs needs doc_id (long) and text.  Returns doc_id, fingerprint (signed
+    64-bit), component_id, the smallest doc_id reachable over links, and the
+    columns ``keep``, named otherwise; others are ignored.  Repeated rows are returned as often as they occur;
     null or blank texts have fingerprint zero and are linked like any other;
     a null doc_id takes part but never names a group unless all its members
     are null.  An empty table gives an empty result."""
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    prints = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "points")
-    links = fingerprint_links(points.select("fingerprint"), max_bits)
-    edges = links.select(F.inline(F.array(
-        F.struct(F.col("a").alias("node"), F.col("a").alias("link")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("link")),
-    )))
-    groups = stored(connected_components(edges).select(F.col("node").alias("fingerprint"), F.col("component_id").alias("root")), "groups")
-    roots = (
-        points.join(groups, "fingerprint").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    )
-    grouped = groups.join(roots, "root").select("fingerprint", "component_id")
-    smallest = points.join(grouped, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return prints.join(smallest, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    roots = components(fingerprint_links(points.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
