@@ -27,8 +27,7 @@ SAMPLE_DOCS = 1_500
 ROUNDS = 2
 UNDETERMINED = "und"
 WORD_START = "▁"
-MAX_PIECE = 8
-# A longer run of letters is scored in parts of this length.
+# Longer words are summed one by one, with scaled numbers, and teach nothing.
 MAX_WORD = 48
 # Expected uses added to each piece, so that none is impossible.
 SMOOTHING = 0.1
@@ -37,8 +36,11 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: bytes | None) -> list[str]:
-    """Lower-cased runs of letters."""
-    return LETTERS.findall(text.decode("utf-8", "replace").lower()) if text else []
+    """Lower-cased runs of letters; signs such as ² and ½ are none."""
+    words = LETTERS.findall(text.decode("utf-8", "replace").lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    return [x for w in words for x in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
 def load_pieces(model_file: str) -> list[str]:
@@ -46,7 +48,7 @@ def load_pieces(model_file: str) -> list[str]:
     that starts a word kept; the first place is for letters it lacks."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    plain = {p for p in pieces if len(p) <= MAX_PIECE and LETTERS.fullmatch(p.removeprefix(WORD_START) or "a")}
+    plain = {p for p in pieces if (p.removeprefix(WORD_START) or "a").isalpha()}
     return ["", *sorted(plain | {WORD_START})]
 
 
@@ -64,6 +66,7 @@ class Lattice:
 
     def __init__(self, pieces: list[str], probability: np.ndarray):
         self.index = {p: i for i, p in enumerate(pieces)}
+        self.longest = max(1, *map(len, pieces))
         # One more row, of zeros, for substrings that are no piece.
         self.none = len(pieces)
         self.probability = np.vstack([probability, np.zeros(probability.shape[1])])
@@ -71,11 +74,11 @@ class Lattice:
     def edges(self, words: list[str]) -> np.ndarray:
         """Piece index of every substring, (words, end - 1, length - 1), for words of one length."""
         n, find = len(words[0]), self.index.get
-        spans = [(end - size, end, size) for end in range(1, n + 1) for size in range(1, min(end, MAX_PIECE) + 1)]
+        spans = [(end - size, end, size) for end in range(1, n + 1) for size in range(1, min(end, self.longest) + 1)]
         # A letter without a piece of its own uses place 0.
         missing = [0 if size == 1 else self.none for _, _, size in spans]
         found = [find(w[a:b], other) for w in words for (a, b, _), other in zip(spans, missing, strict=True)]
-        edges = np.full((len(words), n, MAX_PIECE), self.none)
+        edges = np.full((len(words), n, self.longest), self.none)
         edges[:, [b - 1 for _, b, _ in spans], [size - 1 for _, _, size in spans]] = np.reshape(found, (len(words), -1))
         return edges
 
@@ -85,10 +88,26 @@ class Lattice:
         sums = np.zeros((count, n + 1, self.probability.shape[1]))
         sums[:, 0] = 1
         for end in range(1, n + 1):
-            for size in range(1, min(end, MAX_PIECE) + 1):
+            for size in range(1, min(end, self.longest) + 1):
                 sums[:, end] += sums[:, end - size] * self.probability[edges[:, end - 1, size - 1]]
         return sums
 
+    def log_sum(self, word: str) -> np.ndarray:
+        """Log-probability of a word of any length under each language."""
+        scale = np.zeros(self.probability.shape[1])
+        recent = [np.ones_like(scale)]
+        for end in range(1, len(word) + 1):
+            total = np.zeros_like(scale)
+            for size, before in enumerate(reversed(recent), 1):
+                piece = self.index.get(word[end - size : end], 0 if size == 1 else self.none)
+                if piece != self.none:
+                    total = total + before * self.probability[piece]
+            recent = [*recent[-self.longest + 1 :], total] if self.longest > 1 else [total]
+            if total.min() < 1e-100:
+                scale += np.log(total)
+                recent = [x / total for x in recent]
+        return scale + np.log(recent[-1])
+
     def expected(self, edges: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """Expected uses of every piece, given how often each language uses each word."""
         count, n, _ = edges.shape
@@ -97,7 +116,7 @@ class Lattice:
         back[:, n] = uses / np.maximum(ahead[:, n], 1e-300)
         total = np.zeros_like(self.probability)
         for end in range(n, 0, -1):
-            for size in range(1, min(end, MAX_PIECE) + 1):
+            for size in range(1, min(end, self.longest) + 1):
                 at = edges[:, end - 1, size - 1]
                 through = self.probability[at] * back[:, end]
                 back[:, end - size] += through
@@ -115,20 +134,15 @@ def _by_length(words: Iterable[str], most: int = 4096) -> Iterator[list[str]]:
     yield from groups.values()
 
 
-def _parts(word: str) -> list[str]:
-    marked = WORD_START + word
-    return [marked[i : i + MAX_WORD] for i in range(0, len(marked), MAX_WORD)]
-
-
 def _word_uses(sample: DataFrame) -> DataFrame:
-    """lang, word and uses over the sample, words marked and cut as the lattice reads them."""
+    """lang, word and uses over the sample, words marked as the lattice reads them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch):
                 uses: Counter = Counter()
                 for lang, text in zip(part.column(0).to_pylist(), texts, strict=True):
-                    uses.update((lang, piece) for word in words_of(text) for piece in _parts(word))
+                    uses.update((lang, WORD_START + word) for word in words_of(text) if len(word) < MAX_WORD)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k[0] for k in uses], pa.string()), pa.array([k[1] for k in uses], pa.string()), pa.array(list(uses.values()), pa.int64())],
                     names=["lang", "word", "uses"],
@@ -200,11 +214,10 @@ class Scorer:
 
     def learn(self, words: Iterable[str]) -> None:
         new = [w for w in dict.fromkeys(words) if w not in self.place]
-        parts = dict.fromkeys(p for w in new for p in _parts(w))
         logs: dict[str, np.ndarray] = {}
-        for group in _by_length(parts):
+        for group in _by_length(WORD_START + w for w in new if len(w) < MAX_WORD):
             logs.update(zip(group, np.log(np.maximum(self.lattice.forward(self.lattice.edges(group))[:, -1], 1e-300)), strict=True))
-        rows = [sum(logs[p] for p in _parts(w)) for w in new]
+        rows = [logs[WORD_START + w] if len(w) < MAX_WORD else self.lattice.log_sum(WORD_START + w) for w in new]
         if rows:
             self.place.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.rows = np.vstack([self.rows, rows])
@@ -233,7 +246,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
     ``lang_score``, the probability of that language given the text.
 
     A null text, one without letters, or a model without languages gives
-    ``und`` and score 0.  Equal scores take the first language by name."""
+    ``und`` and score 0.  Equal scores take the first language by name.
+    Repeated rows are scored alike; an empty table gives an empty result."""
     scorer: list[Scorer] = []
 
     def compute(texts: list) -> tuple[list[str], list[float]]:
