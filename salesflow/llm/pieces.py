@@ -7,8 +7,12 @@ the edges of a lattice, they are grouped by word, and a fold over them keeps
 the best way to reach each position (Viterbi).
 
 To put words back into documents without shuffling every occurrence, documents
-are handled in blocks (the Arrow batches of the scan).  A block asks for each
-of its distinct words once, and meets the answers in one co-grouped task.
+are handled in blocks of a few megabytes of text.  A block asks for each of its
+distinct words once, and meets the answers in one co-grouped task.
+
+Long words are cut where no piece can span the cut, which leaves the best path
+as it is.  A part that stays very long (one letter many thousand times) is
+encoded where it is read, by the same rule.
 """
 
 from __future__ import annotations
@@ -17,8 +21,11 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -29,9 +36,13 @@ from salesflow.llm.tables import text_slices
 SPACE = "▁"
 # Stands for a ▁ of the text itself, which is spelt in bytes; no text holds this noncharacter.
 LITERAL_MARK = "\uffff"
-# Longer words are encoded in parts.
-MAX_WORD = 128
-WORDS = re.compile(rf"{SPACE}+[^{SPACE}\n]{{0,{MAX_WORD}}}|[^{SPACE}\n]{{1,{MAX_WORD}}}|\n")
+WORDS = re.compile(rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+# Words are cut once a part has this many characters, and parts up to the second
+# length are encoded by joins.
+PART = 64
+JOINED = 2048
+# Text of a block in bytes; a longer document is a block of its own.
+BLOCK_TEXT = 8 << 20
 # Below every sum of pieces that spells the same characters.
 FALLBACK_SCORE = -100.0
 
@@ -43,10 +54,14 @@ class Vocabulary:
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return max(len(p) for p, _, _ in self.pieces)
 
+    @cached_property
+    def by_piece(self) -> dict[str, tuple[int, float]]:
+        return {p: (i, s) for p, i, s in self.pieces}
+
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a SentencePiece model that can fall back to bytes.
@@ -65,32 +80,82 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary([(model.id_to_piece(i), i, s) for i, s in zip(plain, scores, strict=True)], byte_ids)
 
 
-def words_of(text: bytes | None) -> list[str]:
-    """The text's words, the first with a space before it."""
+def parts_of(word: str, vocabulary: Vocabulary) -> Iterator[str]:
+    """A long word in parts, cut where no piece spans the cut."""
+    start = reach = 0
+    for at in range(len(word)):
+        if at >= reach and at - start >= PART:
+            yield word[start:at]
+            start = at
+        sizes = range(min(vocabulary.longest, len(word) - at), 1, -1)
+        reach = max(reach, at + next((n for n in sizes if word[at : at + n] in vocabulary.by_piece), 1))
+    yield word[start:]
+
+
+def words_of(text: bytes | None, vocabulary: Vocabulary) -> list[str]:
+    """The text's words, the first with a space before it, and long ones in parts."""
     if not text:
         return []
     marked = text.decode("utf-8", "replace").replace(SPACE, LITERAL_MARK).replace(" ", SPACE)
-    return WORDS.findall(SPACE + marked)
+    words = WORDS.findall(SPACE + marked)
+    if max(map(len, words)) <= PART:
+        return words
+    return [part for word in words for part in (parts_of(word, vocabulary) if len(word) > PART else (word,))]
+
+
+def long_path(word: str, vocabulary: Vocabulary) -> list[int]:
+    """Ids along the best path through one very long part, as ``best_path`` finds them."""
+    scores, ways = [0.0], [(0, 0)]
+    for stop in range(1, len(word) + 1):
+        best = None
+        for start in range(max(0, stop - vocabulary.longest), stop):
+            known = vocabulary.by_piece.get(word[start:stop])
+            if known is None and stop - start == 1:
+                known = (-ord(word[start]), FALLBACK_SCORE)
+            if known and (best is None or scores[start] + known[1] > best[0]):
+                best = (scores[start] + known[1], start, known[0])
+        scores.append(best[0])
+        ways.append(best[1:])
+    ids, at = [], len(word)
+    while at:
+        at, piece = ways[at]
+        ids.append(piece)
+    return ids[::-1]
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about BLOCK_TEXT bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    block = (np.cumsum(sizes) - 1) // BLOCK_TEXT
+    starts = np.flatnonzero(np.diff(block, prepend=-2)).tolist()
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, stop - start)
 
 
 def _block_rows(docs: DataFrame, schema: str, make) -> DataFrame:
-    """Run ``make(block number, batch)`` on each Arrow batch of doc_id and text."""
+    """Run ``make(block number, rows)`` on each block of doc_id and text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for at, batch in enumerate(batches):
-            yield from make((task << 32) + at, batch)
+        for at, block in enumerate(block for batch in batches for block in _blocks(batch)):
+            yield from make((task << 32) + at, block)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def _asked(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = dict.fromkeys(w for _, texts in text_slices(batch) for t in texts for w in words_of(t))
-    yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(list(words), pa.string())})
+def _asked(vocabulary: Vocabulary):
+    """A function giving the distinct words of a block that joins encode."""
+
+    def asked(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = dict.fromkeys(w for _, texts in text_slices(batch) for t in texts for w in words_of(t, vocabulary))
+        words = [w for w in found if len(w) <= JOINED]
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
+
+    return asked
 
 
 def _packed(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch as one compressed row, which shuffles in half the space of its texts."""
+    """The block as one compressed row, which shuffles in half the space of its texts."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(batch)
@@ -169,17 +234,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     read, as stored tables do; a word without an answer stops the job.  Other
     columns are ignored.  Null and empty texts have no ids; repeated rows are
     encoded alike."""
-    asked = _block_rows(docs, "block long, word string", _asked)
+    asked = _block_rows(docs, "block long, word string", _asked(vocabulary))
     answers = asked.join(encode_words(asked, vocabulary), "word")
     packed = _block_rows(docs, "block long, docs binary", _packed)
 
     def assemble(block: pa.Table, known: pa.Table) -> pa.Table:
-        words = zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)
-        ids = {word: spell(found, vocabulary) for word, found in words}
+        answered = zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)
+        ids = {word: spell(found, vocabulary) for word, found in answered}
         result = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})]
         for stream in block["docs"].to_pylist():
             for part, texts in (x for batch in pa.ipc.open_stream(stream) for x in text_slices(batch)):
-                rows = [[i for w in words_of(t) for i in ids[w]] for t in texts]
+                words = [words_of(t, vocabulary) for t in texts]
+                ids |= {w: spell(long_path(w, vocabulary), vocabulary) for found in words for w in found if len(w) > JOINED}
+                rows = [[i for w in found for i in ids[w]] for found in words]
                 result.append(pa.table({"doc_id": part.column(0), "ids": pa.array(rows, pa.list_(pa.int32()))}))
         return pa.concat_tables(result)
 
