@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import diagnostics
+from salesflow.operators import diagnostics, payloads
 from salesflow.session import configure
 from salesflow.sources.tables import SALES_TOPIC, read_messages
 
@@ -47,3 +47,8 @@ def key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per minute of message time, and those without a value."""
     return diagnostics.message_rate(_sales(spark, data_dir))
+
+
+def payload_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that the sale payloads carry, and since when."""
+    return payloads.payload_field_types(_sales(spark, data_dir))
