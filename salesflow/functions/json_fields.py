@@ -51,8 +51,13 @@ def parse_json_value(value: Column | str) -> Column:
     """Parse message text into a variant; null when the text is not JSON.
 
     The parser stops at the end of the first value.  Read as the only item of
-    an array, a value with other text behind it is not JSON or not alone."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit("]")))
+    an array, a value with other text behind it is not JSON or not alone, unless
+    that text starts by closing the array.  A value with a closing bracket is
+    therefore read as the field of an object too: no text can close both."""
+    text = _col(value)
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    sound = F.when(text.contains("]"), in_object.isNotNull()).otherwise(F.lit(True))
+    wrapped = F.when(sound, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     alone = lambda v: F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
     return F.get(F.transform(F.array(wrapped), alone), F.lit(0))
 

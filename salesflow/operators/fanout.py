@@ -8,7 +8,7 @@ parse of each message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators import branches
@@ -23,8 +23,8 @@ def branch_flags(msgs: DataFrame) -> DataFrame:
     return distinct_messages(flags_from_parsed(branches.with_product_sale(with_parsed_value(msgs))))
 
 
-def flags_from_parsed(parsed: DataFrame, with_value: bool = False) -> DataFrame:
-    """Branch verdicts of already parsed messages (``with_product_sale``)."""
+def flags_from_parsed(parsed: DataFrame, with_value: bool = False, **extra: Column) -> DataFrame:
+    """Branch verdicts of already parsed messages (``with_product_sale``), and ``extra`` columns."""
     return parsed.select(
         "partition",
         "offset",
@@ -37,6 +37,7 @@ def flags_from_parsed(parsed: DataFrame, with_value: bool = False) -> DataFrame:
         F.col("sale_valid").alias("product_ok"),
         "product_name",
         "quantity",
+        *[c.alias(name) for name, c in extra.items()],
     )
 
 
@@ -54,14 +55,21 @@ def branch_counts(msgs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("country_ok"), 1)).alias("country"),
         F.count(F.when(F.col("product_ok"), 1)).alias("product"),
     ).withColumn("late", late)
+    return counts_by_branch(totals, "n")
+
+
+def counts_by_branch(totals: DataFrame, messages_in: str) -> DataFrame:
+    """One row per branch from one row of totals: valid messages per branch, and late ones."""
+    none = F.lit(0).cast("bigint")
+    late = {"product": F.col("late").cast("bigint")}
     rows = F.array(
         *[
             F.struct(
                 F.lit(b).alias("branch"),
-                F.col("n").alias("messages_in"),
-                (F.col(b) - (F.col("late") if b == "product" else F.lit(0))).alias("accepted"),
-                (F.col("n") - F.col(b)).alias("rejected"),
-                (F.col("late") if b == "product" else F.lit(0)).cast("bigint").alias("late_dropped"),
+                F.col(messages_in).alias("messages_in"),
+                (F.col(b) - late.get(b, none)).alias("accepted"),
+                (F.col(messages_in) - F.col(b)).alias("rejected"),
+                late.get(b, none).alias("late_dropped"),
             )
             for b in ["profile", "location", "country", "product"]
         ]

@@ -128,3 +128,17 @@ def product_window_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesflow.streaming import product_windows
 
     return product_windows.resumed_product_windows(spark, data_dir)
+
+
+def country_count_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest count per country in a history that a stream over all landed sales appends to."""
+    from pyspark.sql import functions as F
+
+    from salesflow.session import new_run_folder
+    from salesflow.sources.tables import stream_topic
+    from salesflow.streaming import native
+
+    configure(spark)
+    run = new_run_folder(spark, "country-history")
+    native.start_country_history(stream_topic(spark, data_dir, SALES_TOPIC), f"{run}/history", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/history").groupBy("country").agg(F.max("customer_count").alias("customer_count"))

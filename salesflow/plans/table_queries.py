@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import messages, tables
-from salesflow.session import configure, new_run_folder
+from salesflow.schemas import PROFILE_VALUE_FIELDS
+from salesflow.session import configure, materialize, new_run_folder
 from salesflow.sources.tables import (
     COUNT_TOPIC,
     LOCATION_TOPIC,
@@ -14,6 +15,7 @@ from salesflow.sources.tables import (
     WINDOW_TOPIC,
     read_messages,
     read_table,
+    stream_topic,
 )
 
 # Countries named by the stored-history lookup.
@@ -45,18 +47,34 @@ def customer_profile_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored profiles after merging the profile topic in three batches, the first of them twice.
 
-    The batches are dealt by a hash, so each holds messages older than some of
-    the batch before; the result equals a single merge."""
+    Each batch is merged into the writes kept so far, the repeated one too.  The
+    batches are dealt by a hash, so each holds messages older than some of the
+    batch before; the result equals a single merge."""
     from pyspark.sql import functions as F
 
-    from salesflow.streaming import upserts
-
     msgs = _topic(spark, data_dir, PROFILE_TOPIC)
     batch = F.pmod(F.xxhash64("partition", "offset"), F.lit(3))
-    root = new_run_folder(spark, "profile-merge")
+    kept = None
     for batch_id in (0, 1, 2, 0):
-        upserts.process_batch(msgs.where(batch == batch_id), batch_id, upserts.CUSTOMER_PROFILE, root, merge_every=2)
-    return upserts.current(spark, upserts.CUSTOMER_PROFILE, root, read_table(spark, data_dir, "profile_store"))
+        rows = tables.profile_updates(msgs.where(batch == batch_id))
+        writes = rows if kept is None else kept.unionByName(rows)
+        kept = materialize(tables.deciding_writes(writes, ["customer_id"], PROFILE_VALUE_FIELDS))
+    merged = tables.latest_per_key(kept, ["customer_id"], PROFILE_VALUE_FIELDS)
+    return tables.merge_into(read_table(spark, data_dir, "profile_store"), merged, ["customer_id"], PROFILE_VALUE_FIELDS)
+
+
+def sales_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five stored tables rebuilt from the sales topic alone: messages that reached each, its keys, and the newest message."""
+    from salesflow.streaming import rebuild
+
+    return rebuild.rebuild_report(spark, rebuild.rebuild_in_two_runs(spark, data_dir))
+
+
+def derived_topics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the four topics derived from the sales topic, with final counts and totals."""
+    from salesflow.streaming import rebuild
+
+    return rebuild.published_messages(spark, rebuild.process_in_two_runs(spark, data_dir))
 
 
 def table_sinks_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +83,7 @@ def table_sinks_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     configure(spark)
     root = new_run_folder(spark, "table-sinks")
-    upserts.run_all(spark, data_dir, f"{root}/tables", f"{root}/checkpoints")
+    upserts.run_all(lambda topic: stream_topic(spark, data_dir, topic), f"{root}/tables", f"{root}/checkpoints")
     profiles = read_table(spark, data_dir, "profile_store")
     report = None
     for table in upserts.ALL_TABLES:

@@ -1,252 +1,128 @@
 """The windowed product stream with the exact late rule, as a streaming job.
 
-Spark's watermark is global and moves between micro-batches, so it cannot
-reproduce a per-partition clock that moves record by record.  This job keeps
-that clock itself: each micro-batch (``foreachBatch``) is processed with the
-batch operators in offset order, seeded with the state saved by earlier
-batches, one row per topic partition:
-
-* ``last_offset`` - the highest offset processed;
-* ``stream_time`` - the largest message time of valid sales so far;
-* ``late_sales``  - how many valid sales it has dropped as late so far.
-
-Processed offsets are kept as ranges (``processed/batch_id=N``).  A message
-inside a range is a redelivery and is skipped.  Any other message at or below
-``last_offset`` came out of order: the clock has moved past its place, so it
-is set aside in ``out_of_order/batch_id=N`` for a later correction.
-
-Outputs are written per batch id with overwrite, so a retried batch replaces
-its own files and never double counts:
-
-* ``deltas/batch_id=N``      - kept units per (window_start, product_name),
-  an audit log of what each batch added;
-* ``changelog/batch_id=N``   - the new total of every window and name the
-  batch changed, as window-topic messages (key window start, JSON value);
-* ``open_totals/batch_id=N`` - totals of windows some partition may still add
-  to (a window leaves once every known partition's clock passed its end);
-* ``closed/batch_id=N``      - final totals of the windows that left the open
-  snapshot in this batch;
-* ``state/batch_id=N``       - per-partition state after the batch.
-
-The table (``window_totals``) is, per window and name, the newest of its
-closed total and its entry in the latest open snapshot; neither the delta log
-nor any other history is read to build it.
+Spark's watermark is global and moves between micro-batches.  The rule here has
+a clock per topic partition that moves with every valid sale, in offset order:
+a sale is late once the clock has passed the end of its window.  The clocks are
+kept in Spark's state store by ``transformWithStateInPandas``, so the query's
+checkpoint holds all that a stopped job resumes from.
+
+State per topic partition is small: its clock, and a bit for each offset taken,
+by which a redelivered message is known however late it comes.  A message that
+lands after higher offsets is judged by the clock as it then stands.  No window
+is kept open: each micro-batch hands on the units it adds to every window and
+name (``windows`` folder, written once by Spark's file sink), and the table is
+their sum.  An idle partition therefore holds nothing back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from salesflow.functions.numeric import wrapping_add, wrapping_sum
-from salesflow.operators import branches
-from salesflow.operators.messages import window_total_messages, with_parsed_value
-from salesflow.operators.windows import WINDOW_MS, with_stream_clock
-from salesflow.session import configure, new_run_folder
-from salesflow.sources.tables import SALES_TOPIC, read_messages, stream_messages
-from salesflow.streaming import offsets
-from salesflow.streaming import state as batch_state
-
-
-def saved_state(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """Per-partition state (a full snapshot) as of the last batch before
-    ``before``; one small folder is read however long the stream has run."""
-    return batch_state.latest_before(spark, f"{root}/state", before)
-
-
-def process_batch(
-    batch: DataFrame, batch_id: int, root: str, size_ms: int = WINDOW_MS, parsed: DataFrame | None = None
-) -> None:
-    """Apply one micro-batch of sale messages to the saved window state.
-
-    ``parsed`` may pass the batch already parsed (``with_product_sale``) by a
-    caller that shares one parse between several outputs."""
-    spark = batch.sparkSession
-    configure(spark)
-    state = saved_state(spark, root, batch_id)
-    if parsed is None:
-        parsed = branches.with_product_sale(with_parsed_value(batch))
-    processed = batch_state.latest_before(spark, f"{root}/processed", batch_id)
-    columns = ["partition", "offset", "record_ms", "product_name", "quantity", "sale_valid"]
-    # read several times below; scoped to the batch
-    fresh = offsets.unseen(parsed.select(*columns), processed).persist()
-    try:
-        in_order = fresh
-        if state is not None:
-            # one row per topic partition: bounded by the topic's partition count
-            placed = fresh.join(F.broadcast(state.select("partition", "last_offset")), "partition", "left")
-            passed = F.coalesce(F.col("offset") <= F.col("last_offset"), F.lit(False))
-            in_order = placed.where(~passed).select(*columns)
-            aside = placed.where(passed).select(*columns).distinct()
-            if not aside.isEmpty():
-                _write(aside, root, "out_of_order", batch_id)
-        _apply(spark, in_order, state, batch_id, root, size_ms)
-        batch_state.write_snapshot(offsets.with_batch(processed, fresh), f"{root}/processed", batch_id)
-    finally:
-        fresh.unpersist()
-
-
-def _apply(
-    spark: SparkSession, parsed: DataFrame, state: DataFrame | None, batch_id: int, root: str, size_ms: int
-) -> None:
-    sales = parsed.where("sale_valid").drop("sale_valid")
-    initial = state.select("partition", "stream_time") if state is not None else None
-    # the batch is persisted by the caller, so the clock needs no checkpoint
-    clocked = with_stream_clock(sales, size_ms, initial_clock=initial, materialize_rows=False)
-    clocked = clocked.persist()
-    deltas = (
-        clocked.where(~F.col("late"))
-        .groupBy("window_start", "product_name")
-        .agg(wrapping_sum(F.col("quantity")).alias("quantity"))
-    )
-    _write(deltas, root, "deltas", batch_id)
-    # one row per topic partition, read twice below
-    new_state = _partition_state(parsed, clocked, state).persist()
-    try:
-        _publish_changes(spark, root, batch_id, size_ms, new_state, _closing_time(state))
-        batch_state.write_snapshot(new_state, f"{root}/state", batch_id)
-    finally:
-        new_state.unpersist()
-        clocked.unpersist()
-
-
-def _partition_state(parsed: DataFrame, clocked: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Full per-partition snapshot after the batch: highest offset seen, the
-    clock (largest message time of valid sales) and late sales so far."""
-    batch = parsed.groupBy("partition").agg(
-        F.max("offset").alias("batch_offset"),
-        F.max(F.when(F.col("sale_valid"), F.col("record_ms"))).alias("batch_time"),
-    )
-    late = clocked.groupBy("partition").agg(F.count(F.when(F.col("late"), 1)).alias("batch_late"))
-    batch = batch.join(late, "partition", "left")
-    if state is None:
-        state = parsed.sparkSession.createDataFrame(
-            [], "partition int, last_offset bigint, stream_time bigint, late_sales bigint"
-        )
-    # full snapshot: partitions not in this batch keep their state
-    return batch.join(state, "partition", "full_outer").select(
-        "partition",
-        F.greatest("last_offset", "batch_offset").alias("last_offset"),
-        F.greatest("stream_time", "batch_time").alias("stream_time"),
-        (F.coalesce(F.col("late_sales"), F.lit(0)) + F.coalesce(F.col("batch_late"), F.lit(0))).alias("late_sales"),
-    )
-
-
-def _closing_time(state: DataFrame | None) -> int | None:
-    """Windows that end at or before this time are closed; none while a known
-    partition has no clock, since it can still add to any window."""
-    if state is None:
-        return None
-    return state.select(F.when(F.count("stream_time") == F.count(F.lit(1)), F.min("stream_time"))).first()[0]
-
-
-def _publish_changes(
-    spark: SparkSession, root: str, batch_id: int, size_ms: int, new_state: DataFrame, closed_until: int | None
-) -> None:
-    """Write the new total of every window and name this batch changed, and
-    the totals of windows still open.
-
-    A window is closed once every known partition's clock has passed its end:
-    any later sale for it is late everywhere, so its total is final; it moves
-    from the open snapshot to the closed table.  Only a partition seen for the
-    first time can change a window that earlier batches closed
-    (``closed_until``); its earlier total then comes from the closed table,
-    which other batches do not read."""
-    keys = ["window_start", "product_name"]
-    delta = spark.read.parquet(f"{root}/deltas/batch_id={batch_id}").withColumnRenamed("quantity", "delta")
-    prev = batch_state.latest_before(spark, f"{root}/open_totals", batch_id)
-    if prev is None:
-        prev = spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
-    reopened = F.lit(False) if closed_until is None else F.col("window_start") + F.lit(size_ms) <= F.lit(closed_until)
-    missing = delta.where(reopened).select(*keys).join(prev.select(*keys), keys, "left_anti")
-    if closed_until is not None and not missing.isEmpty() and batch_state.exists(spark, f"{root}/closed"):
-        closed = spark.read.parquet(f"{root}/closed").where(F.col("batch_id") < batch_id)
-        recovered = (
-            closed.join(missing, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.max_by("quantity", "batch_id").alias("quantity"))
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from salesflow.functions.numeric import wrapping_sum
+from salesflow.operators.windows import WINDOW_MS, valid_sales
+from salesflow.session import configure
+from salesflow.sources.tables import stream_messages
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Offsets whose bits are stored together.
+CHUNK = 1 << 15
+
+ADDITIONS = "partition int, window_start long, product_name string, late boolean, quantity long, sales long, newest_ms long"
+
+
+def unseen(offsets: np.ndarray, bits: dict[int, np.ndarray]) -> np.ndarray:
+    """Which of these offsets have no bit yet, the first of equal ones; their bits are set.
+
+    ``bits`` has an array of CHUNK booleans for each chunk the offsets fall into."""
+    fresh = np.zeros(len(offsets), bool)
+    fresh[np.unique(offsets, return_index=True)[1]] = True
+    for chunk, taken in bits.items():
+        here = np.flatnonzero(offsets // CHUNK == chunk)
+        places = offsets[here] % CHUNK
+        fresh[here] &= ~taken[places]
+        taken[places] = True
+    return fresh
+
+
+def judge(sales: pd.DataFrame, clock: int | None, size_ms: int) -> tuple[pd.DataFrame, int | None]:
+    """Sales in offset order with window_start and late, and the clock after them."""
+    times = sales["record_ms"].to_numpy()
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min if clock is None else clock], times]))
+    start = times - times % size_ms
+    return sales.assign(window_start=start, late=start + size_ms <= before[:-1]), int(before[-1]) if len(times) else clock
+
+
+class PartitionClock(StatefulProcessor):
+    """Adds up one topic partition's sales of a micro-batch by window, name and lateness."""
+
+    def __init__(self, size_ms: int):
+        self.size_ms = size_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.clock = handle.getValueState("clock", "stream_time long")
+        self.taken = handle.getMapState("taken", "chunk long", "bits binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        sales = pd.concat(list(rows)).sort_values("offset", kind="stable")
+        offsets = sales["offset"].to_numpy()
+        bits = {int(chunk): self._bits(int(chunk)) for chunk in np.unique(offsets // CHUNK)}
+        fresh = sales[unseen(offsets, bits)]
+        for chunk, taken in bits.items():
+            self.taken.updateValue((chunk,), (np.packbits(taken).tobytes(),))
+        known = self.clock.get() if self.clock.exists() else None
+        judged, clock = judge(fresh, known[0] if known else None, self.size_ms)
+        if clock is None or judged.empty:
+            return
+        self.clock.update((clock,))
+        # Sums of 64-bit integers wrap, as those of the table do.
+        added = judged.groupby(["window_start", "product_name", "late"], as_index=False).agg(
+            quantity=("quantity", "sum"), sales=("quantity", "size"), newest_ms=("record_ms", "max")
         )
-        prev = prev.unionByName(recovered)
-    merged = prev.join(delta, keys, "full_outer").select(
-        *keys, "delta", wrapping_add(F.col("quantity"), F.col("delta")).alias("quantity")
-    ).persist()
-    try:
-        changed = merged.where(F.col("delta").isNotNull()).select(*keys, "quantity")
-        _write(window_total_messages(changed), root, "changelog", batch_id)
-        closed_before = _closing_time(new_state)
-        if closed_before is None:
-            is_open = F.lit(True)
-        else:
-            is_open = F.col("window_start") + F.lit(size_ms) > F.lit(closed_before)
-        batch_state.write_snapshot(merged.where(is_open).select(*keys, "quantity"), f"{root}/open_totals", batch_id)
-        _write(merged.where(~is_open).select(*keys, "quantity"), root, "closed", batch_id)
-    finally:
-        merged.unpersist()
-
-
-def _write(df: DataFrame, root: str, kind: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{kind}/batch_id={batch_id}")
+        added.insert(0, "partition", key[0])
+        yield added[["partition", "window_start", "product_name", "late", "quantity", "sales", "newest_ms"]]
+
+    def _bits(self, chunk: int) -> np.ndarray:
+        if not self.taken.containsKey((chunk,)):
+            return np.zeros(CHUNK, bool)
+        return np.unpackbits(np.frombuffer(self.taken.getValue((chunk,))[0], np.uint8)).astype(bool)
+
+    def close(self) -> None:
+        pass
+
+
+def window_additions(messages: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """What each micro-batch of sale messages adds to the windows (append mode)."""
+    sales = valid_sales(messages).select("partition", "offset", "record_ms", "product_name", "quantity")
+    return sales.groupBy("partition").transformWithStateInPandas(PartitionClock(size_ms), ADDITIONS, "Append", "None")
 
 
 def start(
-    messages: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    size_ms: int = WINDOW_MS,
+    messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True, size_ms: int = WINDOW_MS
 ) -> StreamingQuery:
-    """Start the job on a streaming message frame.
-
-    ``checkpoint`` holds Spark's source progress and ``state_root`` the
-    window state; reusing both resumes exactly where a stopped run ended."""
-    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_root, size_ms)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Start the job on a streaming message frame; the same folders resume it."""
+    spark = configure(messages.sparkSession)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = window_additions(messages, size_ms).writeStream.format("parquet").option("path", folder)
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def window_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current table: one row per window start and name with its total,
-    the newest of its closed total and its entry in the latest open
-    snapshot."""
-    keys = ["window_start", "product_name"]
-    batches = batch_state.committed_batches(spark, f"{state_root}/open_totals")
-    if not batches:
-        return spark.createDataFrame([], "window_start bigint, product_name string, quantity bigint")
-    latest = batches[-1]
-    rows = spark.read.parquet(f"{state_root}/open_totals/batch_id={latest}").select(
-        *keys, "quantity", F.lit(latest).cast("bigint").alias("batch_id")
-    )
-    if batch_state.exists(spark, f"{state_root}/closed"):
-        closed = spark.read.parquet(f"{state_root}/closed").where(F.col("batch_id") <= latest)
-        rows = rows.unionByName(closed.select(*keys, "quantity", F.col("batch_id").cast("bigint")))
-    # an open entry is never older than a closed one of the same key
-    order = F.struct(F.col("batch_id"), F.col("is_open"))
-    rows = rows.withColumn("is_open", F.col("batch_id") == F.lit(latest))
-    return rows.groupBy(*keys).agg(F.max_by("quantity", order).alias("quantity"))
-
-
-def late_total(spark: SparkSession, state_root: str):
-    """Number of valid sales dropped as late so far (a scalar Column)."""
-    latest = batch_state.latest_before(spark, f"{state_root}/state", 1 << 62)
-    if latest is None:
-        return F.lit(0).cast("bigint")
-    return latest.select(F.coalesce(F.sum("late_sales"), F.lit(0))).scalar()
-
-
-def out_of_order(spark: SparkSession, state_root: str) -> DataFrame:
-    """Messages set aside because the clock had passed their offset."""
-    if batch_state.exists(spark, f"{state_root}/out_of_order"):
-        return spark.read.parquet(f"{state_root}/out_of_order")
-    schema = "partition int, offset bigint, record_ms bigint, product_name string, quantity bigint, sale_valid boolean"
-    return spark.createDataFrame([], schema)
-
-
-def changelog(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every published update: key, value and the batch that emitted it."""
-    return spark.read.parquet(f"{state_root}/changelog")
+def additions(spark: SparkSession, folder: str) -> DataFrame:
+    """All that the stream has added so far, late sales marked."""
+    return spark.read.schema(ADDITIONS).parquet(folder)
+
+
+def window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table: one row per window start and name with its total."""
+    kept = additions(spark, folder).where(~F.col("late"))
+    return kept.groupBy("window_start", "product_name").agg(wrapping_sum(F.col("quantity")).alias("quantity"))
 
 
 def resumed_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +132,9 @@ def resumed_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The two inputs are written by Spark into a fresh folder under the session's
     checkpoint root and streamed from there."""
-    configure(spark)
-    run = new_run_folder(spark, "product-window-resume")
-    msgs = read_messages(spark, data_dir, SALES_TOPIC)
-    bounds = msgs.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("__mid"))
-    # one row per topic partition: bounded by the topic's partition count
-    marked = msgs.join(F.broadcast(bounds), "partition").withColumn("__first", F.col("offset") <= F.col("__mid"))
-    halves = [marked.where(F.col("__first")), marked.where(~F.col("__first"))]
-    source = f"{run}/input"
-    for i, half in enumerate(halves):
-        half.drop("__mid", "__first").write.mode("overwrite").parquet(f"{source}/part{i}")
-        query = start(stream_messages(spark, f"{source}/*/*.parquet"), f"{run}/state", f"{run}/checkpoint")
-        query.awaitTermination()
-        query.stop()
-    return window_totals(spark, f"{run}/state")
+    from salesflow.streaming.rebuild import in_two_runs
+
+    def job(landed: str, run: str) -> None:
+        start(stream_messages(spark, landed), f"{run}/windows", f"{run}/checkpoint").awaitTermination()
+
+    return window_totals(spark, f"{in_two_runs(spark, data_dir, 'product-window-resume', job)}/windows")

@@ -8,9 +8,24 @@ batch replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Publishes the messages of a micro-batch: (messages, topic, batch id).
+Publisher = Callable[[DataFrame, str, int], None]
+
+
+def to_folders(root: str) -> Publisher:
+    """Land each topic's messages in a folder below ``root``, one part per batch."""
+    return lambda messages, topic, batch_id: write_table(messages, f"{root}/{topic}", batch_id)
+
+
+def to_kafka(bootstrap_servers: str) -> Publisher:
+    """Send messages to live topics; a repeated batch sends its messages again."""
+    return lambda messages, topic, batch_id: write_kafka(messages, bootstrap_servers, topic)
+
 
 def write_messages(messages: DataFrame, folder: str, batch_id: int | None = None) -> None:
     """Write (key, value) messages to a topic folder."""

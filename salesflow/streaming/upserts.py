@@ -7,11 +7,9 @@ the latest value per key and field over these rows, merged onto a stored table
 when one is given.  Null fields leave the stored value alone, and replaying a
 batch or landing a message twice changes nothing.
 
-Every ``merge_every`` batches the writes that still decide a value are put
-together in ``merged/batch_id=N``.  Reading the table then takes the newest of
-these and the rows of later batches; rows of earlier batches can be deleted.
 The Spark checkpoint keeps the source progress, so a stopped job resumes where
-it ended.
+it ended.  To keep reads short, write the table out now and then and start anew
+with it as the stored table.
 """
 
 from __future__ import annotations
@@ -27,10 +25,8 @@ from salesflow.operators import tables
 from salesflow.operators.branches import message_uuid
 from salesflow.schemas import PROFILE_VALUE_FIELDS
 from salesflow.session import configure
-from salesflow.sources.tables import COUNT_TOPIC, LOCATION_TOPIC, PROFILE_TOPIC, SALES_TOPIC, WINDOW_TOPIC, stream_topic
-from salesflow.streaming.state import committed_batches
-
-MERGE_EVERY = 100
+from salesflow.sources.tables import COUNT_TOPIC, LOCATION_TOPIC, PROFILE_TOPIC, SALES_TOPIC, WINDOW_TOPIC
+from salesflow.streaming.pipeline import COUNTS, LOCATIONS, PROFILES, WINDOWS, wait
 
 
 @dataclass(frozen=True)
@@ -86,73 +82,45 @@ TOP_PRODUCT = KeyTable(
     _window_rows,
     tables.window_rejects,
 )
+# Names of the topics while they are live; landed ones are named as tables.
+LIVE_TOPICS = {
+    SALES_TOPIC: "sales-raw", PROFILE_TOPIC: PROFILES, LOCATION_TOPIC: LOCATIONS, COUNT_TOPIC: COUNTS, WINDOW_TOPIC: WINDOWS
+}
 ALL_TABLES = [SALES_RAW, CUSTOMER_PROFILE, GEO, COUNT_HISTORY, TOP_PRODUCT]
 
 
-def process_batch(batch: DataFrame, batch_id: int, table: KeyTable, root: str, merge_every: int = MERGE_EVERY) -> None:
-    spark = configure(batch.sparkSession)
+def process_batch(batch: DataFrame, batch_id: int, table: KeyTable, root: str) -> None:
+    configure(batch.sparkSession)
     table.rows(batch).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
     table.rejects(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-    if (batch_id + 1) % merge_every == 0:
-        writes = _writes(spark, root, before=batch_id)
-        deciding = tables.deciding_writes(writes, table.key_cols, table.value_cols, table.stored_once)
-        deciding.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
-
-
-def _writes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest merged writes (of a batch before ``before``) and the rows of later batches."""
-    merged = [b for b in committed_batches(spark, f"{root}/merged") if before is None or b < before]
-    rows = spark.read.parquet(f"{root}/rows")
-    if not merged:
-        return rows.drop("batch_id")
-    later = rows.where(F.col("batch_id") > merged[-1]).drop("batch_id")
-    return later.unionByName(spark.read.parquet(f"{root}/merged/batch_id={merged[-1]}"))
-
-
-def start(
-    messages: DataFrame,
-    table: KeyTable,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    merge_every: int = MERGE_EVERY,
-) -> StreamingQuery:
+
+
+def accepted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable row so far, with its write order."""
+    return spark.read.parquet(f"{root}/rows").drop("batch_id")
+
+
+def start(messages: DataFrame, table: KeyTable, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start filling ``table`` from a streaming topic frame."""
-    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table, root, merge_every)).option(
+    writer = messages.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table, root)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def run_all(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Fill all five tables from their landed topics until they are drained or one fails.
+def run_all(topic: Callable[[str], DataFrame], root: str, checkpoint: str, available_now: bool = True) -> None:
+    """Fill all five tables until their topics are drained or one fails.
 
+    ``topic`` gives the streaming frame of a topic by name, landed or live.
     Each table has its own folder below ``root`` and ``checkpoint``; the same
     folders resume it.  A failure stops all five."""
-    running: list[StreamingQuery] = []
-    try:
-        for table in ALL_TABLES:
-            messages = stream_topic(spark, data_dir, table.topic, max_files_per_trigger)
-            running.append(start(messages, table, f"{root}/{table.name}", f"{checkpoint}/{table.name}", available_now))
-        # waits a second for each in turn; a failed one raises its error here
-        while not all([query.awaitTermination(1) for query in running]):
-            pass
-    finally:
-        for query in running:
-            query.stop()
+    wait([start(topic(t.topic), t, f"{root}/{t.name}", f"{checkpoint}/{t.name}", available_now) for t in ALL_TABLES])
 
 
 def current(spark: SparkSession, table: KeyTable, root: str, stored: DataFrame | None = None) -> DataFrame:
     """The table as of the last processed batch."""
-    merged = tables.latest_per_key(_writes(spark, root), table.key_cols, table.value_cols, table.stored_once)
+    merged = tables.latest_per_key(accepted_rows(spark, root), table.key_cols, table.value_cols, table.stored_once)
     if stored is not None:
         merged = tables.merge_into(stored, merged, table.key_cols, table.value_cols)
     return merged

@@ -1,45 +1,60 @@
-"""Messages that land out of offset order, and redelivered ones."""
+"""Messages that land out of offset order, redelivered ones, and idle partitions."""
 
 from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
+
 from salesflow.sources.tables import stream_messages
-from salesflow.streaming import offsets, pipeline, product_windows
+from salesflow.streaming import pipeline, product_windows
 
-SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp"
+START = 1772409600000
 
 
-def land(spark, folder, name, numbers):
-    """Sales made up for the test, one file with the given offsets."""
-    sale = lambda n: json.dumps({"product_name": f"p{n % 3}", "quantity": 1, "country": "Chile"})
-    rows = spark.range(1).selectExpr(f"explode(array({','.join(map(str, numbers))})) as n").collect()
-    frame = spark.createDataFrame([(str(r.n), sale(r.n), 0, r.n) for r in rows], "key string, value string, partition int, offset bigint")
-    frame.selectExpr("*", "timestamp_millis(1772409600000 + offset * 1000) as timestamp").coalesce(1).write.parquet(f"{folder}/{name}")
+def land(spark, folder, name, sales):
+    """Sales made up for the test, one file of (partition, offset, seconds after START)."""
+    value = lambda n: json.dumps({"product_name": f"p{n % 3}", "quantity": 1, "country": "Chile"})
+    frame = spark.createDataFrame([(None, value(n), p, n, s) for p, n, s in sales], "key string, value string, partition int, offset long, s long")
+    messages = frame.selectExpr("key", "value", "partition", "offset", f"timestamp_millis({START} + s * 1000) as timestamp")
+    messages.coalesce(1).write.parquet(f"{folder}/{name}")
 
 
 def test_files_out_of_offset_order_lose_nothing(spark, tmp_path):
     root, source = str(tmp_path / "root"), str(tmp_path / "source")
     for number, first in enumerate([20, 0, 30, 10, 20]):
-        land(spark, source, f"part{number}", range(first, first + 10))
-        query = pipeline.start(stream_messages(spark, f"{source}/*/*.parquet"), root, str(tmp_path / "checkpoint"))
-        query.awaitTermination()
-    counts = {r.branch: r for r in pipeline.branch_counts(spark, root).collect()}
-    assert {r.messages_in for r in counts.values()} == {40}
-    assert counts["country"].accepted == 40
-    assert counts["product"].accepted + counts["product"].rejected + counts["product"].late_dropped == 40
-    aside = product_windows.out_of_order(spark, f"{root}/product")
-    assert {r.offset for r in aside.collect()} == set(range(20))
-    latest = spark.read.parquet(f"{root}/country_totals").orderBy("batch_id", ascending=False).first()
-    assert latest.customer_count == 40
-    # snapshots of earlier batches are gone
-    assert len(list((tmp_path / "root" / "progress").glob("batch_id=*"))) == 2
-
-
-def test_ranges_merge_and_keep_gaps(spark):
-    frame = lambda *numbers: spark.createDataFrame([(0, n) for n in numbers], "partition int, offset bigint")
-    ranges = offsets.with_batch(None, frame(1, 2, 3, 7, 7))
-    ranges = offsets.with_batch(ranges, frame(4, 9))
-    assert sorted((r.first_offset, r.final_offset) for r in ranges.collect()) == [(1, 4), (7, 7), (9, 9)]
-    left = offsets.unseen(frame(3, 5, 8, 9), ranges)
-    assert sorted(r.offset for r in left.collect()) == [5, 8]
+        land(spark, source, f"part{number}", [(0, n, n) for n in range(first, first + 10)])
+        pipeline.run(stream_messages(spark, f"{source}/*/*.parquet"), root, str(tmp_path / "checkpoint"))
+    counts = {r.branch: tuple(r)[1:] for r in pipeline.branch_counts(spark, root).collect()}
+    # all sales fall into one window, so none is late in whatever order they land
+    assert set(counts.values()) == {(40, 40, 0, 0)} | {(40, 0, 40, 0)} and counts["product"] == counts["country"] == (40, 40, 0, 0)
+    assert sum(r.quantity for r in product_windows.window_totals(spark, f"{root}/product").collect()) == 40
+    published = spark.read.parquet(pipeline.topic_folder(root, pipeline.COUNTS)).collect()
+    assert max(int(r.value) for r in published) == 40
+
+
+def test_an_idle_partition_holds_nothing_back(spark, tmp_path):
+    root, source = str(tmp_path / "root"), str(tmp_path / "source")
+    land(spark, source, "first", [(1, 1, 0), *((0, n, n * 60) for n in range(1, 20))])
+    land(spark, source, "second", [(0, n, n * 60) for n in range(20, 40)] + [(1, 2, 5), (0, 40, 0)])
+    for _ in range(2):
+        product_windows.start(stream_messages(spark, f"{source}/*/*.parquet", 1), root, str(tmp_path / "checkpoint")).awaitTermination()
+    rows = product_windows.additions(spark, root).collect()
+    # the idle partition's clock stands still, so its own late-coming sale counts
+    assert [(r.partition, r.sales) for r in rows if r.late] == [(0, 1)]
+    assert sum(r.sales for r in rows) == 42 and len(rows) == 42
+
+
+def test_every_offset_is_taken_once():
+    bits: dict[int, np.ndarray] = {0: np.zeros(product_windows.CHUNK, bool), 1: np.zeros(product_windows.CHUNK, bool)}
+    far = product_windows.CHUNK + 3
+    assert product_windows.unseen(np.array([3, 5, 3, far]), bits).tolist() == [True, True, False, True]
+    assert product_windows.unseen(np.array([4, 5, far, far + 1]), bits).tolist() == [True, False, False, True]
+
+
+def test_the_clock_moves_with_every_sale():
+    times = [60_000, 119_999, 59_999, 120_000, 60_001]
+    judged, clock = product_windows.judge(pd.DataFrame({"record_ms": times}), None, 60_000)
+    assert judged["late"].tolist() == [False, False, True, False, True] and clock == 120_000
+    assert product_windows.judge(pd.DataFrame({"record_ms": [1]}), clock, 60_000)[0]["late"].tolist() == [True]

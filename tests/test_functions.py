@@ -209,3 +209,9 @@ def test_latest_per_key_matches_the_rule(spark, writes):
         if b is not None:
             cur[1] = b
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_text_behind_a_value_that_closes_a_bracket_is_no_json(spark):
+    values = ['{"country":"X"}]', '{"country":"X"}] junk', '{"country":"X"}],[{}', '{"country":"X"}}', '{"country":"X"}]}', '{"country":["]"]}', ' {"a":[{}]} ']
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    assert {r.i for r in frame.where(jf.parse_json_value("v").isNotNull()).collect()} == {5, 6}

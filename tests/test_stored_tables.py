@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
+import brute_force as bf
 
 from salesflow.operators import reports, tables
+from salesflow.plans import stream_queries as sq
 from salesflow.plans import table_queries as tq
-from salesflow.sources.tables import COUNT_TOPIC, LOCATION_TOPIC, read_messages
+from salesflow.schemas import PROFILE_FIELDS
+from salesflow.sources.tables import LOCATION_TOPIC, read_messages
 from salesflow.streaming import upserts
 
 
@@ -37,25 +39,53 @@ def test_sinks_account_for_every_message(spark, odd_dir):
         assert row["messages_in"] == row["null_values"] + row["accepted"] + row["rejected"] > 0
 
 
-def test_a_read_takes_merged_writes_and_later_batches_only(spark, odd_dir, tmp_path):
-    msgs = read_messages(spark, odd_dir, COUNT_TOPIC)
-    root = str(tmp_path)
-    for batch_id in range(5):
-        part = msgs.where(F.pmod("offset", F.lit(5)) == batch_id)
-        upserts.process_batch(part, batch_id, upserts.COUNT_HISTORY, root, merge_every=2)
-    got = upserts.current(spark, upserts.COUNT_HISTORY, root)
-    assert _rows(got) == _rows(tq.country_count_sink(spark, odd_dir))
-    read = {path.split("/batch_id=")[0].rsplit("/", 1)[1] + path.split("/batch_id=")[1][0] for path in got.inputFiles()}
-    assert "merged3" in read and "merged1" not in read
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch_id" in plan
+def test_tables_rebuilt_from_the_sales_topic(spark, odd_dir):
+    report = {r["table_name"]: tuple(r)[1:] for r in tq.sales_tables_rebuild(spark, odd_dir).collect()}
+    msgs = bf.messages(odd_dir)
+    objects = [m for m in msgs if m["obj"] is not None]
+    profile = lambda o: all(o.get(n) is not None for n in PROFILE_FIELDS) and isinstance(o["customer_id"], str)
+    point = lambda o: o.get("latitude") is not None and o.get("longitude") is not None
+    reached = {
+        "sales_raw": [m for m in objects if isinstance(m["obj"].get("order_id"), str)],
+        "customer_profile": [m for m in objects if profile(m["obj"])],
+        "geo": [m for m in objects if point(m["obj"])],
+        "customer_counts_by_country": [m for m in objects if bf.country(m["obj"]) is not None],
+    }
+    keys = {
+        "sales_raw": lambda m: m["obj"]["order_id"],
+        "customer_profile": lambda m: m["obj"]["customer_id"],
+        "geo": lambda m: (m["partition"], m["offset"]),
+        "customer_counts_by_country": lambda m: bf.country(m["obj"]),
+    }
+    for name, found in reached.items():
+        n, stored, newest = report[name]
+        assert (n, stored, bf.ms(newest)) == (len(found), len(set(map(keys[name], found))), max(m["record_ms"] for m in found)), name
+    kept = sq.product_window_stream(spark, odd_dir).count()
+    accepted = sq.sales_processor_fanout(spark, odd_dir).where("branch = 'product'").first()["accepted"]
+    assert report["top_product_per_window"][:2] == (accepted, kept)
+
+
+def test_derived_topics(spark, odd_dir):
+    found = {}
+    for r in tq.derived_topics_publish(spark, odd_dir).collect():
+        found.setdefault(r.topic, []).append((r.key, r.value and json.loads(r.value)))
+    msgs = bf.messages(odd_dir)
+    profile = lambda o: {n: o[n] for n in PROFILE_FIELDS} if o and all(o.get(n) is not None for n in PROFILE_FIELDS) else None
+    # fractions compare as floats; JSON keeps their values, not their zeros
+    plain = lambda x: json.dumps(x, default=float, sort_keys=True)
+    want = sorted(plain((m["key"], profile(m["obj"]))) for m in msgs)
+    assert sorted(map(plain, found["customer-profile"])) == want
+    assert len(found["location"]) == len(msgs)
+    assert dict(found["customer-count-by-country"]) == {r[0]: r[1] for r in sq.country_count_stream(spark, odd_dir).collect()}
+    totals = {(int(k), v["product_name"]): v["quantity"] for k, v in found["top-product-1min-window"]}
+    assert totals == {(r[0], r[1]): r[2] for r in sq.product_window_stream(spark, odd_dir).collect()}
 
 
 def test_time_of_storing_is_kept(spark, odd_dir, tmp_path):
     msgs, root = read_messages(spark, odd_dir, LOCATION_TOPIC), str(tmp_path)
     stamps = []
     for batch_id in range(3):
-        upserts.process_batch(msgs, batch_id, upserts.GEO, root, merge_every=2)
+        upserts.process_batch(msgs, batch_id, upserts.GEO, root)
         stamps.append(_rows(upserts.current(spark, upserts.GEO, root).select("id", "received_at")))
     assert stamps[0] == stamps[1] == stamps[2]
 

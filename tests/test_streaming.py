@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from salesflow.plans import stream_queries as sq
@@ -27,51 +29,20 @@ def test_product_window_resume_equals_stream(spark, data_dir):
     assert resumed == direct
 
 
-def test_pipeline_stop_resume_and_replay(spark, odd_dir, tmp_path):
+def test_processor_resumes_and_equals_the_batch_queries(spark, odd_dir, tmp_path):
     src, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     chunks = _chunks(spark, odd_dir, 3)
-    chunks[0].write.parquet(f"{src}/c0")
-    q = pipeline.start(stream_messages(spark, f"{src}/*/*.parquet"), root, ckpt)
-    q.awaitTermination()
-    q.stop()
-    chunks[1].write.parquet(f"{src}/c1")
-    chunks[2].write.parquet(f"{src}/c2")
-    q = pipeline.start(stream_messages(spark, f"{src}/*/*.parquet"), root, ckpt)
-    q.awaitTermination()
-    q.stop()
-
-    def snapshot():
-        counts = {r["branch"]: tuple(r)[1:] for r in pipeline.branch_counts(spark, root).collect()}
-        totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, f"{root}/product").collect()}
-        countries = {
-            r[0]: r[1]
-            for r in spark.read.parquet(f"{root}/country").groupBy("country").agg(F.max("customer_count")).collect()
-        }
-        return counts, totals, countries
-
-    counts, totals, countries = snapshot()
-    batch_counts = {r["branch"]: tuple(r)[1:] for r in sq.sales_processor_fanout(spark, odd_dir).collect()}
-    assert counts == batch_counts
+    for landed in ([0], [1, 2], [0]):
+        # the last run only gets messages again that were processed before
+        for i in landed:
+            chunks[i].write.parquet(f"{src}/c{len(os.listdir(src)) if os.path.exists(src) else 0}")
+        pipeline.run(stream_messages(spark, f"{src}/*/*.parquet"), root, ckpt)
+    counts = {r["branch"]: tuple(r)[1:] for r in pipeline.branch_counts(spark, root).collect()}
+    assert counts == {r["branch"]: tuple(r)[1:] for r in sq.sales_processor_fanout(spark, odd_dir).collect()}
+    rejected = spark.read.parquet(f"{root}/rejects").drop("batch_id")
+    assert sorted(map(repr, rejected.collect())) == sorted(map(repr, sq.rejected_records(spark, odd_dir).select(*rejected.columns).collect()))
+    totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, f"{root}/product").collect()}
     assert totals == {(r[0], r[1]): r[2] for r in sq.product_window_stream(spark, odd_dir).collect()}
-    assert countries == {r[0]: r[1] for r in sq.country_count_stream(spark, odd_dir).collect()}
-    profiles = spark.read.parquet(f"{root}/profile")
-    assert profiles.count() == batch_counts["profile"][0]
-
-    # a replayed batch (same id, same data) changes nothing
-    pipeline.process_batch(chunks[1], 1, root)
-    assert snapshot() == (counts, totals, countries)
-
-
-def test_product_window_replay_is_idempotent(spark, odd_dir, tmp_path):
-    root = str(tmp_path / "pw")
-    chunks = _chunks(spark, odd_dir, 2)
-    product_windows.process_batch(chunks[0], 0, root)
-    product_windows.process_batch(chunks[1], 1, root)
-    first = sorted(product_windows.window_totals(spark, root).collect())
-    product_windows.process_batch(chunks[1], 1, root)
-    assert sorted(product_windows.window_totals(spark, root).collect()) == first
-    direct = {(r[0], r[1]): r[2] for r in sq.product_window_stream(spark, odd_dir).collect()}
-    assert {(r[0], r[1]): r[2] for r in first} == direct
 
 
 def test_native_country_history_resumes(spark, odd_dir, tmp_path):
@@ -99,6 +70,7 @@ def test_native_country_history_resumes(spark, odd_dir, tmp_path):
     raw = with_parsed_value(read_messages(spark, odd_dir, SALES_TOPIC)).withColumn("country", branches.country_text())
     want = {r[0]: r[1] for r in raw.where(F.col("country").isNotNull()).groupBy("country").count().collect()}
     assert latest == want
+    assert {r[0]: r[1] for r in sq.country_count_history_stream(spark, odd_dir).collect()} == want
 
 
 def test_watermarked_windows_match_exact_rule_without_late_data(spark, tmp_path):
@@ -164,27 +136,6 @@ def test_sales_raw_stream_equals_batch(spark, odd_dir, tmp_path):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
-def test_product_changelog_carries_totals(spark, odd_dir, tmp_path):
-    """The last published total of each window and name equals the final
-    table, and the open-window snapshot never holds closed windows."""
-    import json
-
-    root = str(tmp_path / "pw")
-    for i, chunk in enumerate(_chunks(spark, odd_dir, 4)):
-        product_windows.process_batch(chunk, i, root)
-    log = product_windows.changelog(spark, root).collect()
-    last = {}
-    for row in sorted(log, key=lambda r: r["batch_id"]):
-        obj = json.loads(row["value"])
-        last[(int(row["key"]), obj["product_name"])] = obj["quantity"]
-    totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, root).collect()}
-    assert last == totals
-    state = spark.read.parquet(f"{root}/state/batch_id=3")
-    clock = state.agg(F.min("stream_time")).first()[0]
-    open_windows = spark.read.parquet(f"{root}/open_totals/batch_id=3")
-    assert open_windows.where(F.col("window_start") + 60000 <= clock).count() == 0
-
-
 def test_native_distinct_customers_equals_batch(spark, odd_dir, tmp_path):
     from salesflow.streaming import native
 
@@ -227,28 +178,3 @@ def test_native_best_sellers_of_closed_windows(spark, tmp_path):
     q.stop()
     got = [tuple(r) for r in spark.table("native_best_test").collect()]
     assert got == [(1772409600000, "a", 2, 1)]
-
-
-def test_new_partition_adds_to_a_closed_window(spark, tmp_path):
-    import json
-
-    # made-up sales: partition 0 closes window 0, then partition 1 (seen for
-    # the first time, so never late) adds to that closed window
-    def batch(rows):
-        return spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, ts string").select(
-            "key", "value", "partition", "offset", F.to_timestamp("ts").alias("timestamp")
-        )
-
-    root = str(tmp_path / "pw")
-    first = batch([
-        ("c", '{"product_name":"p","quantity":2}', 0, 1, "2026-03-02 00:00:01"),
-        ("c", '{"product_name":"q","quantity":7}', 0, 2, "2026-03-02 00:03:20"),
-    ])
-    second = batch([("c", '{"product_name":"p","quantity":3}', 1, 1, "2026-03-02 00:00:05")])
-    product_windows.process_batch(first, 0, root)
-    assert spark.read.parquet(f"{root}/closed/batch_id=0").count() == 1
-    product_windows.process_batch(second, 1, root)
-    totals = {(r[0], r[1]): r[2] for r in product_windows.window_totals(spark, root).collect()}
-    assert totals == {(1772409600000, "p"): 5, (1772409780000, "q"): 7}
-    published = [json.loads(r["value"]) for r in spark.read.parquet(f"{root}/changelog/batch_id=1").collect()]
-    assert published == [{"product_name": "p", "quantity": 5}]
