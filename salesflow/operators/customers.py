@@ -24,7 +24,7 @@ def purchases(msgs: DataFrame) -> DataFrame:
 
 
 def common_customers(bought: DataFrame, split: int = SPLIT_PRODUCTS) -> DataFrame:
-    """product_name, other_product and the number of customers who bought both.
+    """product, other and the number of customers who bought both.
 
     A customer's products are paired by a join on the customer.  One who
     bought very many has them dealt to several join keys of at most about
@@ -32,26 +32,28 @@ def common_customers(bought: DataFrame, split: int = SPLIT_PRODUCTS) -> DataFram
     pair is counted before it is shuffled."""
     sizes = bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / split).cast("int").alias("parts"))
     sized = materialize(bought.join(sizes, "customer_id"))
-    left = sized.select("customer_id", "product_name", F.pmod(F.xxhash64("product_name"), "parts").alias("part"))
-    right = sized.select(
-        "customer_id",
-        F.col("product_name").alias("other_product"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"),
-    )
-    pairs = left.join(right, ["customer_id", "part"]).where(F.col("product_name") != F.col("other_product"))
-    return pairs.groupBy("product_name", "other_product").agg(F.count(F.lit(1)).alias("common_customers"))
+    left = sized.select("customer_id", "product", F.pmod(F.xxhash64("product"), "parts").alias("part"))
+    parts = F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)
+    right = sized.select("customer_id", F.col("product").alias("other"), F.explode(parts).alias("part"))
+    pairs = left.join(right, ["customer_id", "part"]).where(F.col("product") != F.col("other"))
+    return pairs.groupBy("product", "other").agg(F.count(F.lit(1)).alias("common_customers"))
 
 
 def products_bought_together(msgs: DataFrame, k: int = 5, split: int = SPLIT_PRODUCTS) -> DataFrame:
     """For each product, the ``k`` others that most of its customers also bought.
 
     Ties go to the first name in code point order; share is the part of the
-    product's customers who bought the other one too."""
+    product's customers who bought the other one too.  Pairs are counted on
+    numbers given to the sorted names, which keep their order."""
     bought = materialize(purchases(msgs))
-    customers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("customers"))
-    order = [F.col("common_customers").desc(), F.col("other_product")]
-    best = top_k(common_customers(bought, split), ["product_name"], order, k)
-    return best.join(customers, "product_name").select(
+    products = materialize(
+        bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("customers"))
+        .orderBy("product_name").withColumn("product", F.monotonically_increasing_id())
+    )
+    coded = bought.join(products, "product_name").select("customer_id", "product")
+    best = top_k(common_customers(coded, split), ["product"], [F.col("common_customers").desc(), F.col("other")], k)
+    others = products.select(F.col("product").alias("other"), F.col("product_name").alias("other_product"))
+    return best.join(products, "product").join(others, "other").select(
         "product_name", "rank", "other_product", "common_customers", "customers",
         (F.col("common_customers") / F.col("customers")).alias("share"),
     )

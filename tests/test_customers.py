@@ -39,7 +39,7 @@ def test_products_bought_together(spark, data_dir):
 
 def test_one_customer_who_bought_everything(spark):
     baskets = {"all": {f"p{i}" for i in range(90)}, **{f"c{i}": {f"p{i}", f"p{i * 7 % 90}", "p1"} for i in range(60)}}
-    bought = spark.createDataFrame([(c, p) for c, ps in baskets.items() for p in ps], "customer_id string, product_name string")
+    bought = spark.createDataFrame([(c, p) for c, ps in baskets.items() for p in ps], "customer_id string, product string")
     want = Counter((p, q) for ps in baskets.values() for p in ps for q in ps if p != q)
     for split in (4, 1000):
         got = {(r[0], r[1]): r[2] for r in customers.common_customers(bought, split).collect()}
