@@ -28,7 +28,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,14 +140,10 @@ def _links_by_midpoint(dense: DataFrame, max_bits: int) -> DataFrame:
     around = dense.select(
         "fingerprint", F.explode(F.transform(F.lit(flips), lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("middle")
     )
-    hubs = (
-        around.groupBy("middle")
-        .agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("last"))
-        .where(F.col("hub") < F.col("last"))
-        .drop("last")
-    )
+    # At most one fingerprint for each way to flip bits shares a value.
+    hub = F.min("fingerprint").over(Window.partitionBy("middle"))
     return (
-        around.join(hubs, "middle")
+        around.select("fingerprint", hub.alias("hub"))
         .where(F.col("hub") < F.col("fingerprint"))
         .select(F.col("hub").alias("a"), F.col("fingerprint").alias("b"))
         .distinct()
