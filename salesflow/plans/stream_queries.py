@@ -142,3 +142,10 @@ def country_count_history_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_folder(spark, "country-history")
     native.start_country_history(stream_topic(spark, data_dir, SALES_TOPIC), f"{run}/history", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/history").groupBy("country").agg(F.max("customer_count").alias("customer_count"))
+
+
+def watermark_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product totals per minute under one global watermark beside those under the late rule per partition."""
+    from salesflow.streaming import watermark
+
+    return watermark.watermark_comparison(_sales(spark, data_dir))
