@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import branches, countries, customers, models, reports, sketches, tables, windows
+from salesflow.operators import branches, countries, customers, models, recommendations, reports, sketches, tables, windows
 from salesflow.operators.messages import distinct_messages
 from salesflow.session import configure
 from salesflow.sources.tables import LOCATION_TOPIC, SALES_TOPIC, read_messages
@@ -120,7 +120,6 @@ def sales_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others that most of its customers also bought."""
     return customers.products_bought_together(_sales(spark, data_dir))
@@ -129,3 +128,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping visits, separated by 30 minutes without a message."""
     return customers.customer_visits(_sales(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer that they have not bought yet."""
+    return recommendations.product_recommendations(_sales(spark, data_dir))
