@@ -149,3 +149,10 @@ def watermark_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesflow.streaming import watermark
 
     return watermark.watermark_comparison(_sales(spark, data_dir))
+
+
+def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the profile, location and country streams take and pass on per hourly micro-batch."""
+    from salesflow.streaming import watch
+
+    return watch.stream_figures(_sales(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import messages, tables
+from salesflow.operators import archive, messages, reports, tables, tiles, warehouse
 from salesflow.schemas import PROFILE_VALUE_FIELDS
 from salesflow.session import configure, materialize, new_run_folder
 from salesflow.sources.tables import (
@@ -17,6 +17,7 @@ from salesflow.sources.tables import (
     read_table,
     stream_topic,
 )
+from salesflow.streaming.sinks import write_table
 
 # Countries named by the stored-history lookup.
 NAMED_COUNTRIES = ["Kenya", "Madagascar", "Cameroon", "United States of America"]
@@ -136,15 +137,11 @@ def current_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned profile history from the profile topic."""
-    from salesflow.operators import reports
-
     return reports.profile_history(_topic(spark, data_dir, PROFILE_TOPIC))
 
 
 def profile_changes_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-level differences between stored and merged profiles."""
-    from salesflow.operators import reports
-
     stored = read_table(spark, data_dir, "profile_store")
     return reports.profile_changes(stored, customer_profile_sink(spark, data_dir))
 
@@ -193,3 +190,27 @@ def country_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     history = country_counts_scan(spark, data_dir)
     recomputed = countries.count_by_country(countries.counted_messages(_topic(spark, data_dir, SALES_TOPIC)))
     return tables.count_reconciliation(history, recomputed)
+
+
+def geo_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location points per map tile at every zoom level, as written for the map."""
+    folder = new_run_folder(configure(spark), "tile-counts")
+    write_table(tiles.tile_counts(geo_point_documents(spark, data_dir)), folder)
+    return spark.read.parquet(folder)
+
+
+def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of an archive of all landed topics, after archiving them twice."""
+    folder = new_run_folder(configure(spark), "topic-archive")
+    topics = {t: _topic(spark, data_dir, t) for t in (SALES_TOPIC, PROFILE_TOPIC, LOCATION_TOPIC, COUNT_TOPIC, WINDOW_TOPIC)}
+    for _ in range(2):
+        archive.archive_topics(topics, folder)
+    return archive.manifest(archive.read_archive(spark, folder))
+
+
+def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact table: every order with the profile its customer had at the time."""
+    folder = new_run_folder(configure(spark), "warehouse")
+    stored = read_table(spark, data_dir, "profile_store")
+    warehouse.load_warehouse(sales_raw_ingest(spark, data_dir), customer_profile_history(spark, data_dir), stored, folder)
+    return spark.read.parquet(f"{folder}/sales_fact")
