@@ -27,7 +27,6 @@ from salesflow.llm.tables import stored
 # Hosts with one of these words are the examples of unwanted pages that the
 # model learns from; it extends them to the words that occur beside them.
 UNWANTED_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx"]
-LONGEST_WORD = 20
 NUMBER = "<number>"
 OTHER = "<other>"
 SMOOTHING = 1.0
@@ -77,13 +76,13 @@ def split_name(name: str, costs: dict[str, float]) -> list[str]:
 
     A letter outside all words becomes ``<other>`` at a high cost; among equal
     costs the longer last word wins."""
-    unknown = 2 * max(costs.values(), default=10.0)
+    unknown, longest = 2 * max(costs.values(), default=10.0), max(map(len, costs), default=1)
     best, last = [0.0], [0]
     for end in range(1, len(name) + 1):
         options = [(best[end - 1] + costs.get(name[end - 1], unknown), end - 1)]
         options += [
             (best[start] + costs[name[start:end]], start)
-            for start in range(max(0, end - LONGEST_WORD), end - 1)
+            for start in range(max(0, end - longest), end - 1)
             if name[start:end] in costs
         ]
         cost, start = min(options)

@@ -286,6 +286,28 @@ def test_url_rules_and_words(spark):
     assert urls.judge_urls(pages.limit(0), queries.URL_RULES, file).count() == 0
 
 
+def test_names_are_split_at_the_cheapest_places():
+    costs = {"a": 2.0, "ab": 3.0, "ba": 3.5, "abab": 5.5, "b": 4.0, "internationalizations": 9.0}
+
+    def by_hand(name):
+        """The lowest cost over all ways to write the name."""
+        return min((costs[name[:n]] + by_hand(name[n:]) for n in range(1, len(name) + 1) if name[:n] in costs), default=0.0 if not name else 1e9)
+
+    for name in ["ab", "aab", "ababa", "bbabab", "baabab", "abababab", "ainternationalizationsb"]:
+        words = urls.split_name(name, costs)
+        assert "".join(words) == name and sum(map(costs.get, words)) == by_hand(name)
+
+
+def test_unwanted_hosts_without_a_listed_word_are_found(spark):
+    # addresses made up for the test; the last two share only unlisted words with unwanted ones
+    unwanted = [f"x://{a}{b}.org/{i}" for i in range(4) for a in ("cheap", "free", "discount") for b in ("pills", "casino", "bets")]
+    wanted = [f"x://{a}{b}.org/{i}" for i in range(12) for a in ("quiet", "green", "local") for b in ("garden", "library", "weather")]
+    given = [*unwanted, *wanted, "x://cheapdiscount.org/1", "x://greenweather.org/shop"]
+    pages = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, {}, queries.tokenizer_file("word_bpe_49k.json")).collect()}
+    assert [got[i] for i in range(len(given))] == ["block"] * len(unwanted) + ["allow"] * len(wanted) + ["block", "allow"]
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.integers(-3, 4, 5).astype(float).tolist()) for i in range(300)]
