@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import partial
 from threading import Event
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,11 +29,11 @@ from salesflow.streaming.sinks import write_table
 FIGURES = "hour bigint, messages_in bigint, records_out bigint, null_records bigint"
 LANDED = StructType([*MESSAGE_SCHEMA, StructField("hour", LongType())])
 LISTENER_SECONDS = 120
-# What a stream makes of its messages, which of these records are null, and its output mode.
-STREAMS: dict[str, tuple[Callable[[DataFrame], DataFrame], Column, str]] = {
-    "profile": (lambda msgs: branches.customer_profiles(with_parsed_value(msgs)), ~F.col("profile_valid"), "append"),
-    "location": (lambda msgs: branches.locations(with_parsed_value(msgs)), ~F.col("valid"), "append"),
-    "country": (country_counts, F.lit(False), "update"),
+# What a stream makes of its messages, the condition for null ones, and its output mode.
+STREAMS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
+    "profile": (lambda msgs: branches.customer_profiles(with_parsed_value(msgs)), "NOT profile_valid", "append"),
+    "location": (lambda msgs: branches.locations(with_parsed_value(msgs)), "NOT valid", "append"),
+    "country": (country_counts, "false", "update"),
 }
 
 
@@ -99,7 +99,7 @@ def run_watched(spark: SparkSession, folder: str) -> None:
         for stream, (make, is_null, mode) in STREAMS.items():
             arrived = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", 1).parquet(f"{folder}/arrived/*")
             taken = arrived.observe("taken", F.count(F.lit(1)).alias("messages"), F.max("hour").alias("hour"))
-            passed = make(taken).observe("passed", F.count(F.lit(1)).alias("records"), F.count_if(is_null).alias("nulls"))
+            passed = make(taken).observe("passed", F.count(F.lit(1)).alias("records"), F.count_if(F.expr(is_null)).alias("nulls"))
             write = partial(_write, f"{folder}/records/{stream}")
             writer = passed.writeStream.queryName(f"{folder}/{stream}").outputMode(mode).foreachBatch(write)
             running.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{stream}").trigger(availableNow=True).start())
