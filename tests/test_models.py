@@ -83,14 +83,16 @@ def test_forecast_covers_every_product(spark, data_dir):
     assert all(math.isfinite(x.forecast_units) and x.forecast_units >= 0 for x in rows)
 
 
-@pytest.mark.parametrize("span", [2879, 2881])
-def test_outage_and_spike_are_found_whatever_the_span(spark, span):
-    # made up for the test: 12 messages a minute, a silent stretch and a burst
+@pytest.mark.parametrize("span,stray", [(2879, False), (2881, False), (2880, True)])
+def test_outage_and_spike_are_found_whatever_the_span(spark, span, stray):
+    # made up for the test: 12 messages a minute, a silent stretch and a burst, and perhaps a message dated 1970
     silent, burst = range(1000, 1005), 2000
     minutes = spark.range(span).where(~F.col("id").isin(*silent))
     counts = minutes.withColumn("n", F.when(F.col("id") == burst, 60).otherwise(12))
     busy = counts.select(F.lit("Chile").alias("country"), (START + F.col("id") * 60_000).alias("record_ms"), F.explode(F.sequence(F.lit(1), "n")))
     quiet = spark.range(0, span, 400).select(F.lit("Fiji").alias("country"), (START + F.col("id") * 60_000).alias("record_ms"))
-    found = models.rate_anomalies(busy.drop("col").unionByName(quiet)).collect()
+    wrong_date = spark.createDataFrame([("Fiji", 0)] * stray, "country string, record_ms long")
+    found = models.rate_anomalies(busy.drop("col").unionByName(quiet).unionByName(wrong_date)).collect()
     flagged = {(x.country, (bf.ms(x.minute_start) - START) // 60_000, x.direction) for x in found}
-    assert flagged == {("Chile", m, "drop") for m in silent} | {("Chile", burst, "spike")}
+    assert {f for f in flagged if f[1] >= 0} == {("Chile", m, "drop") for m in silent} | {("Chile", burst, "spike")}
+    assert len(flagged) <= len(silent) + 1 + 60 * stray
