@@ -88,6 +88,12 @@ def test_near_duplicates_of_odd_rows(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table(docs):
+    points = simhash.fingerprints(docs, 4).select("fingerprint").distinct()
+    for found in (simhash.fingerprint_links(points, 4), simhash.fingerprint_links(points, 4, crowded=1), simhash.near_duplicates(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_match_the_definition(docs):
     def brute(text):
         text = text or ""
