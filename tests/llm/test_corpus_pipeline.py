@@ -34,6 +34,12 @@ def test_stages_keep_whole_rows(spark, folder):
     assert packed.where("piece = 0").count() == kept.count()
 
 
+def test_kept_keys_are_not_broadcast(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.distinct_documents(spark, docs, folder)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
