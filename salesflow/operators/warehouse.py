@@ -17,11 +17,12 @@ def customer_dimension(history: DataFrame, stored: DataFrame) -> DataFrame:
     """Profile versions of every customer, the stored profile as version 0.
 
     Version 0 has no start and ends with version 1.  Of several stored rows of
-    a customer the greatest is taken."""
+    a customer the greatest is taken.  Both sides have a row per customer, so
+    they are merged and never broadcast."""
     fields = F.struct(*PROFILE_VALUE_FIELDS)
     first = history.where("version = 1").select("customer_id", F.col("valid_from").alias("valid_to"))
     zero = stored.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max(fields).alias("profile"))
-    zero = zero.join(first, "customer_id", "left").select(
+    zero = zero.hint("merge").join(first, "customer_id", "left").select(
         "customer_id", F.lit(0).alias("version"), "profile.*", F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
     )
     return history.select(zero.columns).unionByName(zero)
