@@ -10,13 +10,12 @@ from salesflow.operators.messages import distinct_messages, with_parsed_value
 _JSON_TYPES = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
-def json_type(kind: Column, sent: Column) -> Column:
-    """JSON type from a variant's type name and the number as it was sent.
+def json_type(name: Column, kind: Column, sent: Column) -> Column:
+    """JSON type from the name and whole text of a variant's type and the number as it was sent.
 
     A variant stores whole numbers beyond 64 bits like fractions, so for large
     numbers the text decides."""
-    name = F.regexp_extract(kind, "^[A-Z]+", 0)
-    large = name.isin("DOUBLE", "FLOAT") | kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)")
+    large = name.isin("DOUBLE", "FLOAT") | ((name == "DECIMAL") & kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"))
     found = F.when(large & sent.rlike("^-?[0-9]+$"), "integer")
     for variant_name, json_name in _JSON_TYPES.items():
         found = found.when(name == variant_name, json_name)
@@ -24,21 +23,35 @@ def json_type(kind: Column, sent: Column) -> Column:
 
 
 def payload_fields(msgs: DataFrame) -> DataFrame:
-    """One row per distinct message and top-level field of its object: field, json_type, record_ts.
+    """One row per distinct message whose value is an object: partition, offset, record_ts and fields.
 
-    Fields are listed from the data, whether or not any schema knows them; a
-    repeated field takes its last value."""
-    parsed = with_parsed_value(msgs).where("is_object").select("partition", "offset", "record_ts", F.col("value").alias("message"), "v")
-    fields = parsed.lateralJoin(parsed.sparkSession.tvf.variant_explode(F.col("v").outer()))
-    same_key = F.filter(F.map_entries(F.from_json("message", "map<string,string>")), lambda e: e.key == F.col("key"))
-    typed = json_type(F.schema_of_variant("value"), F.element_at(same_key, -1).value)
-    return distinct_messages(fields.select("partition", "offset", "record_ts", F.col("key").alias("field"), typed.alias("json_type")))
+    fields is a JSON array with the JSON type and the name of every top-level
+    field, a space between them, whether or not any schema knows the field; a
+    repeated field takes its last value.  A message stays one short row, so
+    removing copies takes memory for messages, not for each of their fields."""
+    parsed = with_parsed_value(msgs).where("is_object")
+    sent = F.map_entries(F.from_json("value", "map<string,string>"))
+
+    def with_kind(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry.value)
+        return F.struct(entry.key.alias("key"), kind.alias("kind"), F.substring_index(F.substring_index(kind, "(", 1), "<", 1).alias("name"))
+
+    def described(field: Column) -> Column:
+        as_sent = F.element_at(F.filter(sent, lambda e: e.key == field.key), -1).value
+        return F.concat_ws(" ", json_type(field["name"], field.kind, as_sent), field.key)
+
+    kinds = F.transform(F.map_entries(F.variant_get("v", "$", "map<string,variant>")), with_kind)
+    return distinct_messages(parsed.select("partition", "offset", "record_ts", F.to_json(F.transform(kinds, described)).alias("fields")))
 
 
 def payload_field_types(msgs: DataFrame) -> DataFrame:
-    """Messages, first and last message time of every field name and JSON type."""
+    """Messages, first and last message time of every field name and JSON type.
+
+    Messages with the same fields are summed up first, since most are alike."""
+    seen = [F.min("record_ts").alias("first_seen"), F.max("record_ts").alias("last_seen")]
+    alike = payload_fields(msgs).groupBy("fields").agg(F.count(F.lit(1)).alias("messages"), *seen)
     return (
-        payload_fields(msgs)
-        .groupBy("field", "json_type")
-        .agg(F.count(F.lit(1)).alias("messages"), F.min("record_ts").alias("first_seen"), F.max("record_ts").alias("last_seen"))
+        alike.withColumn("field", F.explode(F.from_json("fields", "array<string>")))
+        .groupBy(F.expr("substr(field, instr(field, ' ') + 1)").alias("field"), F.substring_index("field", " ", 1).alias("json_type"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )

@@ -120,3 +120,12 @@ def test_payload_field_types(spark, data_dir):
 def test_json_types_of_numbers_as_written(spark, text, kind):
     msgs = sale_messages(spark, [(0, '{"a": "first", "a": ' + text + ', "b\\u0041 ": 1}')])
     assert {r.field: r.json_type for r in payloads.payload_field_types(msgs).collect()} == {"a": kind, "bA ": "integer"}
+
+
+def test_a_message_is_one_row_until_copies_are_gone(spark):
+    """Field names with odd characters, made up for the test, come back unchanged."""
+    odd = {"": 1, " a  b ": "x", 'q"\\\n\x01': 1.5, "é😀,[": None, "{}": {"inner": 1}}
+    msgs = sale_messages(spark, [(0, odd), (5, odd), (9, {})])
+    assert payloads.payload_fields(msgs.unionByName(msgs)).count() == 3
+    got = payloads.payload_field_types(msgs.unionByName(msgs)).collect()
+    assert {(r.field, r.json_type, r.messages) for r in got} == {(k, type_by_hand(Decimal(x) if isinstance(x, float) else x), 2) for k, x in odd.items()}
