@@ -275,6 +275,32 @@ def test_long_words_follow_the_best_path(spark):
         assert got[i] == whole or abs(total(got[i]) - total(whole)) < 1e-2
 
 
+def test_texts_are_encoded_where_they_are_read(corpus):
+    vocabulary = pieces.load_vocabulary(queries.tokenizer_file("piece_bpe_32k.model"))
+    found = pieces.decode(pieces.encode(corpus, vocabulary), vocabulary)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ids_follow_the_best_of_all_segmentations(monkeypatch):
+    monkeypatch.setattr(pieces, "WORDS_AT_ONCE", 5)
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 3)
+    known = {"▁": -2.5, "a": -3.0, "b": -3.5, "ab": -5.0, "▁a": -4.25, "bab": -7.75, "abba": -9.0}
+    names = list(known)
+    vocabulary = pieces.Vocabulary([(p, i, s) for i, (p, s) in enumerate(known.items())], list(range(100, 356)))
+
+    def by_hand(text):
+        """The highest score over all ways to write the text."""
+        return max((s + by_hand(text[len(p) :]) for p, s in known.items() if text.startswith(p)), default=-1e9 if text else 0.0)
+
+    texts = ["".join(x) for n in range(1, 7) for x in product("ab ", repeat=n)]
+    encoder = pieces.Encoder(vocabulary)
+    for at in range(0, len(texts), 50):
+        for text, ids in zip(texts[at : at + 50], encoder([t.encode() for t in texts[at : at + 50]]).to_pylist(), strict=True):
+            marked = "▁" + text.replace(" ", "▁")
+            assert "".join(names[i] for i in ids) == marked and sum(known[names[i]] for i in ids) == by_hand(marked)
+    assert encoder([None, b"", "a\0é".encode()]).to_pylist() == [[], [], [4, 100, 100 + 0xC3, 100 + 0xA9]]
+
+
 def test_url_rules_and_words(spark):
     file = queries.tokenizer_file("word_bpe_49k.json")
     costs = urls.word_costs(file)
